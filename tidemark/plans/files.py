@@ -183,6 +183,31 @@ def file_summary(outcomes: DataFrame, updated: DataFrame) -> DataFrame:
     return counts.withColumn("rows_affected", F.lit(affected).cast("long"))
 
 
+MARK_SCHEMA = T.StructType(
+    [
+        T.StructField("ContentDocumentId", T.StringType()),
+        T.StructField("AzureBlobUrl", T.StringType()),
+        T.StructField("SystemModstamp", T.LongType()),
+        T.StructField("Id", T.StringType()),
+    ]
+)
+
+
+def newer_document_marks(source: DataFrame, marks: VersionedTable) -> DataFrame:
+    """Per document, the stored change that beats every URL already written; records the result.
+
+    Returns only documents whose winning (stamp, Id) is newer than their mark,
+    and commits the combined marks as a new version.
+    """
+    old = marks.read()
+    candidates = latest_per_key(source.select(*old.columns), ["ContentDocumentId"], ["SystemModstamp", "Id"])
+    combined = latest_per_key(
+        old.unionByName(candidates), ["ContentDocumentId"], ["SystemModstamp", "Id"]
+    ).checkpoint(eager=True)
+    marks.write(combined)
+    return combined.join(old, list(old.columns), "left_anti")
+
+
 OUTCOME_SCHEMA = T.StructType(
     [
         T.StructField("Id", T.StringType()),
@@ -230,11 +255,19 @@ class FileSyncResult:
 def sync_files(spark: SparkSession, feed: DataFrame, payloads: DataFrame, stores: FileStores,
                initial: str = DEFAULT_INITIAL_STAMP, batch_size: int = BATCH_SIZE,
                account: str = ACCOUNT, container: str = CONTAINER,
-               now: datetime | None = None) -> FileSyncResult:
-    """Run one file sync of the version ``feed`` (42 columns, stamp in epoch ms)."""
+               now: datetime | None = None, watermark: Watermark | None = None,
+               marks: VersionedTable | None = None) -> FileSyncResult:
+    """Run one file sync of the version ``feed`` (42 columns, stamp in epoch ms).
+
+    A given ``watermark`` replaces the stored one as the scan's lower bound.
+    With ``marks`` (a table of the (stamp, Id) and URL already written per
+    document), a document's URL only ever moves to a newer change, so runs over
+    disjoint slices of the feed, in any order, end as one run over all of it.
+    """
     now = now or run_time()
     state = stores.state.read()
-    watermark = read_watermark(state, VERSION_FEED_NAME, initial)
+    if watermark is None:
+        watermark = read_watermark(state, VERSION_FEED_NAME, initial)
     read = with_blob_names(version_read_rows(feed, watermark), account, container)
     status = fetch_eligible(read, payloads, with_content=False).checkpoint(eager=True)
     manifest = store_files(status, payloads, stores.object_root, container)
@@ -242,6 +275,8 @@ def sync_files(spark: SparkSession, feed: DataFrame, payloads: DataFrame, stores
 
     target = stores.table.read()
     source = stored.select("ContentDocumentId", F.col("blob_url").alias("AzureBlobUrl"), "SystemModstamp", "Id")
+    if marks is not None:
+        source = newer_document_marks(source, marks)
     updated = update_from(
         target, source, "ContentDocumentId", ["AzureBlobUrl"], ["SystemModstamp", "Id"]
     ).checkpoint(eager=True)
@@ -436,3 +471,30 @@ def watermark_legacy_rounding_job(spark: SparkSession, tables_dir: str) -> DataF
     rounded = stamps.withColumn("rounded", legacy_round_millis("SystemModstamp"))
     return rounded.withColumn("shift", (F.col("rounded") - F.col("SystemModstamp")).cast("int"))
 
+
+
+def file_sync_overlapping_runs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two syncs that both start from the same stored watermark, one after the other.
+
+    The second run re-reads every change the first one stored: object names
+    are deterministic and writes overwrite, the URL write-back picks the same
+    newest change per document, and the state only moves forward, so the
+    overlap repeats work but changes no result.  Returns each version row's
+    URL after the first and after the second run, and whether they agree.
+    """
+    from tidemark.session import run_folder
+
+    feed, payloads, state = _inputs(spark, tables_dir)
+    stores = bootstrap_file_stores(spark, feed, state, run_folder(spark, "file-overlap"))
+    start = read_watermark(stores.state.read(), VERSION_FEED_NAME, DEFAULT_INITIAL_STAMP)
+    first = sync_files(spark, feed, payloads, stores, watermark=start)
+    after_first = stores.table.read().select("Id", F.col("AzureBlobUrl").alias("first_run_url"))
+    second = sync_files(spark, feed, payloads, stores, watermark=start)
+    first_stamp = first.state.where(F.col("StateName") == VERSION_FEED_NAME).first()["LastSystemModstamp"]
+    second_stamp = second.state.where(F.col("StateName") == VERSION_FEED_NAME).first()["LastSystemModstamp"]
+    if first_stamp is not None and (second_stamp is None or second_stamp < first_stamp):
+        raise RuntimeError("the overlapping run moved the stored watermark backward")
+    final = stores.table.read().select("Id", "ContentDocumentId", "AzureBlobUrl")
+    return final.join(after_first, "Id", "left").withColumn(
+        "runs_agree", F.col("AzureBlobUrl").eqNullSafe(F.col("first_run_url"))
+    )

@@ -23,6 +23,7 @@ from tidemark.functions.stamps import (
     instant_to_micros,
     parse_iso_instant,
     micros_literal_ntz,
+    micros_to_ntz,
     millis_text_valid,
     ntz_to_micros,
     to_iso_millis,
@@ -211,15 +212,19 @@ class LinkSyncResult:
 
 def sync_links(spark: SparkSession, feed: DataFrame, stores: LinkStores,
                initial: str = DEFAULT_INITIAL_STAMP, batch_size: int = BATCH_SIZE,
-               write_state: bool = True, now: datetime | None = None) -> LinkSyncResult:
+               write_state: bool = True, now: datetime | None = None,
+               watermark: Watermark | None = None) -> LinkSyncResult:
     """Run one link sync of ``feed`` (the seven feed columns, stamp as text) against ``stores``.
 
     ``write_state=False`` stops after the table and audit writes, as a run
-    interrupted before its last step would.
+    interrupted before its last step would.  A given ``watermark`` replaces
+    the stored one as the lower bound of the scan (a stream keeps the bound it
+    started from, so late rows of later micro-batches still count).
     """
     now = now or run_time()
     state = stores.state.read()
-    watermark = read_watermark(state, LINK_FEED_NAME, initial)
+    if watermark is None:
+        watermark = read_watermark(state, LINK_FEED_NAME, initial)
     prepared = prepare_link_feed(feed)
     read = read_rows(prepared, watermark)
     raw = read.where("usable").select(
@@ -449,3 +454,75 @@ def link_sync_cursor_resume_job(spark: SparkSession, tables_dir: str) -> DataFra
     cursor_us = instant_to_micros(stop["SystemModstamp"].replace(tzinfo=timezone.utc))
     after = (stamp_us > F.lit(cursor_us)) | ((stamp_us == F.lit(cursor_us)) & (F.col("Id") > F.lit(stop["Id"])))
     return batched.where(after).select("ordinal", "Id", "SystemModstamp")
+
+
+def first_midnight_after(micros: int) -> int:
+    """Epoch microseconds of the first UTC midnight strictly after ``micros``."""
+    day = 86_400_000_000
+    return (micros // day + 1) * day
+
+
+def sync_links_daily(spark: SparkSession, feed: DataFrame, stores: LinkStores,
+                     initial: str = DEFAULT_INITIAL_STAMP) -> DataFrame:
+    """Sync one UTC day of changes per run, carrying table and watermark forward.
+
+    Run k reads usable rows above the watermark W and below M, the first UTC
+    midnight after W; W becomes the greatest stamp read, or M when nothing was
+    read.  Runs go on until no usable row lies above the watermark.  Each run
+    that reads rows merges them, writes the table, and then writes the state;
+    a run that reads nothing only moves the watermark to M.  Returns one row
+    per run that read rows: ``run_day, rows_read, watermark_after``.
+
+    The usable rows past the start are materialised once, and one aggregate by
+    day gives each day's row count, greatest stamp and its smallest Id, so the
+    driver steps over empty stretches without running jobs, and a run only
+    merges its own rows and writes.
+    """
+    from datetime import date, timedelta
+
+    day_us = 86_400_000_000
+    state = stores.state.read()
+    watermark = read_watermark(state, LINK_FEED_NAME, initial).micros
+    pending = link_changes(prepare_link_feed(feed), Watermark(watermark, True)).withColumn(
+        "__us", ntz_to_micros("SystemModstamp")
+    ).withColumn("__day", F.floor(F.col("__us") / F.lit(day_us)).cast("long")).checkpoint(eager=True)
+    marks = high_watermark(pending, F.col("__us"), "Id", ["__day"])
+    sizes = pending.groupBy("__day").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("__us") == F.col("__day") * F.lit(day_us)).alias("at_midnight"),
+    )
+    per_day = {
+        int(r["__day"]): (int(r["n"]), int(r["at_midnight"]), int(r["max_micros"]), r["last_id"])
+        for r in sizes.join(marks, "__day").collect()
+    }
+    runs = []
+    now = run_time()
+    while any(hi > watermark for _, _, hi, _ in per_day.values()):
+        midnight = first_midnight_after(watermark)
+        day = midnight // day_us - 1
+        stats = per_day.get(day)
+        if stats is None or stats[2] <= watermark:
+            watermark = midnight
+            continue
+        count, at_midnight, hi, last_id = stats
+        rows_read = count - (at_midnight if watermark == day * day_us else 0)
+        window = pending.where((F.col("__day") == F.lit(day)) & (F.col("__us") > F.lit(watermark)))
+        changes = latest_per_key(window.drop("__us", "__day"), ["Id"], ["SystemModstamp"])
+        merged = merge_newer(stores.table.read(), changes, "Id", "SystemModstamp")
+        stores.table.write(merged.drop("action"))
+        state = advance_watermark(state, LINK_FEED_NAME, hi, last_id, now).checkpoint(eager=True)
+        stores.state.write(state)
+        watermark = hi
+        runs.append((date(1970, 1, 1) + timedelta(days=day), rows_read, watermark))
+    return spark.createDataFrame(runs, "run_day date, rows_read long, w long").select(
+        "run_day", "rows_read", micros_to_ntz(F.col("w")).alias("watermark_after")
+    )
+
+
+def link_sync_daily_runs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily link syncs from the stored watermark until the feed is consumed."""
+    from tidemark.session import run_folder
+
+    feed, state = _inputs(spark, tables_dir)
+    stores = bootstrap_link_stores(spark, feed, state, run_folder(spark, "link-daily"))
+    return sync_links_daily(spark, feed, stores)
