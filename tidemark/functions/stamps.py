@@ -129,3 +129,17 @@ def micros_literal_ntz(micros: int) -> Column:
 def micros_literal_timestamp(micros: int) -> Column:
     """A constant zoned ``timestamp`` at the given epoch microseconds."""
     return F.timestamp_micros(F.lit(micros).cast(T.LongType()))
+
+
+def to_utc(text: Column | str, legacy_rounding: bool = False) -> Column:
+    """ISO-8601 text with an offset (or ``Z``) to the UTC ``timestamp_ntz`` of that instant.
+
+    With ``legacy_rounding`` the result is truncated to milliseconds and then
+    rounded to the 1/300-second steps of the legacy datetime type, as a stored
+    watermark in that type would be.  Text that does not parse gives NULL.
+    """
+    instant = F.try_to_timestamp(_col(text))
+    if not legacy_rounding:
+        return timestamp_to_utc_ntz(instant)
+    millis = floor_div(F.unix_micros(instant), 1000)
+    return millis_to_ntz(legacy_round_millis(millis))

@@ -54,19 +54,21 @@ def _choose(columns: list[str], take_source: Column) -> list[Column]:
 
 
 def merge_newer(target: DataFrame, changes: DataFrame, key: str, stamp: str,
-                broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                broadcast_limit: int = BROADCAST_ROW_LIMIT, changes_at_most: int | None = None) -> DataFrame:
     """Insert new keys; replace a stored row only when the change's stamp is strictly newer.
 
     ``changes`` must hold at most one row per key (see :func:`latest_per_key`).
     Equal, older or NULL stamps on either side keep the stored row, and no row
-    is ever removed.
+    is ever removed.  A caller that knows an upper bound of the change count
+    passes it as ``changes_at_most`` and saves the counting job.
     """
     columns = target.columns
     t = target.withColumn(_T, F.lit(True)).alias("t")
     s = changes.select(*columns).withColumn(_S, F.lit(True)).alias("s")
     newer = F.coalesce(F.col(f"t.{stamp}") < F.col(f"s.{stamp}"), F.lit(False))
 
-    if fits_broadcast(changes, broadcast_limit):
+    small = changes_at_most <= broadcast_limit if changes_at_most is not None else fits_broadcast(changes, broadcast_limit)
+    if small:
         joined = t.join(F.broadcast(s), F.col(f"t.{key}") == F.col(f"s.{key}"), "left")
         take = F.col(f"s.{_S}").isNotNull() & newer
         stored = joined.select(

@@ -110,7 +110,8 @@ def store_files(status: DataFrame, payloads: DataFrame, root: str, container: st
     ).select("blob_name", "VersionDataUrl")
     if fits_broadcast(winners, broadcast_limit):
         winners = F.broadcast(winners)
-    with_bytes = payloads.select("VersionDataUrl", "Content").join(winners, "VersionDataUrl")
+    body = F.coalesce(F.col("Content"), F.lit(b"").cast("binary")).alias("Content")
+    with_bytes = payloads.select("VersionDataUrl", body).join(winners, "VersionDataUrl")
     manifest = write_blobs(with_bytes, "blob_name", "Content", root, container)
     return manifest.checkpoint(eager=True)
 

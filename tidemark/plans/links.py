@@ -236,14 +236,17 @@ def sync_links(spark: SparkSession, feed: DataFrame, stores: LinkStores,
 
     changes = latest_per_key(batched.select(*LINK_COLUMNS), ["Id"], ["SystemModstamp"])
     target = stores.table.read()
-    merged = merge_newer(target, changes, "Id", "SystemModstamp").checkpoint(eager=True)
+    merged = merge_newer(
+        target, changes, "Id", "SystemModstamp", changes_at_most=numbered.total
+    ).checkpoint(eager=True)
     if merged.where(F.col("action") != "keep").limit(1).count() > 0 or stores.table.current_version() is None:
         stores.table.write(merged.drop("action"))
 
     outcomes = label_link_outcomes(read, batched)
-    summary = link_summary(outcomes, merged)
     if stores.outcomes is not None:
         stores.outcomes.write(outcomes)
+        outcomes = stores.outcomes.read()
+    summary = link_summary(outcomes, merged)
     if stores.summary is not None:
         stores.summary.write(summary)
 
@@ -508,7 +511,7 @@ def sync_links_daily(spark: SparkSession, feed: DataFrame, stores: LinkStores,
         rows_read = count - (at_midnight if watermark == day * day_us else 0)
         window = pending.where((F.col("__day") == F.lit(day)) & (F.col("__us") > F.lit(watermark)))
         changes = latest_per_key(window.drop("__us", "__day"), ["Id"], ["SystemModstamp"])
-        merged = merge_newer(stores.table.read(), changes, "Id", "SystemModstamp")
+        merged = merge_newer(stores.table.read(), changes, "Id", "SystemModstamp", changes_at_most=rows_read)
         stores.table.write(merged.drop("action"))
         state = advance_watermark(state, LINK_FEED_NAME, hi, last_id, now).checkpoint(eager=True)
         stores.state.write(state)

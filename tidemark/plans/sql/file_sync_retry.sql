@@ -15,7 +15,7 @@ readv AS (
   WHERE SystemModstamp > (SELECT us // 1000 FROM wm) OR SystemModstamp IS NULL
 ),
 fetched AS (
-  SELECT r.*, p.HttpStatus, CASE WHEN p.HttpStatus = 200 THEN p.Content END AS Content,
+  SELECT r.*, p.HttpStatus, CASE WHEN p.HttpStatus = 200 THEN coalesce(p.Content, ''::BLOB) END AS Content,
     CASE WHEN p.HttpStatus IS NULL THEN 'Download failed: no response from ' || r.VersionDataUrl
          WHEN p.HttpStatus <> 200 THEN 'Download failed: HTTP ' || CAST(p.HttpStatus AS VARCHAR) || ' from ' || r.VersionDataUrl
     END AS DownloadError

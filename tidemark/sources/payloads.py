@@ -38,8 +38,8 @@ def fetch_recorded(df: DataFrame, url: str, responses: DataFrame, with_content:
                    broadcast_limit: int = 1_000_000) -> DataFrame:
     """Fetch by looking each URL up in ``responses`` (``url, HttpStatus, Content``).
 
-    Adds ``HttpStatus``, ``Content`` (NULL unless the status is 200) and
-    ``DownloadError``.  The response table is first narrowed to the URLs asked
+    Adds ``HttpStatus``, ``Content`` (NULL unless the status is 200; a 200
+    without a body is an empty file) and ``DownloadError``.  The response table is first narrowed to the URLs asked
     for, against a broadcast of those URLs when their count is within the limit,
     so its bytes are never shuffled for rows nobody asked for.
     """
@@ -53,7 +53,8 @@ def fetch_recorded(df: DataFrame, url: str, responses: DataFrame, with_content:
     answered = F.coalesce(F.col("__tm_answered"), F.lit(False))
     out = joined.withColumn("DownloadError", download_error(F.col(url), F.col("HttpStatus"), answered))
     if with_content:
-        out = out.withColumn("Content", F.when(F.col("DownloadError").isNull(), F.col("Content")))
+        body = F.coalesce(F.col("Content"), F.lit(b"").cast("binary"))
+        out = out.withColumn("Content", F.when(F.col("DownloadError").isNull(), body))
     return out.drop("__tm_answered")
 
 
