@@ -86,14 +86,19 @@ def merge_newer(target: DataFrame, changes: DataFrame, key: str, stamp: str,
 
 
 def update_from(target: DataFrame, source: DataFrame, on: str, columns: list[str],
-                order: list[Column | str], broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                order: list[Column | str], broadcast_limit: int = BROADCAST_ROW_LIMIT,
+                source_at_most: int | None = None) -> DataFrame:
     """Set ``columns`` on every target row whose ``on`` value has a source row; never insert.
 
     When several source rows share an ``on`` value, the one with the greatest
-    ``order`` wins.
+    ``order`` wins.  The winners (one row per ``on`` value) are broadcast when
+    their count, or the caller's bound ``source_at_most``, is within the limit,
+    so a document with versions everywhere never lands in one task; beyond it
+    the join shuffles and AQE splits the skewed key on the target side.
     """
     winners = latest_per_key(source, [on], order).select(on, *columns).withColumn(_S, F.lit(True))
-    right = F.broadcast(winners) if fits_broadcast(winners, broadcast_limit) else winners
+    small = source_at_most <= broadcast_limit if source_at_most is not None else fits_broadcast(winners, broadcast_limit)
+    right = F.broadcast(winners) if small else winners
     t = target.alias("t")
     joined = t.join(right.alias("s"), F.col(f"t.{on}") == F.col(f"s.{on}"), "left")
     matched = F.col(f"s.{_S}").isNotNull()

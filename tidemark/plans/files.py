@@ -117,11 +117,11 @@ def store_files(status: DataFrame, payloads: DataFrame, root: str, container: st
 
 
 def label_version_outcomes(read: DataFrame, fetched: DataFrame, manifest: DataFrame,
-                           batch_size: int = BATCH_SIZE) -> tuple[DataFrame, DataFrame]:
+                           batch_size: int = BATCH_SIZE) -> tuple[DataFrame, DataFrame, int]:
     """Audit trail of every read row, and the stored changes with their batches.
 
-    Returns ``(outcomes, stored)``; ``stored`` has one row per stored change
-    row (repeats kept) with ``ordinal``, ``batch_id`` and ``is_final``.
+    Returns ``(outcomes, stored, stored_count)``; ``stored`` has one row per
+    stored change row (repeats kept) with ``ordinal``, ``batch_id`` and ``is_final``.
     """
     written = manifest.select("blob_name", "WriteError")
     attempted = fetched.join(written, "blob_name", "left").withColumn(
@@ -154,7 +154,7 @@ def label_version_outcomes(read: DataFrame, fetched: DataFrame, manifest: DataFr
         F.lit(None).cast("int").alias("batch_id"),
         F.lit(None).cast("string").alias("LastSystemModstampInBatch"),
     )
-    return success.unionByName(unstored).unionByName(skipped), stored
+    return success.unionByName(unstored).unionByName(skipped), stored, numbered.total
 
 
 def held_back_watermark(fetched_outcomes: DataFrame, stored: DataFrame) -> tuple[int | None, str | None, int | None]:
@@ -272,14 +272,15 @@ def sync_files(spark: SparkSession, feed: DataFrame, payloads: DataFrame, stores
     read = with_blob_names(version_read_rows(feed, watermark), account, container)
     status = fetch_eligible(read, payloads, with_content=False).checkpoint(eager=True)
     manifest = store_files(status, payloads, stores.object_root, container)
-    outcomes, stored = label_version_outcomes(read, status, manifest, batch_size)
+    outcomes, stored, stored_count = label_version_outcomes(read, status, manifest, batch_size)
 
     target = stores.table.read()
     source = stored.select("ContentDocumentId", F.col("blob_url").alias("AzureBlobUrl"), "SystemModstamp", "Id")
     if marks is not None:
         source = newer_document_marks(source, marks)
     updated = update_from(
-        target, source, "ContentDocumentId", ["AzureBlobUrl"], ["SystemModstamp", "Id"]
+        target, source, "ContentDocumentId", ["AzureBlobUrl"], ["SystemModstamp", "Id"],
+        source_at_most=stored_count if marks is None else None,
     ).checkpoint(eager=True)
     if updated.where(F.col("action") == "update").limit(1).count() > 0:
         stores.table.write(updated.drop("action"))

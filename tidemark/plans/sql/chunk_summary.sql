@@ -2,7 +2,7 @@ WITH numbered AS (SELECT row_number() OVER (ORDER BY "Id" ASC NULLS FIRST, "IsDe
 chunked AS (SELECT ordinal, Id, CAST((ordinal - 1) // 10000 + 1 AS INTEGER) AS chunk FROM numbered),
 manifest AS (
   SELECT printf('contacts_chunk_%03d.csv', chunk) AS chunk_file, chunk, count(*) AS row_count,
-    arg_min(Id, ordinal) AS first_id, arg_max(Id, ordinal) AS last_id
+    arg_min_null(Id, ordinal) AS first_id, arg_max_null(Id, ordinal) AS last_id
   FROM chunked GROUP BY chunk
 )
 SELECT CAST(sum(row_count) AS BIGINT) AS rows, CAST(count(*) AS INTEGER) AS chunks,
