@@ -49,3 +49,13 @@ def chunk_file_name(stem: str, chunk: Column | str) -> Column:
 def utf16_length(c: Column | str) -> Column:
     """Length of a string in UTF-16 code units (characters beyond the BMP count 2)."""
     return (F.octet_length(F.encode(_col(c), "UTF-16LE")) / 2).cast("int")
+
+
+def utf16_longer_than(c: Column | str, limit: int) -> Column:
+    """True when a string has more than ``limit`` UTF-16 code units.
+
+    A string never has more UTF-16 units than UTF-8 bytes, so the encoding is
+    only computed for the few cells whose byte length already exceeds the limit.
+    """
+    c = _col(c)
+    return (F.octet_length(c) > limit) & (utf16_length(c) > limit)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.names import utf16_length
+from tidemark.functions.names import utf16_length, utf16_longer_than
 from tidemark.functions.parsing import (
     TYPE_LABELS,
     conversion_message,
@@ -131,7 +131,7 @@ def constraint_flags(df: DataFrame, schema: T.StructType, key: str,
         out = out.withColumn("__tm_present", F.lit(None).cast("boolean"))
     too_long = [
         F.when(
-            utf16_length(F.col(name)) > limit,
+            utf16_longer_than(F.col(name), limit),
             F.struct(F.lit(name).alias("column"), utf16_length(F.col(name)).alias("length")),
         )
         for name, limit in long_string_columns(schema)
