@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tidemark.session import materialize
 
 _TAG = "__tm_tag"
 _PART = "__tm_part"
@@ -35,7 +36,7 @@ def with_ordinal(df: DataFrame, order: list[Column | str], name: str = "ordinal"
     """Number rows from 1 in the given total order (ties keep an arbitrary, fixed order)."""
     spark = df.sparkSession
     tagged = df.orderBy(*order).withColumn(_TAG, F.monotonically_increasing_id())
-    tagged = tagged.checkpoint(eager=True)
+    tagged = tagged.transform(materialize)
     part = F.shiftright(F.col(_TAG), _POSITION_BITS)
     counts = sorted(
         (row[0], row[1]) for row in tagged.groupBy(part.alias(_PART)).count().collect()

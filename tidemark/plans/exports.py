@@ -20,6 +20,7 @@ from tidemark.operators.ordinal import assign_chunks, last_group, with_ordinal
 from tidemark.schemas import CONTACT_COLUMNS
 from tidemark.sinks import storage
 from tidemark.sources.tables import read_table
+from tidemark.session import materialize, run_folder
 
 MAX_ROWS = 10000
 
@@ -67,7 +68,7 @@ def write_csv_chunks(df: DataFrame, root: str, stem: str, order: list[Column | s
             raise FileExistsError(f"{folder} already exists; pass overwrite=True to replace it")
     columns = df.columns
     chunked, total = number_chunks(df, order, max_rows)
-    manifest = chunk_manifest(chunked, stem, id_column).checkpoint(eager=True)
+    manifest = chunk_manifest(chunked, stem, id_column).transform(materialize)
     if total == 0:
         return manifest
     chunks = last_group(total, max_rows)
@@ -125,8 +126,6 @@ def contact_chunks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def contact_csv_chunk_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the export as contacts_chunk_NNN.csv files and report each chunk."""
-    from tidemark.session import run_folder
-
     return write_csv_chunks(
         _contact_export(spark, tables_dir), run_folder(spark, "contact-export"), "contacts",
         _contact_order(), "Id", MAX_ROWS,

@@ -40,6 +40,7 @@ from tidemark.sinks.blobs import write_blobs
 from tidemark.sinks.storage import VersionedTable
 from tidemark.sources.payloads import fetch_recorded
 from tidemark.sources.tables import read_table
+from tidemark.session import materialize, run_folder
 
 BATCH_SIZE = 50
 ACCOUNT = "acct"
@@ -113,7 +114,7 @@ def store_files(status: DataFrame, payloads: DataFrame, root: str, container: st
     body = F.coalesce(F.col("Content"), F.lit(b"").cast("binary")).alias("Content")
     with_bytes = payloads.select("VersionDataUrl", body).join(winners, "VersionDataUrl")
     manifest = write_blobs(with_bytes, "blob_name", "Content", root, container)
-    return manifest.checkpoint(eager=True)
+    return manifest.transform(materialize)
 
 
 def label_version_outcomes(read: DataFrame, fetched: DataFrame, manifest: DataFrame,
@@ -204,7 +205,7 @@ def newer_document_marks(source: DataFrame, marks: VersionedTable) -> DataFrame:
     candidates = latest_per_key(source.select(*old.columns), ["ContentDocumentId"], ["SystemModstamp", "Id"])
     combined = latest_per_key(
         old.unionByName(candidates), ["ContentDocumentId"], ["SystemModstamp", "Id"]
-    ).checkpoint(eager=True)
+    ).transform(materialize)
     marks.write(combined)
     return combined.join(old, list(old.columns), "left_anti")
 
@@ -270,7 +271,7 @@ def sync_files(spark: SparkSession, feed: DataFrame, payloads: DataFrame, stores
     if watermark is None:
         watermark = read_watermark(state, VERSION_FEED_NAME, initial)
     read = with_blob_names(version_read_rows(feed, watermark), account, container)
-    status = fetch_eligible(read, payloads, with_content=False).checkpoint(eager=True)
+    status = fetch_eligible(read, payloads, with_content=False).transform(materialize)
     manifest = store_files(status, payloads, stores.object_root, container)
     outcomes, stored, stored_count = label_version_outcomes(read, status, manifest, batch_size)
 
@@ -281,7 +282,7 @@ def sync_files(spark: SparkSession, feed: DataFrame, payloads: DataFrame, stores
     updated = update_from(
         target, source, "ContentDocumentId", ["AzureBlobUrl"], ["SystemModstamp", "Id"],
         source_at_most=stored_count if marks is None else None,
-    ).checkpoint(eager=True)
+    ).transform(materialize)
     if updated.where(F.col("action") == "update").limit(1).count() > 0:
         stores.table.write(updated.drop("action"))
     stores.outcomes.write(outcomes)
@@ -319,8 +320,6 @@ def bootstrap_file_stores(spark: SparkSession, feed: DataFrame, state: DataFrame
 
 
 def run_file_sync(spark: SparkSession, tables_dir: str) -> tuple[FileStores, FileSyncResult]:
-    from tidemark.session import run_folder
-
     feed, payloads, state = _inputs(spark, tables_dir)
     stores = bootstrap_file_stores(spark, feed, state, run_folder(spark, "file-sync"))
     return stores, sync_files(spark, feed, payloads, stores)
@@ -484,8 +483,6 @@ def file_sync_overlapping_runs_job(spark: SparkSession, tables_dir: str) -> Data
     overlap repeats work but changes no result.  Returns each version row's
     URL after the first and after the second run, and whether they agree.
     """
-    from tidemark.session import run_folder
-
     feed, payloads, state = _inputs(spark, tables_dir)
     stores = bootstrap_file_stores(spark, feed, state, run_folder(spark, "file-overlap"))
     start = read_watermark(stores.state.read(), VERSION_FEED_NAME, DEFAULT_INITIAL_STAMP)

@@ -47,6 +47,7 @@ from tidemark.schemas import (
 )
 from tidemark.sinks.storage import VersionedTable
 from tidemark.sources.tables import read_table
+from tidemark.session import materialize, run_folder
 
 BATCH_SIZE = 50
 LINK_TEXT_FIELDS = ["Id", "ContentDocumentId"]
@@ -238,7 +239,7 @@ def sync_links(spark: SparkSession, feed: DataFrame, stores: LinkStores,
     target = stores.table.read()
     merged = merge_newer(
         target, changes, "Id", "SystemModstamp", changes_at_most=numbered.total
-    ).checkpoint(eager=True)
+    ).transform(materialize)
     if merged.where(F.col("action") != "keep").limit(1).count() > 0 or stores.table.current_version() is None:
         stores.table.write(merged.drop("action"))
 
@@ -281,8 +282,6 @@ def bootstrap_link_stores(spark: SparkSession, feed: DataFrame, state: DataFrame
 
 
 def run_link_sync(spark: SparkSession, tables_dir: str, write_state: bool = True) -> tuple[LinkStores, LinkSyncResult]:
-    from tidemark.session import run_folder
-
     feed, state = _inputs(spark, tables_dir)
     stores = bootstrap_link_stores(spark, feed, state, run_folder(spark, "link-sync"))
     return stores, sync_links(spark, feed, stores, write_state=write_state)
@@ -488,7 +487,7 @@ def sync_links_daily(spark: SparkSession, feed: DataFrame, stores: LinkStores,
     watermark = read_watermark(state, LINK_FEED_NAME, initial).micros
     pending = link_changes(prepare_link_feed(feed), Watermark(watermark, True)).withColumn(
         "__us", ntz_to_micros("SystemModstamp")
-    ).withColumn("__day", F.floor(F.col("__us") / F.lit(day_us)).cast("long")).checkpoint(eager=True)
+    ).withColumn("__day", F.floor(F.col("__us") / F.lit(day_us)).cast("long")).transform(materialize)
     marks = high_watermark(pending, F.col("__us"), "Id", ["__day"])
     sizes = pending.groupBy("__day").agg(
         F.count(F.lit(1)).alias("n"),
@@ -513,7 +512,7 @@ def sync_links_daily(spark: SparkSession, feed: DataFrame, stores: LinkStores,
         changes = latest_per_key(window.drop("__us", "__day"), ["Id"], ["SystemModstamp"])
         merged = merge_newer(stores.table.read(), changes, "Id", "SystemModstamp", changes_at_most=rows_read)
         stores.table.write(merged.drop("action"))
-        state = advance_watermark(state, LINK_FEED_NAME, hi, last_id, now).checkpoint(eager=True)
+        state = advance_watermark(state, LINK_FEED_NAME, hi, last_id, now).transform(materialize)
         stores.state.write(state)
         watermark = hi
         runs.append((date(1970, 1, 1) + timedelta(days=day), rows_read, watermark))
@@ -524,8 +523,6 @@ def sync_links_daily(spark: SparkSession, feed: DataFrame, stores: LinkStores,
 
 def link_sync_daily_runs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily link syncs from the stored watermark until the feed is consumed."""
-    from tidemark.session import run_folder
-
     feed, state = _inputs(spark, tables_dir)
     stores = bootstrap_link_stores(spark, feed, state, run_folder(spark, "link-daily"))
     return sync_links_daily(spark, feed, stores)

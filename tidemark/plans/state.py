@@ -31,6 +31,7 @@ from tidemark.schemas import (
 )
 from tidemark.sinks.tables import ensure_table
 from tidemark.sources.tables import read_table
+from tidemark.session import materialize, run_folder
 
 ASKED_FEEDS = [VERSION_FEED_NAME, LINK_FEED_NAME, "LegacyNoteSync", "ContactSync"]
 
@@ -54,7 +55,7 @@ REGISTER_CANDIDATES = [
 def sync_state_register_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register three feeds only where absent; a second registration changes nothing."""
     now = run_time()
-    once = register_feeds(_state(spark, tables_dir), REGISTER_CANDIDATES, now).checkpoint(eager=True)
+    once = register_feeds(_state(spark, tables_dir), REGISTER_CANDIDATES, now).transform(materialize)
     twice = register_feeds(once, REGISTER_CANDIDATES, now)
     if twice.exceptAll(once).limit(1).count() or once.exceptAll(twice).limit(1).count():
         raise RuntimeError("registering feeds twice changed the state")
@@ -111,15 +112,13 @@ def setup_sync_tables(spark: SparkSession, database: str, location: str) -> dict
 
 def sync_tables_setup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ensure the sync tables exist, then register the seed watermarks where absent."""
-    from tidemark.session import run_folder
-
     location = run_folder(spark, "setup")
     database = f"tidemark_{uuid.uuid4().hex[:12]}"
     setup_sync_tables(spark, database, location)
     if any(setup_sync_tables(spark, database, location).values()):
         raise RuntimeError("a repeated table setup added columns")
     now = run_time()
-    state = register_feeds(_state(spark, tables_dir), SEED_WATERMARKS, now).checkpoint(eager=True)
+    state = register_feeds(_state(spark, tables_dir), SEED_WATERMARKS, now).transform(materialize)
     again = register_feeds(state, SEED_WATERMARKS, now)
     if again.exceptAll(state).limit(1).count():
         raise RuntimeError("a repeated registration changed the state")
