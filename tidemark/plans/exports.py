@@ -19,6 +19,7 @@ from tidemark.functions.names import chunk_file_name
 from tidemark.operators.ordinal import assign_chunks, last_group, with_ordinal
 from tidemark.schemas import CONTACT_COLUMNS
 from tidemark.sinks import storage
+from tidemark.sinks.blobs import filesystem_of
 from tidemark.sources.tables import read_table
 from tidemark.session import materialize, run_folder
 
@@ -73,8 +74,9 @@ def write_csv_chunks(df: DataFrame, root: str, stem: str, order: list[Column | s
         return manifest
     chunks = last_group(total, max_rows)
     staging = f"{root.rstrip('/')}/.{stem}_chunks-{uuid.uuid4().hex[:12]}"
+    writers = max(1, min(chunks, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     (
-        chunked.repartition(chunks, "chunk")
+        chunked.repartition(writers, "chunk")
         .sortWithinPartitions("chunk", "ordinal")
         .select("chunk", *columns)
         .write.partitionBy("chunk")
@@ -83,15 +85,9 @@ def write_csv_chunks(df: DataFrame, root: str, stem: str, order: list[Column | s
     )
     publish = f"{staging}/_publish"
     storage.make_dirs(spark, publish)
-    for name in storage.list_names(spark, staging):
-        if not name.startswith("chunk="):
-            continue
-        chunk = int(name.split("=", 1)[1])
-        parts = [p for p in storage.list_names(spark, f"{staging}/{name}") if p.endswith(".csv")]
-        if len(parts) != 1:
-            raise RuntimeError(f"chunk {chunk} was written as {len(parts)} files")
-        target = f"{publish}/{stem}_chunk_{chunk:03d}.csv"
-        storage.rename(spark, f"{staging}/{name}/{parts[0]}", target)
+    moved = publish_chunks(spark, chunks, storage.qualify(spark, staging), storage.qualify(spark, publish), stem)
+    if moved != chunks:
+        raise RuntimeError(f"{moved} of {chunks} chunk files were published")
     if storage.exists(spark, folder):
         retired = f"{root.rstrip('/')}/.{stem}_chunks-retired-{uuid.uuid4().hex[:12]}"
         storage.rename(spark, folder, retired)
@@ -100,6 +96,35 @@ def write_csv_chunks(df: DataFrame, root: str, stem: str, order: list[Column | s
     return manifest
 
 
+def publish_chunks(spark: SparkSession, chunks: int, staging: str, publish: str, stem: str) -> int:
+    """Give each written chunk its final name, on the executors; returns how many were moved.
+
+    Spark writes chunk n as ``chunk=n/part-*.csv``; every task renames the
+    chunks of its slice of ``1..chunks``, so a long export does not queue
+    millions of renames on the driver.
+    """
+    def run(batches):
+        import pyarrow as pa
+        import pyarrow.fs as pafs
+
+        fs, base = filesystem_of(staging)
+        _, target = filesystem_of(publish)
+
+        for batch in batches:
+            done = []
+            for n in batch.column("id").to_pylist():
+                folder = f"{base.rstrip('/')}/chunk={n}"
+                parts = [i.path for i in fs.get_file_info(pafs.FileSelector(folder)) if i.path.endswith(".csv")]
+                if len(parts) != 1:
+                    raise RuntimeError(f"chunk {n} was written as {len(parts)} files")
+                fs.move(parts[0], f"{target.rstrip('/')}/{stem}_chunk_{n:03d}.csv")
+                done.append(n)
+            yield pa.RecordBatch.from_arrays([pa.array(done, pa.int64())], names=["moved"])
+
+    numbers = spark.range(1, chunks + 1, numPartitions=max(1, min(chunks, spark.sparkContext.defaultParallelism)))
+    return numbers.mapInArrow(run, "moved long").count()
+
+
 def read_chunks(spark: SparkSession, root: str, stem: str) -> DataFrame:
     """Read the chunk files back as text, with the file each row came from."""
     folder = f"{root.rstrip('/')}/{stem}_chunks"

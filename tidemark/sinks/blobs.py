@@ -31,7 +31,8 @@ def unsafe_name(name: str | None) -> bool:
     return not name or name in (".", "..") or any(ch in name for ch in "/\\\0")
 
 
-def _filesystem(root: str):
+def filesystem_of(root: str):
+    """A pyarrow filesystem and the path inside it for a local path or a URI."""
     import pyarrow.fs as pafs
 
     if root.startswith("file:"):
@@ -46,7 +47,7 @@ def _filesystem(root: str):
 
 def ensure_container(root: str, container: str) -> str:
     """Create the container folder if absent; returns its path."""
-    fs, base = _filesystem(root)
+    fs, base = filesystem_of(root)
     folder = f"{base.rstrip('/')}/{container}"
     fs.create_dir(folder, recursive=True)
     return folder
@@ -68,7 +69,7 @@ def write_blobs(df: DataFrame, name: str, content: str, root: str, container: st
 
         import pyarrow as pa
 
-        fs, base = _filesystem(root)
+        fs, base = filesystem_of(root)
         folder = f"{base.rstrip('/')}/{container}"
         fs.create_dir(folder, recursive=True)
         arrow_schema = pa.schema(

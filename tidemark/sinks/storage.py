@@ -15,9 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+_PATH_CLASS = {}
+
+
+def _path_class(spark: SparkSession):
+    """Hadoop's ``Path`` class, looked up once per context (each lookup scans the class path)."""
+    key = id(spark.sparkContext)
+    if key not in _PATH_CLASS:
+        _PATH_CLASS[key] = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return _PATH_CLASS[key]
+
+
 def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    jpath = _path_class(spark)(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
@@ -34,6 +44,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(jpath)]
 
 
+def glob_names(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a glob pattern, in one file-system call."""
+    fs, jpath = _fs(spark, pattern)
+    statuses = fs.globStatus(jpath)
+    return [] if statuses is None else [str(status.getPath().toString()) for status in statuses]
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, jpath = _fs(spark, path)
     fs.mkdirs(jpath)
@@ -73,10 +90,11 @@ class VersionedTable:
         return f"{self.root}/v{version:08d}"
 
     def versions(self) -> list[int]:
+        """Committed version numbers, from one listing of their ``_SUCCESS`` markers."""
         found = []
-        for name in list_names(self.spark, self.root):
-            match = _VERSION.match(name)
-            if match and exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
+        for marker in glob_names(self.spark, f"{self.root}/v*/_SUCCESS"):
+            match = _VERSION.match(marker.rsplit("/", 2)[-2])
+            if match:
                 found.append(int(match.group(1)))
         return sorted(found)
 
