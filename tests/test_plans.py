@@ -21,3 +21,23 @@ def test_version_scan_pushes_the_stamp_filter_and_prunes_columns(spark, small):
 def test_link_sync_plan_has_no_python_udf(spark, small):
     text = plan_text(link_sync_job(spark, small))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_hot_document_write_back_is_broadcast_and_complete(spark):
+    from pyspark.sql import functions as F
+
+    from tidemark.operators.merge import update_from
+
+    # Made-up versions for the test: one document holds a third of all rows.
+    versions = spark.range(3000).select(
+        F.concat(F.lit("v"), F.col("id").cast("string")).alias("Id"),
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("d"), (F.col("id") % 97).cast("string"))).alias("doc"),
+        F.lit(None).cast("string").alias("url"),
+    )
+    stored = versions.select("doc", F.concat(F.lit("u-"), "Id").alias("url"), F.col("Id"),
+                             F.length("Id").alias("stamp"))
+    out = update_from(versions, stored, "doc", ["url"], ["stamp", "Id"])
+    assert "BroadcastHashJoin" in plan_text(out)
+    rows = out.where(F.col("doc") == "hot").select("url").distinct().collect()
+    assert [r["url"] for r in rows] == ["u-v2997"]
+    assert out.count() == 3000
