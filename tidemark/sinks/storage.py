@@ -85,6 +85,8 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self._latest: int | None = None
+        self._highest_taken: int | None = None
 
     def _path(self, version: int) -> str:
         return f"{self.root}/v{version:08d}"
@@ -99,8 +101,15 @@ class VersionedTable:
         return sorted(found)
 
     def current_version(self) -> int | None:
-        versions = self.versions()
-        return versions[-1] if versions else None
+        """The highest committed version.
+
+        A table has one writer, so after this object has listed or written the
+        folder once it keeps the answer instead of listing again.
+        """
+        if self._latest is None:
+            versions = self.versions()
+            self._latest = versions[-1] if versions else None
+        return self._latest
 
     def read(self, version: int | None = None) -> DataFrame:
         """The given or current version; an empty table if nothing is committed."""
@@ -115,9 +124,13 @@ class VersionedTable:
         The number is past every existing version folder, committed or left
         behind by a failed write, so no earlier output is ever overwritten.
         """
-        taken = [int(m.group(1)) for m in map(_VERSION.match, list_names(self.spark, self.root)) if m]
-        version = max(taken, default=0) + 1
+        if self._highest_taken is None:
+            taken = [int(m.group(1)) for m in map(_VERSION.match, list_names(self.spark, self.root)) if m]
+            self._highest_taken = max(taken, default=0)
+        version = self._highest_taken + 1
+        self._highest_taken = version
         df.select([f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(
             self._path(version)
         )
+        self._latest = version
         return version
