@@ -154,15 +154,14 @@ def label_link_outcomes(read: DataFrame, batched: DataFrame) -> DataFrame:
     return eligible.unionByName(not_eligible)
 
 
-def link_summary(outcomes: DataFrame, merged: DataFrame) -> DataFrame:
-    """Rows read, missing, failed and attempted, and table rows inserted or updated."""
+def link_summary(outcomes: DataFrame, affected: int) -> DataFrame:
+    """Rows read, missing, failed and attempted, and ``affected``, the table rows inserted or updated."""
     counts = outcomes.agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(F.col("SqlUpdateStatus") == MISSING_DATA).alias("rows_missing"),
         F.count_if(F.col("SqlUpdateStatus") == PROCESSING_ERROR).alias("rows_failed"),
         F.count_if(F.col("SqlUpdateStatus").isin(SUCCESS, SUCCESS_FINAL)).alias("rows_attempted"),
     )
-    affected = merged.where(F.col("action").isin("insert", "update")).count()
     return counts.withColumn("rows_affected", F.lit(affected).cast("long"))
 
 
@@ -239,14 +238,15 @@ def sync_links(spark: SparkSession, feed: DataFrame, stores: LinkStores,
     merged = merge_newer(
         target, changes, "Id", "SystemModstamp", changes_at_most=numbered.total
     ).transform(materialize)
-    if merged.where(F.col("action") != "keep").limit(1).count() > 0 or stores.table.current_version() is None:
+    affected = merged.where(F.col("action") != "keep").count()
+    if affected > 0 or stores.table.current_version() is None:
         stores.table.write(merged.drop("action"))
 
     outcomes = label_link_outcomes(read, batched)
     if stores.outcomes is not None:
         stores.outcomes.write(outcomes)
         outcomes = stores.outcomes.read()
-    summary = link_summary(outcomes, merged)
+    summary = link_summary(outcomes, affected)
     if stores.summary is not None:
         stores.summary.write(summary)
 
