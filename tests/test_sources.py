@@ -74,3 +74,21 @@ def test_to_utc_with_and_without_legacy_rounding(spark):
     rounded = [r[0] for r in df.select(to_utc(F.col("s"), legacy_rounding=True)).collect()]
     assert rounded[0] == dt.datetime(2024, 6, 15, 4, 0, 0)
     assert rounded[1] == dt.datetime(2024, 6, 15, 4, 0, 1)
+
+
+def test_json_feed_reads_loosely_and_fails_on_malformed_lines(spark):
+    from tidemark.schemas import LINK_FEED
+    from tidemark.sources.feeds import read_json_feed
+
+    folder = tempfile.mkdtemp(prefix="tidemark-json-")
+    # Made-up feed lines for the test: a missing key, an extra key, and then a broken line.
+    with open(os.path.join(folder, "good.json"), "w", encoding="utf-8") as f:
+        f.write('{"Id": "l1", "SystemModstamp": "1718424000123", "attributes": {"type": "x"}}\n')
+        f.write('{"Id": " l2 ", "ShareType": "V", "IsDeleted": true}\n')
+    rows = {r["Id"]: r for r in read_json_feed(spark, folder, LINK_FEED).collect()}
+    assert rows["l1"]["SystemModstamp"] == "1718424000123" and rows["l1"]["Visibility"] is None
+    assert rows[" l2 "]["IsDeleted"] is True
+    with open(os.path.join(folder, "bad.json"), "w", encoding="utf-8") as f:
+        f.write('{"Id": "l3", "SystemModstamp": \n')
+    with pytest.raises(Exception):
+        read_json_feed(spark, folder, LINK_FEED).collect()
