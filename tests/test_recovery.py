@@ -41,3 +41,19 @@ def test_file_sync_holds_watermark_below_first_failure_and_retries(spark, small)
     assert again.count() == failed.count()
     new = second.state.where("StateName = 'ContentVersionSync'").first()["LastSystemModstamp"]
     assert new >= stored
+
+
+def test_only_retryable_failures_hold_the_watermark_back(spark):
+    from tidemark.plans.files import PROCESSING_FAILED, SUCCESS, held_back_watermark
+
+    schema = "Id string, SystemModstamp long, SqlUpdateStatus string, DownloadError string"
+    # Made-up outcomes for the test.
+    outcomes = spark.createDataFrame([
+        ("a", 10, SUCCESS, None),
+        ("b", 20, PROCESSING_FAILED, "Processing failed: unsafe object name 'b_x./etc'"),
+        ("c", 30, SUCCESS, None),
+        ("d", 40, DOWNLOAD_FAILED, "Download failed: HTTP 500 from u"),
+        ("e", 50, SUCCESS, None),
+    ], schema)
+    stored = outcomes.where(F.col("SqlUpdateStatus") == SUCCESS).select("Id", "SystemModstamp")
+    assert held_back_watermark(outcomes, stored) == (30, "c", 40)

@@ -36,7 +36,7 @@ from tidemark.schemas import (
     VERSION_FEED,
     VERSION_FEED_NAME,
 )
-from tidemark.sinks.blobs import write_blobs
+from tidemark.sinks.blobs import UNSAFE_NAME_ERROR, write_blobs
 from tidemark.sinks.storage import VersionedTable
 from tidemark.sources.payloads import fetch_recorded
 from tidemark.sources.tables import read_table
@@ -159,14 +159,19 @@ def label_version_outcomes(read: DataFrame, fetched: DataFrame, manifest: DataFr
 
 
 def held_back_watermark(fetched_outcomes: DataFrame, stored: DataFrame) -> tuple[int | None, str | None, int | None]:
-    """The stamp to store: greatest stored stamp below the earliest failed fetch or write.
+    """The stamp to store: greatest stored stamp below the earliest retryable failure.
+
+    Failed downloads and failed writes are retried by the next run, so the
+    watermark stays below them; a name that can never be stored is reported
+    but does not hold the feed back.
 
     Returns ``(stamp_ms, record_id, earliest_failure_ms)``; the stamp is None
     when nothing qualifies.
     """
-    failure = fetched_outcomes.where(
-        F.col("SqlUpdateStatus").isin(DOWNLOAD_FAILED, PROCESSING_FAILED)
-    ).agg(F.min("SystemModstamp").alias("f")).first()["f"]
+    retryable = (F.col("SqlUpdateStatus") == DOWNLOAD_FAILED) | (
+        (F.col("SqlUpdateStatus") == PROCESSING_FAILED) & ~F.col("DownloadError").startswith(UNSAFE_NAME_ERROR)
+    )
+    failure = fetched_outcomes.where(retryable).agg(F.min("SystemModstamp").alias("f")).first()["f"]
     candidates = stored if failure is None else stored.where(F.col("SystemModstamp") < F.lit(failure))
     best = candidates.agg(F.min(F.struct((-F.col("SystemModstamp")).alias("neg"), F.col("Id").alias("rid"))).alias("b")).first()["b"]
     if best is None:

@@ -19,6 +19,9 @@ from pyspark.sql import types as T
 # have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Prefix of the error for names that can never be stored; such rows are not retried.
+UNSAFE_NAME_ERROR = "Processing failed: unsafe object name"
+
 MANIFEST_FIELDS = [
     T.StructField("blob_name", T.StringType()),
     T.StructField("size_bytes", T.LongType()),
@@ -83,7 +86,7 @@ def write_blobs(df: DataFrame, name: str, content: str, root: str, container: st
             for object_name, data in zip(names, blobs):
                 if unsafe_name(object_name):
                     sizes.append(None)
-                    errors.append(f"Processing failed: unsafe object name {object_name!r}")
+                    errors.append(f"{UNSAFE_NAME_ERROR} {object_name!r}")
                     continue
                 if data is None:
                     sizes.append(None)
