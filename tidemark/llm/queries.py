@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import exact, simhash
+from tidemark.llm import exact, quality, simhash
 from tidemark.sources.tables import read_table
 
 
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its quality counts and whether its histograms fit its language."""
+    return quality.judge(read_table(spark, folder, "documents"))
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the owner of its text, equal but for white space."""
     return exact.mark_copies(read_table(spark, folder, "documents"))

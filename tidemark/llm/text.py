@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import run_folder
+
 SPACES = " \t\n\x0b\x0c\r"
 SPACE_RUN = r"[\x20\x09-\x0D]+"
 #: Bytes of text that a task works on at a time.
@@ -52,3 +54,10 @@ def map_pieces(df: DataFrame, work: Callable[[pa.RecordBatch], dict | None], sch
 def utf8(column: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each string of a column."""
     return column.cast(pa.binary()).to_pylist()
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet to the shared folder and read back, so that later steps don't repeat its work."""
+    path = f"{run_folder(df.sparkSession, name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
