@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import exact, quality, simhash
+from tidemark.llm import bpe, exact, quality, simhash
 from tidemark.sources.tables import read_table
 
 
@@ -23,3 +25,13 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its SimHash fingerprint and the smallest id of its group of near copies."""
     found = simhash.near_copies(read_table(spark, folder, "documents"), words=3, distance=2, seed=42)
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every text's byte-level BPE ids and of the text decoded from them."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokens = bpe.decode(bpe.encode(read_table(spark, folder, "documents"), vocabulary), vocabulary)
+    return tokens.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))

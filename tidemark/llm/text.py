@@ -33,7 +33,9 @@ def pieces(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int =
     for batch in batches:
         if not batch.num_rows:
             continue
-        size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        values = batch.column(column)
+        length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+        size = pc.fill_null(length(values), 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(size, dtype=np.int64) // limit
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
@@ -51,6 +53,12 @@ def map_pieces(df: DataFrame, work: Callable[[pa.RecordBatch], dict | None], sch
     return df.mapInArrow(run, schema)
 
 
+def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions of runs that begin at ``starts`` and are ``lengths`` long, one run after the other."""
+    ends = np.cumsum(lengths)
+    return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
+
+
 def utf8(column: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each string of a column."""
     return column.cast(pa.binary()).to_pylist()
