@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, exact, quality, simhash
+from tidemark.llm import bpe, exact, quality, simhash, wavelet
+from tidemark.llm.text import stored
+from tidemark.session import run_folder
 from tidemark.sources.tables import read_table
 
 
@@ -35,3 +37,13 @@ def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the corpus as token files and report each document as read back from them."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    root = run_folder(spark, "tokens")
+    files = stored(wavelet.write_token_files(read_table(spark, folder, "documents"), vocabulary, root, "shards"), "manifest")
+    found = wavelet.checksums(wavelet.read_token_files(spark, root, "shards"))
+    return found.join(wavelet.corpus_starts(files), "name").select(
+        "doc_id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", "ids_crc32")
