@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, exact, quality, simhash, wavelet
+from tidemark.llm import bpe, exact, quality, simhash, toxicity, wavelet
 from tidemark.llm.text import stored
 from tidemark.session import run_folder
 from tidemark.sources.tables import read_table
@@ -47,3 +47,11 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     found = wavelet.checksums(wavelet.read_token_files(spark, root, "shards"))
     return found.join(wavelet.corpus_starts(files), "name").select(
         "doc_id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", "ids_crc32")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being toxic, from a network trained on the labels that aren't held out."""
+    docs = read_table(spark, folder, "documents")
+    scorer = toxicity.train(toxicity.training_rows(docs, read_table(spark, folder, "labels")))
+    return toxicity.score(docs, scorer).select(
+        "doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
