@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, exact, quality, simhash, toxicity, wavelet
+from tidemark.llm import bpe, exact, mixing, quality, simhash, toxicity, wavelet
 from tidemark.llm.text import stored
 from tidemark.session import run_folder
 from tidemark.sources.tables import read_table
@@ -55,3 +55,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     scorer = toxicity.train(toxicity.training_rows(docs, read_table(spark, folder, "labels")))
     return toxicity.score(docs, scorer).select(
         "doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that bring the corpus to its target weights, with the epoch each is taken in."""
+    docs = read_table(spark, folder, "documents")
+    plan = mixing.plan(docs, mixing.by_number("source"), mixing.TARGETS, share=1.0, most_epochs=4, seed=42)
+    return mixing.take(docs, plan, mixing.by_number("source"), seed=42).select("doc_id", "domain", "lang", "source", "epoch")

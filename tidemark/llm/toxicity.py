@@ -16,10 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.gru import Adam, Network, Words, read_words, sigmoid, windows
-from tidemark.llm.text import map_pieces, whole_texts
+from tidemark.llm.text import map_pieces, pieces, whole_texts
 
 #: Words in a window, and from the start of one to the next.
 LENGTH, STRIDE = 24, 12
+#: Bytes of text scored at a time.
+SCORED_BYTES = 1 << 20
 
 
 class Scorer(NamedTuple):
@@ -105,4 +107,16 @@ def score(docs: DataFrame, scorer: Scorer) -> DataFrame:
     def work(piece):
         return {"doc_id": piece.column("doc_id"), "score": pa.array(shared.value(piece.column("text").to_pylist()), pa.float64())}
 
-    return map_pieces(whole_texts(docs), work, "doc_id long, score double", limit=1 << 20)
+    return map_pieces(whole_texts(docs), work, "doc_id long, score double", limit=SCORED_BYTES)
+
+
+def drop_toxic(docs: DataFrame, scorer: Scorer, threshold: float = 0.3) -> DataFrame:
+    """The documents that score below the threshold, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(scorer)
+
+    def run(batches):
+        for piece in pieces(batches, limit=SCORED_BYTES):
+            scores = shared.value([text or "" for text in piece.column("text").to_pylist()])
+            yield piece.filter(pa.array(scores < threshold))
+
+    return docs.mapInArrow(run, docs.schema)
