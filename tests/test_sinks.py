@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tidemark.plans.exports import read_chunks, write_csv_chunks
 from tidemark.session import run_folder
-from tidemark.sinks.blobs import read_blobs, write_blobs
+from tidemark.sinks.blobs import arrow_uri, filesystem_of, read_blobs, write_blobs
 
 
 def test_blobs_round_trip_and_refuse_unsafe_names(spark):
@@ -25,6 +25,12 @@ def test_blobs_round_trip_and_refuse_unsafe_names(spark):
     assert read_blobs(spark, root, "files").count() == 2
 
 
+def test_roots_name_the_store_that_spark_means(spark):
+    assert arrow_uri("s3a://bucket/files") == "s3://bucket/files"
+    assert arrow_uri("hdfs://name:8020/files") == "hdfs://name:8020/files"
+    assert filesystem_of("file:///data/files")[1] == filesystem_of("file:/data/files")[1] == "/data/files"
+
+
 def test_csv_chunks_concatenate_to_the_input(spark):
     # Made-up cells with commas, quotes, newlines, padding and non-ASCII text.
     rows = [(f"id{i:03d}", f'note {i}, "quoted"\nsecond line' if i % 3 == 0 else f"  padded {i} ", "é" * (i % 4))

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.sinks.storage import make_dirs, qualify
+
 # Executor code of this module travels with the task, so workers need not
 # have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,8 +36,18 @@ def unsafe_name(name: str | None) -> bool:
     return not name or name in (".", "..") or any(ch in name for ch in "/\\\0")
 
 
+#: Spark's names of object stores that pyarrow knows by another name.
+SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def arrow_uri(root: str) -> str:
+    """A root as pyarrow names it: Spark's ``s3a://`` and ``s3n://`` are its ``s3://``."""
+    scheme, colon, rest = root.partition("://")
+    return SCHEMES.get(scheme, scheme) + colon + rest
+
+
 def filesystem_of(root: str):
-    """A pyarrow filesystem and the path inside it for a local path or a URI."""
+    """A pyarrow filesystem and the path inside it for a qualified root or a local path."""
     import pyarrow.fs as pafs
 
     if root.startswith("file:"):
@@ -45,31 +57,34 @@ def filesystem_of(root: str):
         return pafs.LocalFileSystem(), path
     if "://" not in root:
         return pafs.LocalFileSystem(), root
-    return pafs.FileSystem.from_uri(root)
+    return pafs.FileSystem.from_uri(arrow_uri(root))
+
 
+def put_object(fs, folder: str, name: str, data: bytes) -> int:
+    """Store bytes under a temporary name, then move them to their own; returns the stored size."""
+    import uuid
 
-def ensure_container(root: str, container: str) -> str:
-    """Create the container folder if absent; returns its path."""
-    fs, base = filesystem_of(root)
-    folder = f"{base.rstrip('/')}/{container}"
-    fs.create_dir(folder, recursive=True)
-    return folder
+    temporary = f"{folder}/.{uuid.uuid4().hex}.part"
+    with fs.open_output_stream(temporary) as out:
+        out.write(data)
+    fs.move(temporary, f"{folder}/{name}")
+    return fs.get_file_info(f"{folder}/{name}").size
 
 
 def write_blobs(df: DataFrame, name: str, content: str, root: str, container: str,
                 keep: list[str] = ()) -> DataFrame:
     """Write ``content`` bytes of each row as object ``name``; returns the manifest.
 
+    A root without a scheme is taken from Spark's default filesystem.
     ``keep`` carries extra columns of the input into the manifest.
     """
-    ensure_container(root, container)
+    root = qualify(df.sparkSession, root)
+    make_dirs(df.sparkSession, f"{root.rstrip('/')}/{container}")
     keep = list(keep)
     kept_fields = [df.schema[c] for c in keep]
     schema = T.StructType(MANIFEST_FIELDS + kept_fields)
 
     def run(batches):
-        import uuid
-
         import pyarrow as pa
 
         fs, base = filesystem_of(root)
@@ -92,13 +107,8 @@ def write_blobs(df: DataFrame, name: str, content: str, root: str, container: st
                     sizes.append(None)
                     errors.append("Processing failed: no content to store")
                     continue
-                target = f"{folder}/{object_name}"
-                temporary = f"{folder}/.{uuid.uuid4().hex}.part"
                 try:
-                    with fs.open_output_stream(temporary) as out:
-                        out.write(data)
-                    fs.move(temporary, target)
-                    sizes.append(fs.get_file_info(target).size)
+                    sizes.append(put_object(fs, folder, object_name, data))
                     errors.append(None)
                 except Exception as exc:
                     sizes.append(None)
