@@ -16,7 +16,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from tidemark.llm.text import map_pieces, ragged
+from tidemark.llm.text import Numbers, map_pieces, ragged
 
 #: Cuts a text into words: contractions, then letters, numbers or other characters with at most one space before, then white space.
 WORDS = regex.compile(
@@ -108,14 +108,6 @@ class Vocabulary:
         return self.spelling[ragged(self.starts[ids], self.lengths[ids])]
 
 
-class Numbers(dict):
-    """Numbers each new key in order of first use."""
-
-    def __missing__(self, key):
-        self[key] = number = len(self)
-        return number
-
-
 class Encoder:
     """Encodes texts, each distinct piece between single spaces once."""
 
@@ -144,9 +136,8 @@ class Encoder:
             self.forget()
         known, used, sizes = len(self.numbers), [], []
         for text in texts:
-            found = list(map(self.numbers.__getitem__, self.cut(text)))
-            used.append(np.array(found, dtype=np.int64))
-            sizes.append(len(found))
+            used.append(self.numbers.of(self.cut(text)))
+            sizes.append(len(used[-1]))
         words = [WORDS.findall(piece) for piece in list(self.numbers)[known:]]
         ids, lengths = self.vocabulary.encode_words([w.encode() for piece in words for w in piece])
         piece = np.repeat(np.arange(len(words)), [len(w) for w in words])

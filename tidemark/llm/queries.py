@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, exact, mixing, quality, simhash, toxicity, wavelet
-from tidemark.llm.text import stored
+from tidemark.llm import bpe, credentials, exact, mixing, personal, quality, simhash, toxicity, wavelet
+from tidemark.llm.text import joined_spans, stored
 from tidemark.session import run_folder
 from tidemark.sources.tables import read_table
 
@@ -18,6 +18,26 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     return quality.judge(read_table(spark, folder, "documents"))
 
 
+def _span_digests(found: DataFrame, names: dict[str, str]) -> DataFrame:
+    """Counts of the known kinds of spans, by column name, a digest of those spans, and all spans."""
+    known = F.filter("spans", lambda s: s["kind"].isin(*names.values()))
+    return found.select(
+        "doc_id", *(F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(name) for name, kind in names.items()),
+        F.sha2(joined_spans(known), 256).alias("base_sha256"), joined_spans(F.col("spans")).alias("spans"))
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its counts of secrets and where they are."""
+    found = credentials.find_secrets(read_table(spark, folder, "documents"))
+    return _span_digests(found, {"n_assign": "assign", "n_access": "access", "n_hex": "hex"})
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its counts of personal data and where it is."""
+    found = personal.find_personal_data(read_table(spark, folder, "documents"))
+    return _span_digests(found, {"n_email": "email", "n_ip": "ip", "n_card": "card", "n_phone": "phone"})
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the owner of its text, equal but for white space."""
     return exact.mark_copies(read_table(spark, folder, "documents"))

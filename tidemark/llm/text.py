@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.session import run_folder
@@ -59,6 +59,17 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
+class Numbers(dict):
+    """Numbers each new key in order of first use."""
+
+    def __missing__(self, key):
+        self[key] = number = len(self)
+        return number
+
+    def of(self, keys: list) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, keys), np.int64, len(keys))
+
+
 def utf8(column: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each string of a column."""
     return column.cast(pa.binary()).to_pylist()
@@ -69,3 +80,34 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{run_folder(df.sparkSession, name)}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def code_points(text: bytes, offsets: list[int]) -> list[int]:
+    """The character offsets of byte offsets into a UTF-8 text."""
+    if not offsets or text.isascii():
+        return offsets
+    begins = (np.frombuffer(text, dtype=np.uint8) & 0xC0) != 0x80
+    return np.concatenate([[0], np.cumsum(begins)])[offsets].tolist()
+
+
+def map_spans(docs: DataFrame, find: Callable[[bytes], list[tuple[str, int, int]]]) -> DataFrame:
+    """``doc_id`` and the ``spans`` ``(kind, start, end)`` that ``find`` gives as byte offsets, as character offsets.
+
+    Spans keep their order; ends are exclusive.  Missing texts count as empty.
+    """
+    kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
+
+    def work(piece):
+        rows = []
+        for text in utf8(piece.column("text")):
+            found = find(text)
+            at = code_points(text, [x for _, start, end in found for x in (start, end)])
+            rows.append([{"kind": k, "start": a, "end": b} for (k, _, _), a, b in zip(found, at[::2], at[1::2])])
+        return {"doc_id": piece.column("doc_id"), "spans": pa.array(rows, kind)}
+
+    return map_pieces(whole_texts(docs), work, "doc_id long, spans array<struct<kind: string, start: long, end: long>>")
+
+
+def joined_spans(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
