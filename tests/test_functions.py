@@ -50,6 +50,15 @@ def test_datetimes(spark):
                              "05/01/2024", "2024-01-05 24:00:00"]] == [None] * 6
 
 
+def test_text_after_a_line_break_fails_and_long_fractions_are_cut(spark):
+    assert evaluate(spark, ["5\n"], parsing.parse_int) == {"5\n": None}
+    assert evaluate(spark, ["1.5\n"], parsing.parse_double) == {"1.5\n": None}
+    assert evaluate(spark, ["2024-01-05\n"], parsing.parse_datetime) == {"2024-01-05\n": None}
+    texts = ["1718424000123.9999999999", "1718424000123." + "9" * 40, "1.718424000123" + "9" * 40 + "e12", "1718424000123\n"]
+    out = evaluate(spark, texts, stamps.from_epoch_millis_text)
+    assert [out[t] for t in texts] == [dt.datetime(2024, 6, 15, 4, 0, 0, 123_999)] * 3 + [None]
+
+
 def test_epoch_millis_text(spark):
     out = evaluate(spark, ["1718424000123", " 1718424000123.0 ", "1.7e+12", "1718424000123.4567",
                            "n/a", "-", "", "99999999999999999999", "1.7e+12x"], stamps.from_epoch_millis_text)

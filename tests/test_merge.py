@@ -1,8 +1,11 @@
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.operators.merge import insert_missing, latest_per_key, merge_newer, update_from, upsert
+from tidemark.operators.validate import constraint_flags
 
 SCHEMA = "Id string, stamp int, value string, deleted boolean"
 
@@ -15,9 +18,9 @@ def as_dict(df):
     return {r["Id"]: (r["stamp"], r["value"], r["deleted"], r["action"]) for r in df.collect()}
 
 
-def run_merge(spark, target, changes, limit):
+def run_merge(spark, target, changes):
     dedup = latest_per_key(table(spark, changes), ["Id"], ["stamp"])
-    return as_dict(merge_newer(table(spark, target), dedup, "Id", "stamp", broadcast_limit=limit))
+    return as_dict(merge_newer(table(spark, target), dedup, "Id", "stamp"))
 
 
 def test_newer_stamp_wins_edge_cases(spark):
@@ -31,8 +34,42 @@ def test_newer_stamp_wins_edge_cases(spark):
         "c": (10, "a", False, "keep"), "d": (10, "a", False, "keep"), "e": (None, "a", False, "keep"),
         "f": (10, "a", False, "keep"), "g": (11, "a", True, "update"), "h": (12, "c", False, "update"),
     }
-    for limit in (0, 1000):
-        assert run_merge(spark, target, changes, limit) == expected
+    assert run_merge(spark, target, changes) == expected
+
+
+def largest_share(spark, joined):
+    """The largest share of the rows that one task of a result holds."""
+    sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+@pytest.fixture
+def skew_settings(spark):
+    """Settings under which a small table already counts as skewed, and nothing is small enough to broadcast."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_a_document_with_most_versions_is_split_over_tasks(spark, skew_settings):
+    target = spark.range(0, 40_000, 1, 8).selectExpr("concat('v', id) Id", "if(id % 10 < 8, 'hot', concat('d', id)) doc", "cast(null as string) url")
+    source = spark.range(0, 40_000, 1, 8).selectExpr("if(id % 10 < 8, 'hot', concat('d', id)) doc", "'u' url", "id stamp")
+    out = update_from(target, source, "doc", ["url"], ["stamp"])
+    assert out.where("url = 'u'").count() == 40_000
+    assert largest_share(spark, out) < 0.5
+
+
+def test_rows_without_a_key_are_spread_over_tasks(spark, skew_settings):
+    rows = spark.range(0, 40_000, 1, 8).selectExpr("if(id % 10 < 8, null, concat('c', id)) Id")
+    known = rows.where("Id like '%8'").limit(50)
+    flagged = constraint_flags(rows, T.StructType([T.StructField("Id", T.StringType())]), "Id", known)
+    assert flagged.where("null_key").count() == 32_000 and flagged.where("existing_key").count() == 50
+    assert largest_share(spark, flagged) < 0.5
 
 
 rows = st.lists(

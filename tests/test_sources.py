@@ -23,6 +23,15 @@ def test_csv_text_keeps_quoted_newlines_doubled_quotes_and_padding(spark):
     assert rows["a2"][0] == 'say "hi"'
 
 
+def test_csv_columns_are_matched_by_name(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="tidemark-csv-"), "export.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("note,ID\nfirst,a1\n")
+    assert [tuple(r) for r in read_csv_text(spark, path, ["Id", "Note"]).collect()] == [("a1", "first")]
+    with pytest.raises(ValueError, match="Extra"):
+        read_csv_text(spark, path, ["Id", "Extra"])
+
+
 def test_csv_without_data_rows_is_an_error(spark):
     folder = tempfile.mkdtemp(prefix="tidemark-csv-")
     path = os.path.join(folder, "empty.csv")

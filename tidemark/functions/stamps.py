@@ -21,7 +21,7 @@ MIN_MILLIS = -62135596800000
 MAX_MILLIS = 253402300800000  # exclusive: 10000-01-01T00:00:00Z
 
 # Text of a finite decimal number: sign, fraction and exponent allowed.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 ISO_MILLIS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
@@ -59,12 +59,17 @@ def timestamp_to_utc_ntz(ts: Column | str) -> Column:
     return micros_to_ntz(F.unix_micros(_col(ts)))
 
 
+def _millis_number(text: Column | str) -> Column:
+    """The trimmed text as a decimal; digits far below a microsecond are cut off, not rounded."""
+    cut = F.regexp_replace(F.trim(_col(text)), r"(\.[0-9]{20})[0-9]+", "$1")
+    return cut.try_cast(T.DecimalType(38, 20))
+
+
 def millis_text_valid(text: Column | str) -> Column:
     """True when the trimmed text is a finite number of epoch milliseconds in years 1-9999."""
-    trimmed = F.trim(_col(text))
-    value = trimmed.try_cast(T.DecimalType(38, 9))
+    value = _millis_number(text)
     return F.coalesce(
-        trimmed.rlike(NUMBER_PATTERN) & (value >= MIN_MILLIS) & (value < MAX_MILLIS), F.lit(False)
+        F.trim(_col(text)).rlike(NUMBER_PATTERN) & (value >= MIN_MILLIS) & (value < MAX_MILLIS), F.lit(False)
     )
 
 
@@ -74,9 +79,7 @@ def from_epoch_millis_text(text: Column | str) -> Column:
     NULL when the text is NULL or not a valid stamp, so a bad stamp fails only
     its own row.
     """
-    trimmed = F.trim(_col(text))
-    value = trimmed.try_cast(T.DecimalType(38, 9))
-    micros = F.floor(value * F.lit(1000)).cast(T.LongType())
+    micros = (F.floor(_millis_number(text), F.lit(3)) * F.lit(1000)).cast(T.LongType())
     return F.when(millis_text_valid(text), micros_to_ntz(micros))
 
 

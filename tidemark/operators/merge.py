@@ -4,9 +4,8 @@ Each returns the new table plus an ``action`` column (``insert``, ``update`` or
 ``keep``).  A match is decided by a marker column, never by coalescing values,
 because a NULL in the source must overwrite a target value.
 
-When the change set is small (its row count is checked against a limit), the
-target is streamed past a broadcast copy of the changes and never shuffled;
-beyond the limit both sides are shuffled on the key.  AQE splits skewed keys.
+Joins carry no hints: Spark broadcasts a side that its sizes show to be small,
+and otherwise shuffles both sides and splits skewed keys.
 """
 
 from __future__ import annotations
@@ -14,9 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Change sets up to this many rows are broadcast instead of shuffling the target.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 _T = "__tm_in_target"
 _S = "__tm_in_source"
 
@@ -25,9 +21,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def fits_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``row_limit`` rows (counts at most limit + 1 rows)."""
-    return df.limit(row_limit + 1).count() <= row_limit
+def apart(key: Column) -> Column:
+    """A text key that equals ``key`` but is hashed on its own.
+
+    An aggregate leaves its rows partitioned by its key, and Spark then joins
+    without shuffling them again; but it splits a skewed key only between two
+    fresh shuffles.  Joining the aggregate on this key makes one.
+    """
+    return F.concat(key, F.lit(""))
 
 
 def latest_per_key(df: DataFrame, key: list[str], order: list[Column | str],
@@ -53,54 +54,36 @@ def _choose(columns: list[str], take_source: Column) -> list[Column]:
     return [F.when(take_source, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in columns]
 
 
-def merge_newer(target: DataFrame, changes: DataFrame, key: str, stamp: str,
-                broadcast_limit: int = BROADCAST_ROW_LIMIT, changes_at_most: int | None = None) -> DataFrame:
+def merge_newer(target: DataFrame, changes: DataFrame, key: str, stamp: str) -> DataFrame:
     """Insert new keys; replace a stored row only when the change's stamp is strictly newer.
 
     ``changes`` must hold at most one row per key (see :func:`latest_per_key`).
     Equal, older or NULL stamps on either side keep the stored row, and no row
-    is ever removed.  A caller that knows an upper bound of the change count
-    passes it as ``changes_at_most`` and saves the counting job.
+    is ever removed.
     """
     columns = target.columns
-    t = target.withColumn(_T, F.lit(True)).alias("t")
+    t = target.alias("t")
     s = changes.select(*columns).withColumn(_S, F.lit(True)).alias("s")
     newer = F.coalesce(F.col(f"t.{stamp}") < F.col(f"s.{stamp}"), F.lit(False))
-
-    small = changes_at_most <= broadcast_limit if changes_at_most is not None else fits_broadcast(changes, broadcast_limit)
-    if small:
-        joined = t.join(F.broadcast(s), F.col(f"t.{key}") == F.col(f"s.{key}"), "left")
-        take = F.col(f"s.{_S}").isNotNull() & newer
-        stored = joined.select(
-            *_choose(columns, take), F.when(take, "update").otherwise("keep").alias("action")
-        )
-        seen = target.select(key).join(F.broadcast(changes.select(key)), key, "left_semi")
-        inserted = changes.select(*columns).join(F.broadcast(seen), key, "left_anti")
-        return stored.unionByName(inserted.withColumn("action", F.lit("insert")))
-
-    joined = t.join(s, F.col(f"t.{key}") == F.col(f"s.{key}"), "full_outer")
-    in_target = F.col(f"t.{_T}").isNotNull()
-    take = ~in_target | (F.col(f"s.{_S}").isNotNull() & newer)
-    action = F.when(~in_target, "insert").when(take, "update").otherwise("keep")
-    return joined.select(*_choose(columns, take), action.alias("action"))
+    take = F.col(f"s.{_S}").isNotNull() & newer
+    stored = t.join(s, F.col(f"t.{key}") == F.col(f"s.{key}"), "left").select(
+        *_choose(columns, take), F.when(take, "update").otherwise("keep").alias("action"))
+    # The stored keys among the changes: no more than there are changes.
+    seen = target.select(key).join(changes.select(key), key, "left_semi")
+    inserted = changes.select(*columns).join(seen, key, "left_anti")
+    return stored.unionByName(inserted.withColumn("action", F.lit("insert")))
 
 
 def update_from(target: DataFrame, source: DataFrame, on: str, columns: list[str],
-                order: list[Column | str], broadcast_limit: int = BROADCAST_ROW_LIMIT,
-                source_at_most: int | None = None) -> DataFrame:
+                order: list[Column | str]) -> DataFrame:
     """Set ``columns`` on every target row whose ``on`` value has a source row; never insert.
 
     When several source rows share an ``on`` value, the one with the greatest
-    ``order`` wins.  The winners (one row per ``on`` value) are broadcast when
-    their count, or the caller's bound ``source_at_most``, is within the limit,
-    so a document with versions everywhere never lands in one task; beyond it
-    the join shuffles and AQE splits the skewed key on the target side.
+    ``order`` wins.  One value may hold most rows of the target: the join can
+    split it over tasks.
     """
-    winners = latest_per_key(source, [on], order).select(on, *columns).withColumn(_S, F.lit(True))
-    small = source_at_most <= broadcast_limit if source_at_most is not None else fits_broadcast(winners, broadcast_limit)
-    right = F.broadcast(winners) if small else winners
-    t = target.alias("t")
-    joined = t.join(right.alias("s"), F.col(f"t.{on}") == F.col(f"s.{on}"), "left")
+    winners = latest_per_key(source, [on], order).select(apart(F.col(on)).alias(on), *columns).withColumn(_S, F.lit(True))
+    joined = target.alias("t").join(winners.alias("s"), F.col(f"t.{on}") == F.col(f"s.{on}"), "left")
     matched = F.col(f"s.{_S}").isNotNull()
     select = [
         (F.when(matched, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")) if c in columns else F.col(f"t.{c}")).alias(c)

@@ -14,6 +14,7 @@ from tidemark.functions.parsing import (
     failed,
     parser_for,
 )
+from tidemark.operators.merge import apart
 from tidemark.schemas import max_length
 
 ERROR_TYPE = T.ArrayType(
@@ -118,17 +119,22 @@ def constraint_flags(df: DataFrame, schema: T.StructType, key: str,
     ``null_key``, ``duplicate_key`` (the key is on two or more input rows),
     ``existing_key`` (the key is in ``existing_keys``) and ``too_long`` (an array
     of ``{column, length}`` for strings over their declared UTF-16 length).
-    Key counts use an aggregate with map-side combine joined back by key.
+    Only the keys that break a rule are joined back to the rows, and rows
+    without a key are spread over the tasks.
     """
-    counts = (
-        df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__tm_copies"))
-    )
-    out = df.join(counts, key, "left")
+    keys = df.select(F.col(key).alias("__tm_key"), F.lit(1).alias("__tm_copies"), F.lit(False).alias("__tm_present"))
     if existing_keys is not None:
-        present = existing_keys.select(F.col(key)).distinct().withColumn("__tm_present", F.lit(True))
-        out = out.join(present, key, "left")
-    else:
-        out = out.withColumn("__tm_present", F.lit(None).cast("boolean"))
+        keys = keys.unionByName(existing_keys.select(
+            F.col(key).alias("__tm_key"), F.lit(0).alias("__tm_copies"), F.lit(True).alias("__tm_present")))
+    broken = (
+        keys.where(F.col("__tm_key").isNotNull()).groupBy("__tm_key")
+        .agg(F.sum("__tm_copies").alias("__tm_copies"), F.max("__tm_present").alias("__tm_present"))
+        .where((F.col("__tm_copies") > 1) | ((F.col("__tm_copies") > 0) & F.col("__tm_present")))
+        .withColumn("__tm_key", apart(F.concat(F.lit("k"), F.col("__tm_key"))))
+    )
+    spread = F.concat(F.lit("n"), F.monotonically_increasing_id().cast("string"))
+    out = df.withColumn("__tm_row", F.coalesce(F.concat(F.lit("k"), F.col(key)), spread))
+    out = out.join(broken, F.col("__tm_row") == F.col("__tm_key"), "left")
     too_long = [
         F.when(
             utf16_longer_than(F.col(name), limit),
@@ -141,7 +147,7 @@ def constraint_flags(df: DataFrame, schema: T.StructType, key: str,
         .withColumn("duplicate_key", F.coalesce(F.col("__tm_copies") > 1, F.lit(False)))
         .withColumn("existing_key", F.coalesce(F.col("__tm_present"), F.lit(False)))
         .withColumn("too_long", F.array_compact(F.array(*too_long)))
-        .drop("__tm_copies", "__tm_present")
+        .drop("__tm_copies", "__tm_present", "__tm_key", "__tm_row")
     )
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.names import account_url, blob_name, blob_url
 from tidemark.functions.stamps import legacy_round_millis, millis_to_ntz, to_iso_millis
-from tidemark.operators.merge import fits_broadcast, latest_per_key, update_from
+from tidemark.operators.merge import latest_per_key, update_from
 from tidemark.operators.ordinal import assign_batches, with_ordinal
 from tidemark.operators.validate import require_fields
 from tidemark.operators.watermark import (
@@ -95,22 +95,18 @@ def fetch_eligible(read: DataFrame, payloads: DataFrame, with_content: bool) ->
     return fetch_recorded(eligible, "VersionDataUrl", payloads, with_content=with_content)
 
 
-def store_files(status: DataFrame, payloads: DataFrame, root: str, container: str = CONTAINER,
-                broadcast_limit: int = 1_000_000) -> DataFrame:
+def store_files(status: DataFrame, payloads: DataFrame, root: str, container: str = CONTAINER) -> DataFrame:
     """Write the file of each successfully fetched change; returns the materialised manifest.
 
     Changes sharing an object name are written once, from the newest change
     (greatest stamp, then URL), so the object's bytes are deterministic.  The
     choice is made on metadata alone; the bytes are then read next to the
-    winners (broadcast when their count is within the limit) and written by
-    the same tasks, so file contents are never shuffled.
+    winners and written by the same tasks.
     """
     winners = latest_per_key(
         status.where(F.col("DownloadError").isNull()).select("blob_name", "SystemModstamp", "VersionDataUrl"),
         ["blob_name"], ["SystemModstamp", "VersionDataUrl"],
     ).select("blob_name", "VersionDataUrl")
-    if fits_broadcast(winners, broadcast_limit):
-        winners = F.broadcast(winners)
     body = F.coalesce(F.col("Content"), F.lit(b"").cast("binary")).alias("Content")
     with_bytes = payloads.select("VersionDataUrl", body).join(winners, "VersionDataUrl")
     manifest = write_blobs(with_bytes, "blob_name", "Content", root, container)
@@ -286,7 +282,6 @@ def sync_files(spark: SparkSession, feed: DataFrame, payloads: DataFrame, stores
         source = newer_document_marks(source, marks)
     updated = update_from(
         target, source, "ContentDocumentId", ["AzureBlobUrl"], ["SystemModstamp", "Id"],
-        source_at_most=stored_count if marks is None else None,
     ).transform(materialize)
     if updated.where(F.col("action") == "update").limit(1).count() > 0:
         stores.table.write(updated.drop("action"))

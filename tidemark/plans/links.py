@@ -235,9 +235,7 @@ def sync_links(spark: SparkSession, feed: DataFrame, stores: LinkStores,
 
     changes = latest_per_key(batched.select(*LINK_COLUMNS), ["Id"], ["SystemModstamp"])
     target = stores.table.read()
-    merged = merge_newer(
-        target, changes, "Id", "SystemModstamp", changes_at_most=numbered.total
-    ).transform(materialize)
+    merged = merge_newer(target, changes, "Id", "SystemModstamp").transform(materialize)
     affected = merged.where(F.col("action") != "keep").count()
     if affected > 0 or stores.table.current_version() is None:
         stores.table.write(merged.drop("action"))
@@ -509,7 +507,7 @@ def sync_links_daily(spark: SparkSession, feed: DataFrame, stores: LinkStores,
         rows_read = count - (at_midnight if watermark == day * day_us else 0)
         window = pending.where((F.col("__day") == F.lit(day)) & (F.col("__us") > F.lit(watermark)))
         changes = latest_per_key(window.drop("__us", "__day"), ["Id"], ["SystemModstamp"])
-        merged = merge_newer(stores.table.read(), changes, "Id", "SystemModstamp", changes_at_most=rows_read)
+        merged = merge_newer(stores.table.read(), changes, "Id", "SystemModstamp")
         stores.table.write(merged.drop("action"))
         state = advance_watermark(state, LINK_FEED_NAME, hi, last_id, now).transform(materialize)
         stores.state.write(state)

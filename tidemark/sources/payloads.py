@@ -17,8 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators.merge import fits_broadcast
-
 # Executor code of this module travels with the task, so workers need not
 # have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,21 +32,16 @@ def download_error(url: F.Column, status: F.Column, answered: F.Column) -> F.Col
     )
 
 
-def fetch_recorded(df: DataFrame, url: str, responses: DataFrame, with_content: bool = True,
-                   broadcast_limit: int = 1_000_000) -> DataFrame:
+def fetch_recorded(df: DataFrame, url: str, responses: DataFrame, with_content: bool = True) -> DataFrame:
     """Fetch by looking each URL up in ``responses`` (``url, HttpStatus, Content``).
 
     Adds ``HttpStatus``, ``Content`` (NULL unless the status is 200; a 200
-    without a body is an empty file) and ``DownloadError``.  The response table is first narrowed to the URLs asked
-    for, against a broadcast of those URLs when their count is within the limit,
-    so its bytes are never shuffled for rows nobody asked for.
+    without a body is an empty file) and ``DownloadError``.  The response table
+    is first narrowed to the URLs asked for.
     """
     keep = [url, "HttpStatus"] + (["Content"] if with_content else [])
-    answers = responses.select(*keep)
-    needed = df.select(url).where(F.col(url).isNotNull()).distinct()
-    if fits_broadcast(needed, broadcast_limit):
-        answers = answers.join(F.broadcast(needed), url, "left_semi")
-    answers = answers.withColumn("__tm_answered", F.lit(True))
+    needed = df.select(url).where(F.col(url).isNotNull())
+    answers = responses.select(*keep).join(needed, url, "left_semi").withColumn("__tm_answered", F.lit(True))
     joined = df.join(answers, url, "left")
     answered = F.coalesce(F.col("__tm_answered"), F.lit(False))
     out = joined.withColumn("DownloadError", download_error(F.col(url), F.col("HttpStatus"), answered))
