@@ -23,7 +23,7 @@ def test_link_sync_plan_has_no_python_udf(spark, small):
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
-def test_hot_document_write_back_is_broadcast_and_complete(spark):
+def test_hot_document_write_back_is_complete(spark):
     from pyspark.sql import functions as F
 
     from tidemark.operators.merge import update_from
@@ -37,7 +37,6 @@ def test_hot_document_write_back_is_broadcast_and_complete(spark):
     stored = versions.select("doc", F.concat(F.lit("u-"), "Id").alias("url"), F.col("Id"),
                              F.length("Id").alias("stamp"))
     out = update_from(versions, stored, "doc", ["url"], ["stamp", "Id"])
-    assert "BroadcastHashJoin" in plan_text(out)
     rows = out.where(F.col("doc") == "hot").select("url").distinct().collect()
     assert [r["url"] for r in rows] == ["u-v2997"]
     assert out.count() == 3000

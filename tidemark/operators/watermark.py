@@ -80,11 +80,12 @@ def _state_rows(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 
 def advance_watermark(state: DataFrame, feed: str, stamp_micros: int | None,
-                      record_id: str | None, now: datetime) -> DataFrame:
+                      record_id: str | None, now: datetime, by_id: bool = False) -> DataFrame:
     """Store ``(stamp, record_id)`` for ``feed`` only if it moves the watermark forward.
 
     A stored NULL stamp counts as lowest; an absent feed row is inserted.  A
-    ``stamp_micros`` of None changes nothing.
+    ``stamp_micros`` of None changes nothing.  With ``by_id`` an equal stamp
+    with a greater record id counts as forward too.
     """
     if stamp_micros is None:
         return state.select(*STATE_COLUMNS)
@@ -94,10 +95,10 @@ def advance_watermark(state: DataFrame, feed: str, stamp_micros: int | None,
         "LastSystemModstamp", new
     )
     current = state.select(*STATE_COLUMNS)
-    forward = current.where(
-        (F.col("StateName") == feed)
-        & (F.col("LastSystemModstamp").isNull() | (F.col("LastSystemModstamp") < new))
-    ).select("StateName")
+    ahead = F.col("LastSystemModstamp").isNull() | (F.col("LastSystemModstamp") < new)
+    if by_id:
+        ahead = ahead | ((F.col("LastSystemModstamp") == new) & (F.coalesce("LastRecordId", F.lit("")) < record_id))
+    forward = current.where((F.col("StateName") == feed) & ahead).select("StateName")
     absent = candidate.join(current.select("StateName"), "StateName", "left_anti")
     changes = candidate.join(forward, "StateName", "left_semi").unionByName(absent)
     return upsert(current, changes, "StateName").drop("action")

@@ -14,13 +14,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.names import account_url, blob_name, blob_url
 from tidemark.functions.stamps import legacy_round_millis, millis_to_ntz, to_iso_millis
-from tidemark.operators.merge import latest_per_key, update_from
+from tidemark.operators.merge import latest_per_key, update_from, upsert
 from tidemark.operators.ordinal import assign_batches, with_ordinal
 from tidemark.operators.validate import require_fields
 from tidemark.operators.watermark import (
@@ -36,9 +36,9 @@ from tidemark.schemas import (
     VERSION_FEED,
     VERSION_FEED_NAME,
 )
-from tidemark.sinks.blobs import UNSAFE_NAME_ERROR, write_blobs
-from tidemark.sinks.storage import VersionedTable
-from tidemark.sources.payloads import fetch_recorded
+from tidemark.sinks.blobs import UNSAFE_NAME_ERROR, filesystem_of, read_blobs, store_one, write_blobs
+from tidemark.sinks.storage import KeyedTable, VersionedTable, make_dirs, qualify
+from tidemark.sources.payloads import Fetcher, fetch_one, fetch_recorded
 from tidemark.sources.tables import read_table
 from tidemark.session import materialize, run_folder
 
@@ -95,22 +95,66 @@ def fetch_eligible(read: DataFrame, payloads: DataFrame, with_content: bool) ->
     return fetch_recorded(eligible, "VersionDataUrl", payloads, with_content=with_content)
 
 
-def store_files(status: DataFrame, payloads: DataFrame, root: str, container: str = CONTAINER) -> DataFrame:
+def store_files(status: DataFrame, payloads: DataFrame, root: str, container: str = CONTAINER,
+                marks: KeyedTable | None = None) -> DataFrame:
     """Write the file of each successfully fetched change; returns the materialised manifest.
 
     Changes sharing an object name are written once, from the newest change
     (greatest stamp, then URL), so the object's bytes are deterministic.  The
     choice is made on metadata alone; the bytes are then read next to the
-    winners and written by the same tasks.
+    winners and written by the same tasks.  ``marks`` holds the change that each
+    object was last written from: an older one leaves the object alone.
     """
     winners = latest_per_key(
         status.where(F.col("DownloadError").isNull()).select("blob_name", "SystemModstamp", "VersionDataUrl"),
         ["blob_name"], ["SystemModstamp", "VersionDataUrl"],
-    ).select("blob_name", "VersionDataUrl")
+    )
+    if marks is not None:
+        winners = winners.transform(materialize)
+        current = newest_marks(winners, marks, ["SystemModstamp", "VersionDataUrl"])
+        winners = current.join(winners, winners.columns, "left_semi")
     body = F.coalesce(F.col("Content"), F.lit(b"").cast("binary")).alias("Content")
-    with_bytes = payloads.select("VersionDataUrl", body).join(winners, "VersionDataUrl")
-    manifest = write_blobs(with_bytes, "blob_name", "Content", root, container)
-    return manifest.transform(materialize)
+    with_bytes = payloads.select("VersionDataUrl", body).join(winners.select("blob_name", "VersionDataUrl"), "VersionDataUrl")
+    manifest = write_blobs(with_bytes, "blob_name", "Content", root, container).transform(materialize)
+    if marks is not None:
+        write_marks(winners.join(manifest.where("WriteError is null"), "blob_name", "left_semi"), marks)
+    return manifest
+
+
+def download_files(eligible: DataFrame, fetcher: Fetcher, root: str, container: str = CONTAINER) -> DataFrame:
+    """Fetch each change's file and store it in the same task; returns the changes with the outcome of both.
+
+    Changes that share an object name meet in one task, newest first, and the
+    newest that could be fetched is stored, so no file content leaves its task.
+    Adds ``DownloadError``, ``WriteError``, and ``size_bytes`` for the change
+    that an object holds.
+    """
+    root = qualify(eligible.sparkSession, root)
+    make_dirs(eligible.sparkSession, f"{root.rstrip('/')}/{container}")
+    outcome = [T.StructField("DownloadError", T.StringType()), T.StructField("WriteError", T.StringType()),
+               T.StructField("size_bytes", T.LongType())]
+
+    def run(batches):
+        import pyarrow as pa
+
+        fs, base = filesystem_of(root)
+        stored = None
+        for batch in batches:
+            rows = []
+            for name, url in zip(batch.column("blob_name").to_pylist(), batch.column("VersionDataUrl").to_pylist()):
+                _, content, error = fetch_one(fetcher, url)
+                problem, size = None, None
+                if error is None and name != stored:
+                    problem, size = store_one(fs, f"{base.rstrip('/')}/{container}", name, content or b"")
+                    stored = name if problem is None else stored
+                rows.append((error, problem, size))
+            columns = list(zip(*rows)) or [(), (), ()]
+            added = [pa.array(values, kind) for values, kind in zip(columns, (pa.string(), pa.string(), pa.int64()))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=[*batch.schema.names, *(f.name for f in outcome)])
+
+    newest_first = [F.col("blob_name"), F.col("SystemModstamp").desc(), F.col("VersionDataUrl").desc()]
+    dealt = eligible.repartition("blob_name").sortWithinPartitions(*newest_first)
+    return dealt.mapInArrow(run, T.StructType([*eligible.schema.fields, *outcome])).transform(materialize)
 
 
 def label_version_outcomes(read: DataFrame, fetched: DataFrame, manifest: DataFrame,
@@ -154,6 +198,13 @@ def label_version_outcomes(read: DataFrame, fetched: DataFrame, manifest: DataFr
     return success.unionByName(unstored).unionByName(skipped), stored, numbered.total
 
 
+def retryable() -> Column:
+    """True for an outcome that another run may mend: a failed download or write, but not an unsafe name."""
+    return (F.col("SqlUpdateStatus") == DOWNLOAD_FAILED) | (
+        (F.col("SqlUpdateStatus") == PROCESSING_FAILED) & ~F.col("DownloadError").startswith(UNSAFE_NAME_ERROR)
+    )
+
+
 def held_back_watermark(fetched_outcomes: DataFrame, stored: DataFrame) -> tuple[int | None, str | None, int | None]:
     """The stamp to store: greatest stored stamp below the earliest retryable failure.
 
@@ -164,10 +215,7 @@ def held_back_watermark(fetched_outcomes: DataFrame, stored: DataFrame) -> tuple
     Returns ``(stamp_ms, record_id, earliest_failure_ms)``; the stamp is None
     when nothing qualifies.
     """
-    retryable = (F.col("SqlUpdateStatus") == DOWNLOAD_FAILED) | (
-        (F.col("SqlUpdateStatus") == PROCESSING_FAILED) & ~F.col("DownloadError").startswith(UNSAFE_NAME_ERROR)
-    )
-    failure = fetched_outcomes.where(retryable).agg(F.min("SystemModstamp").alias("f")).first()["f"]
+    failure = fetched_outcomes.where(retryable()).agg(F.min("SystemModstamp").alias("f")).first()["f"]
     candidates = stored if failure is None else stored.where(F.col("SystemModstamp") < F.lit(failure))
     best = candidates.agg(F.min(F.struct((-F.col("SystemModstamp")).alias("neg"), F.col("Id").alias("rid"))).alias("b")).first()["b"]
     if best is None:
@@ -175,18 +223,18 @@ def held_back_watermark(fetched_outcomes: DataFrame, stored: DataFrame) -> tuple
     return -int(best["neg"]), best["rid"], failure
 
 
-def file_summary(outcomes: DataFrame, updated: DataFrame) -> DataFrame:
+def file_summary(outcomes: DataFrame, affected: int) -> DataFrame:
+    """Rows read, skipped, failed and uploaded, and ``affected``, the version rows that took a URL."""
     counts = outcomes.agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(F.col("SqlUpdateStatus") == MISSING_DATA).alias("missing_data"),
         F.count_if(F.col("SqlUpdateStatus").isin(DOWNLOAD_FAILED, PROCESSING_FAILED)).alias("download_failed"),
         F.count_if(F.col("SqlUpdateStatus").isin(SUCCESS, SUCCESS_FINAL)).alias("files_uploaded"),
     )
-    affected = updated.where(F.col("action") == "update").count()
     return counts.withColumn("rows_affected", F.lit(affected).cast("long"))
 
 
-MARK_SCHEMA = T.StructType(
+DOCUMENT_MARKS = T.StructType(
     [
         T.StructField("ContentDocumentId", T.StringType()),
         T.StructField("AzureBlobUrl", T.StringType()),
@@ -194,21 +242,49 @@ MARK_SCHEMA = T.StructType(
         T.StructField("Id", T.StringType()),
     ]
 )
+OBJECT_MARKS = T.StructType(
+    [
+        T.StructField("blob_name", T.StringType()),
+        T.StructField("SystemModstamp", T.LongType()),
+        T.StructField("VersionDataUrl", T.StringType()),
+    ]
+)
+#: What a file sync needs of a feed row, and keeps of a row to try again.
+FILE_COLUMNS = ["Id", "ContentDocumentId", "Title", "FileExtension", "VersionDataUrl", "SystemModstamp"]
+
+
+def newest_marks(rows: DataFrame, marks: KeyedTable, order: list[str]) -> DataFrame:
+    """Per key of ``rows``, the newest of its row and its mark."""
+    known = marks.read(buckets=marks.buckets_of(rows)).join(rows, marks.key, "left_semi")
+    return latest_per_key(known.unionByName(rows.select(*known.columns)), [marks.key], order)
 
 
-def newer_document_marks(source: DataFrame, marks: VersionedTable) -> DataFrame:
-    """Per document, the stored change that beats every URL already written; records the result.
+def write_marks(rows: DataFrame, marks: KeyedTable) -> None:
+    """Set the marks of the keys of ``rows``."""
+    touched = marks.buckets_of(rows)
+    others = marks.read(buckets=touched).join(rows, marks.key, "left_anti").withColumn("action", F.lit("keep"))
+    marks.merge(others.unionByName(rows.select(*marks.schema.names, F.lit("update").alias("action"))), touched)
 
-    Returns only documents whose winning (stamp, Id) is newer than their mark,
-    and commits the combined marks as a new version.
+
+@dataclass
+class FileProgress:
+    """What a stream of file syncs remembers from one micro-batch to the next.
+
+    ``documents`` and ``objects`` hold the change that each document's URL and
+    each object's bytes come from, and ``failures`` the changes to try again.
     """
-    old = marks.read()
-    candidates = latest_per_key(source.select(*old.columns), ["ContentDocumentId"], ["SystemModstamp", "Id"])
-    combined = latest_per_key(
-        old.unionByName(candidates), ["ContentDocumentId"], ["SystemModstamp", "Id"]
-    ).transform(materialize)
-    marks.write(combined)
-    return combined.join(old, list(old.columns), "left_anti")
+
+    documents: KeyedTable
+    objects: KeyedTable
+    failures: VersionedTable
+
+    @classmethod
+    def under(cls, spark: SparkSession, root: str) -> FileProgress:
+        return cls(
+            KeyedTable(spark, f"{root}_documents", DOCUMENT_MARKS, "ContentDocumentId"),
+            KeyedTable(spark, f"{root}_objects", OBJECT_MARKS, "blob_name"),
+            VersionedTable(spark, f"{root}_failures", T.StructType([f for f in VERSION_FEED.fields if f.name in FILE_COLUMNS])),
+        )
 
 
 OUTCOME_SCHEMA = T.StructType(
@@ -220,6 +296,7 @@ OUTCOME_SCHEMA = T.StructType(
         T.StructField("SqlUpdateStatus", T.StringType()),
         T.StructField("batch_id", T.IntegerType()),
         T.StructField("LastSystemModstampInBatch", T.StringType()),
+        T.StructField("micro_batch", T.LongType()),
     ]
 )
 
@@ -228,7 +305,7 @@ OUTCOME_SCHEMA = T.StructType(
 class FileStores:
     """Where a file sync keeps its version table, state, objects and audit trail."""
 
-    table: VersionedTable
+    table: KeyedTable
     state: VersionedTable
     outcomes: VersionedTable
     object_root: str
@@ -236,7 +313,7 @@ class FileStores:
     @classmethod
     def under(cls, spark: SparkSession, root: str) -> FileStores:
         return cls(
-            VersionedTable(spark, f"{root}/content_version", CONTENT_VERSION),
+            KeyedTable(spark, f"{root}/content_version", CONTENT_VERSION, "ContentDocumentId"),
             VersionedTable(spark, f"{root}/sync_state", SYNC_STATE),
             VersionedTable(spark, f"{root}/version_outcomes", OUTCOME_SCHEMA),
             f"{root}/objects",
@@ -255,47 +332,61 @@ class FileSyncResult:
     earliest_failure_ms: int | None
 
 
-def sync_files(spark: SparkSession, feed: DataFrame, payloads: DataFrame, stores: FileStores,
+def sync_files(spark: SparkSession, feed: DataFrame, payloads: DataFrame | Fetcher, stores: FileStores,
                initial: str = DEFAULT_INITIAL_STAMP, batch_size: int = BATCH_SIZE,
                account: str = ACCOUNT, container: str = CONTAINER,
                now: datetime | None = None, watermark: Watermark | None = None,
-               marks: VersionedTable | None = None) -> FileSyncResult:
+               progress: FileProgress | None = None, micro_batch: int | None = None) -> FileSyncResult:
     """Run one file sync of the version ``feed`` (42 columns, stamp in epoch ms).
 
-    A given ``watermark`` replaces the stored one as the scan's lower bound.
-    With ``marks`` (a table of the (stamp, Id) and URL already written per
-    document), a document's URL only ever moves to a newer change, so runs over
-    disjoint slices of the feed, in any order, end as one run over all of it.
+    ``payloads`` are recorded responses, or a function that fetches a URL and
+    runs on the executors.  A given ``watermark`` replaces the stored one as the
+    scan's lower bound.
+
+    With ``progress``, URLs and objects only ever move to a newer change, and
+    failed changes are tried again and hold the watermark back until they
+    succeed.  So runs over slices of the feed, in any order and even repeated,
+    end as one run over all of it.
     """
     now = now or run_time()
     state = stores.state.read()
     if watermark is None:
         watermark = read_watermark(state, VERSION_FEED_NAME, initial)
+    feed = feed.select(*FILE_COLUMNS)
+    if progress is not None:
+        again = progress.failures.read().select(*FILE_COLUMNS)
+        feed = feed.unionByName(again.join(feed, ["Id", "SystemModstamp"], "left_anti"))
     read = with_blob_names(version_read_rows(feed, watermark), account, container)
-    status = fetch_eligible(read, payloads, with_content=False).transform(materialize)
-    manifest = store_files(status, payloads, stores.object_root, container)
-    outcomes, stored, stored_count = label_version_outcomes(read, status, manifest, batch_size)
+    if callable(payloads):
+        status = download_files(read.where(~F.col("missing")), payloads, stores.object_root, container)
+        manifest = status.where("size_bytes is not null or WriteError is not null").select("blob_name", "size_bytes", "WriteError")
+        status = status.drop("size_bytes", "WriteError")
+    else:
+        status = fetch_eligible(read, payloads, with_content=False).transform(materialize)
+        manifest = store_files(status, payloads, stores.object_root, container, progress.objects if progress else None)
+    outcomes, stored, _ = label_version_outcomes(read, status, manifest, batch_size)
 
-    target = stores.table.read()
     source = stored.select("ContentDocumentId", F.col("blob_url").alias("AzureBlobUrl"), "SystemModstamp", "Id")
-    if marks is not None:
-        source = newer_document_marks(source, marks)
-    updated = update_from(
-        target, source, "ContentDocumentId", ["AzureBlobUrl"], ["SystemModstamp", "Id"],
-    ).transform(materialize)
-    if updated.where(F.col("action") == "update").limit(1).count() > 0:
-        stores.table.write(updated.drop("action"))
-    stores.outcomes.write(outcomes)
-    summary = file_summary(stores.outcomes.read(), updated)
-
-    stamp_ms, record_id, failure = held_back_watermark(stores.outcomes.read(), stored)
-    new_state = state
+    if progress is not None:
+        newest = latest_per_key(source, ["ContentDocumentId"], ["SystemModstamp", "Id"]).transform(materialize)
+        source = newest_marks(newest, progress.documents, ["SystemModstamp", "Id"])
+    touched = stores.table.buckets_of(source)
+    updated, affected = stores.table.merge(update_from(
+        stores.table.read(buckets=touched), source, "ContentDocumentId", ["AzureBlobUrl"], ["SystemModstamp", "Id"]), touched)
+    if progress is not None:
+        write_marks(source, progress.documents)
+    stores.outcomes.write(outcomes.withColumn("micro_batch", F.lit(micro_batch).cast("long")))
+    outcomes = stores.outcomes.read().drop("micro_batch")
+    summary = file_summary(outcomes, affected)
+
+    stamp_ms, record_id, failure = held_back_watermark(outcomes, stored)
+    if progress is not None:
+        failed = outcomes.where(retryable()).select("Id", "SystemModstamp")
+        progress.failures.write(read.join(failed, ["Id", "SystemModstamp"], "left_semi").select(*FILE_COLUMNS).distinct())
     if stamp_ms is not None:
-        new_state = advance_watermark(state, VERSION_FEED_NAME, stamp_ms * 1000, record_id, now)
-    stores.state.write(new_state)
-    return FileSyncResult(
-        updated, stores.state.read(), stores.outcomes.read(), summary, manifest, stored, watermark, failure
-    )
+        state = advance_watermark(state, VERSION_FEED_NAME, stamp_ms * 1000, record_id, now)
+    stores.state.write(state)
+    return FileSyncResult(updated, stores.state.read(), outcomes, summary, manifest, stored, watermark, failure)
 
 
 # ---------------------------------------------------------------------------
@@ -497,3 +588,57 @@ def file_sync_overlapping_runs_job(spark: SparkSession, tables_dir: str) -> Data
     return final.join(after_first, "Id", "left").withColumn(
         "runs_agree", F.col("AzureBlobUrl").eqNullSafe(F.col("first_run_url"))
     )
+
+
+def version_payload_sizes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions whose declared size differs from the length of the bytes stored for them."""
+    feed, payloads, _ = _inputs(spark, tables_dir)
+    versions = latest_per_key(feed.select("Id", "SystemModstamp", "VersionDataUrl", "ContentSize"), ["Id"], ["SystemModstamp"])
+    lengths = payloads.where((F.col("HttpStatus") == 200) & F.col("Content").isNotNull()).select(
+        "VersionDataUrl", F.octet_length("Content").cast("long").alias("stored_bytes"))
+    return versions.join(lengths, "VersionDataUrl").where(~F.col("ContentSize").eqNullSafe(F.col("stored_bytes"))).select(
+        "Id", "VersionDataUrl", "ContentSize", "stored_bytes", (F.col("stored_bytes") - F.col("ContentSize")).alias("difference"))
+
+
+def merge_versions(table: DataFrame, changes: DataFrame) -> DataFrame:
+    """The version table with the changed metadata of each Id, known URLs kept, and an ``action`` per row.
+
+    ``changes`` are feed rows; the one with the greatest stamp counts.
+    """
+    newest = latest_per_key(changes.select(*FEED_COLUMNS), ["Id"], ["SystemModstamp"]).withColumn(
+        "SystemModstamp", millis_to_ntz("SystemModstamp")).withColumn("AzureBlobUrl", F.lit(None).cast("string"))
+    return upsert(table, newest, "Id", update_columns=FEED_COLUMNS)
+
+
+def sync_version_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the changed metadata into the version table, then mirror files and write their URLs.
+
+    The table starts with the versions up to the stored watermark.  Returns the
+    final table with the action that the metadata took.
+    """
+    feed, payloads, state = _inputs(spark, tables_dir)
+    watermark = read_watermark(state, VERSION_FEED_NAME, DEFAULT_INITIAL_STAMP)
+    stores = FileStores.under(spark, run_folder(spark, "version-table"))
+    stores.state.write(state)
+    stores.table.write(version_table_from_feed(feed.where(F.col("SystemModstamp") <= watermark.millis_floor)).withColumn(
+        "AzureBlobUrl", blob_url(account_url(ACCOUNT), CONTAINER, F.col("Id"))))
+    merged = merge_versions(stores.table.read(), version_changes(feed, watermark)).transform(materialize)
+    stores.table.write(merged)
+    sync_files(spark, feed, payloads, stores)
+    return stores.table.read().join(merged.select("Id", "action"), "Id")
+
+
+def version_table_sync_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole version table after a sync: changed metadata merged, known URLs kept, new ones written."""
+    return sync_version_table(spark, tables_dir).select(*FEED_COLUMNS, "AzureBlobUrl", "action")
+
+
+def stored_objects(spark: SparkSession, stores: FileStores, changes: DataFrame, container: str = CONTAINER) -> DataFrame:
+    """Every stored object with the change it holds, its size and MD5, and whether that is the feed's checksum.
+
+    ``changes`` are the fetched changes with their ``blob_name``; an object holds the newest of its name.
+    """
+    holds = latest_per_key(changes.select("blob_name", "Id", "SystemModstamp", "Checksum"), ["blob_name"], ["SystemModstamp"])
+    objects = read_blobs(spark, stores.object_root, container).select("blob_name", "size_bytes", F.md5("content").alias("md5"))
+    return objects.join(holds, "blob_name").select(
+        "blob_name", "Id", "SystemModstamp", "size_bytes", "md5", (F.col("md5") == F.lower("Checksum")).alias("intact"))

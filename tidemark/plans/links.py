@@ -46,7 +46,7 @@ from tidemark.schemas import (
     LINK_FEED_NAME,
     SYNC_STATE,
 )
-from tidemark.sinks.storage import VersionedTable
+from tidemark.sinks.storage import KeyedTable, VersionedTable
 from tidemark.sources.tables import read_table
 from tidemark.session import materialize, run_folder
 
@@ -55,6 +55,8 @@ LINK_TEXT_FIELDS = ["Id", "ContentDocumentId"]
 
 SUCCESS = "Success (Batched)"
 SUCCESS_FINAL = "Success (Batched - Final)"
+FAILED = "Failed (Batched)"
+FAILED_FINAL = "Failed (Batched - Final)"
 MISSING_DATA = "Not Attempted (Missing Data)"
 PROCESSING_ERROR = "Failed (Processing Error)"
 
@@ -123,15 +125,20 @@ def batch_watermarks(batched: DataFrame) -> DataFrame:
     )
 
 
-def label_link_outcomes(read: DataFrame, batched: DataFrame) -> DataFrame:
-    """Status, batch and batch watermark of every read row (the run's audit trail)."""
+def label_link_outcomes(read: DataFrame, batched: DataFrame, refused: Column | None = None) -> DataFrame:
+    """Status, batch and batch watermark of every read row (the run's audit trail).
+
+    Batches that meet the condition ``refused`` have failed and have no watermark.
+    """
+    refused = F.lit(False) if refused is None else refused
     per_batch = Window.partitionBy("batch_id")
     eligible = batched.select(
         "Id",
         F.col("raw_stamp").alias("SystemModstamp"),
-        F.when(F.col("is_final"), F.lit(SUCCESS_FINAL)).otherwise(F.lit(SUCCESS)).alias("SqlUpdateStatus"),
+        F.when(refused & F.col("is_final"), F.lit(FAILED_FINAL)).when(refused, F.lit(FAILED))
+        .when(F.col("is_final"), F.lit(SUCCESS_FINAL)).otherwise(F.lit(SUCCESS)).alias("SqlUpdateStatus"),
         "batch_id",
-        to_iso_millis(F.max("SystemModstamp").over(per_batch)).alias("LastSystemModstampInBatch"),
+        F.when(~refused, to_iso_millis(F.max("SystemModstamp").over(per_batch))).alias("LastSystemModstampInBatch"),
         F.lit(None).cast("string").alias("ProcessingError"),
         "ordinal",
     )
@@ -169,7 +176,7 @@ def link_summary(outcomes: DataFrame, affected: int) -> DataFrame:
 class LinkStores:
     """Where a link sync keeps its table, state, audit trail and summaries."""
 
-    table: VersionedTable
+    table: KeyedTable
     state: VersionedTable
     outcomes: VersionedTable | None = None
     summary: VersionedTable | None = None
@@ -185,6 +192,7 @@ class LinkStores:
                 T.StructField("LastSystemModstampInBatch", T.StringType()),
                 T.StructField("ProcessingError", T.StringType()),
                 T.StructField("ordinal", T.LongType()),
+                T.StructField("micro_batch", T.LongType()),
             ]
         )
         summary_schema = T.StructType(
@@ -192,7 +200,7 @@ class LinkStores:
              ["rows_read", "rows_missing", "rows_failed", "rows_attempted", "rows_affected"]]
         )
         return cls(
-            VersionedTable(spark, f"{root}/link_table", CONTENT_DOCUMENT_LINK),
+            KeyedTable(spark, f"{root}/link_table", CONTENT_DOCUMENT_LINK, "Id"),
             VersionedTable(spark, f"{root}/sync_state", SYNC_STATE),
             VersionedTable(spark, f"{root}/link_outcomes", outcome_schema),
             VersionedTable(spark, f"{root}/link_summary", summary_schema),
@@ -212,13 +220,19 @@ class LinkSyncResult:
 def sync_links(spark: SparkSession, feed: DataFrame, stores: LinkStores,
                initial: str = DEFAULT_INITIAL_STAMP, batch_size: int = BATCH_SIZE,
                write_state: bool = True, now: datetime | None = None,
-               watermark: Watermark | None = None) -> LinkSyncResult:
+               watermark: Watermark | None = None, refused: Column | None = None,
+               micro_batch: int | None = None) -> LinkSyncResult:
     """Run one link sync of ``feed`` (the seven feed columns, stamp as text) against ``stores``.
 
     ``write_state=False`` stops after the table and audit writes, as a run
     interrupted before its last step would.  A given ``watermark`` replaces
     the stored one as the lower bound of the scan (a stream keeps the bound it
     started from, so late rows of later micro-batches still count).
+
+    ``refused`` is a condition on ``batch_id`` for batches that the table can't
+    take: they change nothing, are labelled as failed, and hold the watermark
+    below their stamps.  If the table write itself fails, all batches are
+    labelled so before the error goes on.  Outcomes carry the ``micro_batch``.
     """
     now = now or run_time()
     state = stores.state.read()
@@ -233,22 +247,33 @@ def sync_links(spark: SparkSession, feed: DataFrame, stores: LinkStores,
     numbered = number_changes(raw)
     batched = assign_batches(numbered, batch_size)
 
-    changes = latest_per_key(batched.select(*LINK_COLUMNS), ["Id"], ["SystemModstamp"])
-    target = stores.table.read()
-    merged = merge_newer(target, changes, "Id", "SystemModstamp").transform(materialize)
-    affected = merged.where(F.col("action") != "keep").count()
-    if affected > 0 or stores.table.current_version() is None:
-        stores.table.write(merged.drop("action"))
-
-    outcomes = label_link_outcomes(read, batched)
-    if stores.outcomes is not None:
-        stores.outcomes.write(outcomes)
-        outcomes = stores.outcomes.read()
+    committed = batched if refused is None else batched.where(~refused)
+    changes = latest_per_key(committed.select(*LINK_COLUMNS), ["Id"], ["SystemModstamp"])
+
+    def write_outcomes(refused: Column | None) -> DataFrame:
+        labelled = label_link_outcomes(read, batched, refused).withColumn("micro_batch", F.lit(micro_batch).cast("long"))
+        if stores.outcomes is None:
+            return labelled.drop("micro_batch")
+        stores.outcomes.write(labelled)
+        return stores.outcomes.read().drop("micro_batch")
+
+    try:
+        touched = stores.table.buckets_of(changes)
+        merged, affected = stores.table.merge(
+            merge_newer(stores.table.read(buckets=touched), changes, "Id", "SystemModstamp"), touched)
+    except Exception:
+        write_outcomes(F.lit(True))
+        raise
+    outcomes = write_outcomes(refused)
     summary = link_summary(outcomes, affected)
     if stores.summary is not None:
         stores.summary.write(summary)
 
-    mark = high_watermark(batched, ntz_to_micros("SystemModstamp"), "Id").first()
+    below = committed
+    if refused is not None:
+        least = batched.where(refused).agg(F.min(ntz_to_micros("SystemModstamp"))).first()[0]
+        below = committed if least is None else committed.where(ntz_to_micros("SystemModstamp") < least)
+    mark = high_watermark(below, ntz_to_micros("SystemModstamp"), "Id").first()
     new_state = state
     if mark is not None and mark["max_micros"] is not None:
         new_state = advance_watermark(state, LINK_FEED_NAME, int(mark["max_micros"]), mark["last_id"], now)
@@ -455,67 +480,31 @@ def link_sync_cursor_resume_job(spark: SparkSession, tables_dir: str) -> DataFra
     return batched.where(after).select("ordinal", "Id", "SystemModstamp")
 
 
-def first_midnight_after(micros: int) -> int:
-    """Epoch microseconds of the first UTC midnight strictly after ``micros``."""
-    day = 86_400_000_000
-    return (micros // day + 1) * day
-
-
 def sync_links_daily(spark: SparkSession, feed: DataFrame, stores: LinkStores,
                      initial: str = DEFAULT_INITIAL_STAMP) -> DataFrame:
     """Sync one UTC day of changes per run, carrying table and watermark forward.
 
-    Run k reads usable rows above the watermark W and below M, the first UTC
-    midnight after W; W becomes the greatest stamp read, or M when nothing was
-    read.  Runs go on until no usable row lies above the watermark.  Each run
-    that reads rows merges them, writes the table, and then writes the state;
-    a run that reads nothing only moves the watermark to M.  Returns one row
-    per run that read rows: ``run_day, rows_read, watermark_after``.
-
-    The usable rows past the start are materialised once, and one aggregate by
-    day gives each day's row count, greatest stamp and its smallest Id, so the
-    driver steps over empty stretches without running jobs, and a run only
-    merges its own rows and writes.
+    A run reads the usable rows of the next day that has any above the
+    watermark; midnight belongs to the day it begins.  It merges them, writes
+    the table, and then writes the state with the greatest stamp read.
+    Returns one row per run: ``run_day, rows_read, watermark_after``.
     """
-    from datetime import date, timedelta
-
-    day_us = 86_400_000_000
     state = stores.state.read()
-    watermark = read_watermark(state, LINK_FEED_NAME, initial).micros
-    pending = link_changes(prepare_link_feed(feed), Watermark(watermark, True)).withColumn(
-        "__us", ntz_to_micros("SystemModstamp")
-    ).withColumn("__day", F.floor(F.col("__us") / F.lit(day_us)).cast("long")).transform(materialize)
-    marks = high_watermark(pending, F.col("__us"), "Id", ["__day"])
-    sizes = pending.groupBy("__day").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("__us") == F.col("__day") * F.lit(day_us)).alias("at_midnight"),
-    )
-    per_day = {
-        int(r["__day"]): (int(r["n"]), int(r["at_midnight"]), int(r["max_micros"]), r["last_id"])
-        for r in sizes.join(marks, "__day").collect()
-    }
+    watermark = read_watermark(state, LINK_FEED_NAME, initial)
+    pending = link_changes(prepare_link_feed(feed), watermark).withColumn("__day", F.to_date("SystemModstamp")).transform(materialize)
+    sizes = pending.groupBy("__day").agg(F.count(F.lit(1)).alias("n"))
+    marks = high_watermark(pending, ntz_to_micros("SystemModstamp"), "Id", ["__day"])
     runs = []
-    now = run_time()
-    while any(hi > watermark for _, _, hi, _ in per_day.values()):
-        midnight = first_midnight_after(watermark)
-        day = midnight // day_us - 1
-        stats = per_day.get(day)
-        if stats is None or stats[2] <= watermark:
-            watermark = midnight
-            continue
-        count, at_midnight, hi, last_id = stats
-        rows_read = count - (at_midnight if watermark == day * day_us else 0)
-        window = pending.where((F.col("__day") == F.lit(day)) & (F.col("__us") > F.lit(watermark)))
-        changes = latest_per_key(window.drop("__us", "__day"), ["Id"], ["SystemModstamp"])
-        merged = merge_newer(stores.table.read(), changes, "Id", "SystemModstamp")
-        stores.table.write(merged.drop("action"))
-        state = advance_watermark(state, LINK_FEED_NAME, hi, last_id, now).transform(materialize)
-        stores.state.write(state)
-        watermark = hi
-        runs.append((date(1970, 1, 1) + timedelta(days=day), rows_read, watermark))
-    return spark.createDataFrame(runs, "run_day date, rows_read long, w long").select(
-        "run_day", "rows_read", micros_to_ntz(F.col("w")).alias("watermark_after")
-    )
+    # At most one row per calendar day.
+    for day in sizes.join(marks, "__day").orderBy("__day").collect():
+        changes = latest_per_key(pending.where(F.col("__day") == F.lit(day["__day"])).select(*LINK_COLUMNS), ["Id"], ["SystemModstamp"])
+        touched = stores.table.buckets_of(changes)
+        stores.table.merge(merge_newer(stores.table.read(buckets=touched), changes, "Id", "SystemModstamp"), touched)
+        stores.state.write(advance_watermark(
+            stores.state.read(), LINK_FEED_NAME, int(day["max_micros"]), day["last_id"], run_time()))
+        runs.append((day["__day"], int(day["n"]), int(day["max_micros"])))
+    return spark.createDataFrame(runs, "run_day date, rows_read long, us long").select(
+        "run_day", "rows_read", micros_to_ntz(F.col("us")).alias("watermark_after"))
 
 
 def link_sync_daily_runs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -523,3 +512,59 @@ def link_sync_daily_runs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed, state = _inputs(spark, tables_dir)
     stores = bootstrap_link_stores(spark, feed, state, run_folder(spark, "link-daily"))
     return sync_links_daily(spark, feed, stores)
+
+
+def link_sync_failed_batches(spark: SparkSession, feed: DataFrame, state: DataFrame, refused: Column) -> DataFrame:
+    """Sync links while some batches can't be committed, then sync again without failures.
+
+    Returns the eligible rows of the first run with their status, and whether
+    the second run reads them again.
+    """
+    stores = bootstrap_link_stores(spark, feed, state, run_folder(spark, "link-failures"))
+    first = sync_links(spark, feed, stores, refused=refused)
+    held = read_watermark(first.state, LINK_FEED_NAME, DEFAULT_INITIAL_STAMP)
+    sync_links(spark, feed, stores)
+    stamp = from_epoch_millis_text("SystemModstamp")
+    return first.outcomes.where("ordinal is not null").select(
+        "ordinal", "Id", stamp.alias("SystemModstamp"), "batch_id", "SqlUpdateStatus", "LastSystemModstampInBatch",
+        (stamp > micros_literal_ntz(held.micros)).alias("reread"))
+
+
+def sync_links_by_cursor(spark: SparkSession, feed: DataFrame, stores: LinkStores, ends: list[tuple[int, str]]) -> DataFrame:
+    """Run one sync up to each ``(stamp in microseconds, Id)``, each from the cursor that the one before stored.
+
+    A run reads what comes after its cursor in the order of stamp and Id, so
+    links that share a stamp may lie on both sides.  Returns the table with the
+    ``run`` that last changed each row, 0 if none did.
+    """
+    prepared = prepare_link_feed(feed)
+    micros = ntz_to_micros("stamp")
+    changed = spark.createDataFrame([], "Id string, run int")
+    for run, (end, last_id) in enumerate(ends, 1):
+        cursor = read_watermark(stores.state.read(), LINK_FEED_NAME, DEFAULT_INITIAL_STAMP)
+        after = micros > cursor.micros
+        if cursor.record_id is not None:
+            after = after | ((micros == cursor.micros) & (F.col("Id") > cursor.record_id))
+        until = (micros < end) | ((micros == end) & (F.col("Id") <= last_id))
+        part = prepared.where(F.col("usable") & after & until).select(*LINK_COLUMNS)
+        result = sync_links(spark, part, stores, watermark=Watermark(cursor.micros - 1, cursor.from_state), write_state=False)
+        stores.state.write(advance_watermark(stores.state.read(), LINK_FEED_NAME, end, last_id, run_time(), by_id=True))
+        changed = changed.union(result.merged.where("action != 'keep'").select("Id", F.lit(run)))
+    last = changed.groupBy("Id").agg(F.max("run").alias("run"))
+    return stores.table.read().join(last, "Id", "left").withColumn("run", F.coalesce("run", F.lit(0)))
+
+
+CURSOR_RUNS = 4
+
+
+def link_sync_cursor_runs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sync the links in four runs that each resume from the stored stamp and Id."""
+    feed, state = _inputs(spark, tables_dir)
+    batched = _batched(spark, tables_dir)
+    batches = batched.agg(F.max("batch_id")).first()[0] or 0
+    last = [-(-k * batches // CURSOR_RUNS) for k in range(1, CURSOR_RUNS + 1)]
+    rows = batched.where(F.col("batch_id").isin(last)).groupBy("batch_id").agg(
+        F.max(F.struct(ntz_to_micros("SystemModstamp").alias("micros"), "Id")).alias("end")).collect()
+    ends = {r["batch_id"]: (r["end"]["micros"], r["end"]["Id"]) for r in rows}
+    stores = bootstrap_link_stores(spark, feed, state, run_folder(spark, "link-cursor"))
+    return sync_links_by_cursor(spark, feed, stores, [ends[n] for n in last if n])

@@ -71,6 +71,18 @@ def put_object(fs, folder: str, name: str, data: bytes) -> int:
     return fs.get_file_info(f"{folder}/{name}").size
 
 
+def store_one(fs, folder: str, name: str | None, data: bytes | None) -> tuple[str | None, int | None]:
+    """Store an object; returns the error that stopped it, or its stored size."""
+    if unsafe_name(name):
+        return f"{UNSAFE_NAME_ERROR} {name!r}", None
+    if data is None:
+        return "Processing failed: no content to store", None
+    try:
+        return None, put_object(fs, folder, name, data)
+    except Exception as exc:
+        return f"Processing failed: {type(exc).__name__}: {exc}", None
+
+
 def write_blobs(df: DataFrame, name: str, content: str, root: str, container: str,
                 keep: list[str] = ()) -> DataFrame:
     """Write ``content`` bytes of each row as object ``name``; returns the manifest.
@@ -97,22 +109,7 @@ def write_blobs(df: DataFrame, name: str, content: str, root: str, container: st
         for batch in batches:
             names = batch.column(name).to_pylist()
             blobs = batch.column(content).to_pylist()
-            sizes, errors = [], []
-            for object_name, data in zip(names, blobs):
-                if unsafe_name(object_name):
-                    sizes.append(None)
-                    errors.append(f"{UNSAFE_NAME_ERROR} {object_name!r}")
-                    continue
-                if data is None:
-                    sizes.append(None)
-                    errors.append("Processing failed: no content to store")
-                    continue
-                try:
-                    sizes.append(put_object(fs, folder, object_name, data))
-                    errors.append(None)
-                except Exception as exc:
-                    sizes.append(None)
-                    errors.append(f"Processing failed: {type(exc).__name__}: {exc}")
+            errors, sizes = zip(*(store_one(fs, folder, *pair) for pair in zip(names, blobs))) if names else ((), ())
             arrays = [pa.array(names, pa.string()), pa.array(sizes, pa.int64()), pa.array(errors, pa.string())]
             fields = list(arrow_schema)
             for column in keep:

@@ -54,6 +54,20 @@ def fetch_recorded(df: DataFrame, url: str, responses: DataFrame, with_content:
 Fetcher = Callable[[str], tuple[int | None, bytes | None]]
 
 
+def fetch_one(fetcher: Fetcher, address: str | None) -> tuple[int | None, bytes | None, str | None]:
+    """Status, content and error of fetching a URL; a fetcher that raises or gives no status is an error."""
+    status, content, error = None, None, None
+    try:
+        status, content = fetcher(address) if address else (None, None)
+    except Exception as exc:
+        error = f"Download failed: {type(exc).__name__}: {exc}"
+    if error is None and status is None:
+        error = f"Download failed: no response from {address or '<none>'}"
+    elif error is None and status != OK_STATUS:
+        error = f"Download failed: HTTP {status} from {address}"
+    return status, content if error is None else None, error
+
+
 def fetch_with(df: DataFrame, url: str, fetcher: Fetcher) -> DataFrame:
     """Fetch each row's URL with ``fetcher(url) -> (status, bytes)`` on the executors.
 
@@ -75,17 +89,9 @@ def fetch_with(df: DataFrame, url: str, fetcher: Fetcher) -> DataFrame:
         for batch in batches:
             statuses, contents, errors = [], [], []
             for address in batch.column(url).to_pylist():
-                status, content, error = None, None, None
-                try:
-                    status, content = fetcher(address) if address else (None, None)
-                except Exception as exc:
-                    error = f"Download failed: {type(exc).__name__}: {exc}"
-                if error is None and status is None:
-                    error = f"Download failed: no response from {address or '<none>'}"
-                elif error is None and status != OK_STATUS:
-                    error = f"Download failed: HTTP {status} from {address}"
+                status, content, error = fetch_one(fetcher, address)
                 statuses.append(status)
-                contents.append(content if error is None else None)
+                contents.append(content)
                 errors.append(error)
             yield pa.RecordBatch.from_arrays(
                 list(batch.columns)

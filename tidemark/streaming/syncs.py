@@ -4,8 +4,9 @@ The feed is a folder of files that keeps receiving new ones.  Each micro-batch
 runs the batch sync's rules against the table the previous micro-batch left,
 and the stream's checkpoint records which files were consumed, so a restarted
 stream continues where it stopped.  A micro-batch replayed after a crash
-re-merges rows that are no newer than the stored ones, which changes nothing,
-and object writes overwrite the same names, so replays are safe.
+re-merges rows that are no newer than the stored ones, which changes nothing.
+File syncs also remember which change each URL and object comes from and which
+changes failed, so late, repeated and failed ones end as in one batch run.
 
 The lower bound of the scan is the stored watermark at the stream's first
 start, kept beside the checkpoint: the stored watermark moves forward with
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.watermark import Watermark, read_watermark
-from tidemark.plans.files import MARK_SCHEMA, FileStores, sync_files
+from tidemark.plans.files import FileProgress, FileStores, sync_files
 from tidemark.plans.links import LinkStores, sync_links
 from tidemark.schemas import DEFAULT_INITIAL_STAMP, LINK_FEED, LINK_FEED_NAME, VERSION_FEED, VERSION_FEED_NAME
 from tidemark.sinks.storage import VersionedTable
@@ -71,8 +72,9 @@ def sync_links_stream(spark: SparkSession, stream: DataFrame, stores: LinkStores
     bound = start_bound(spark, checkpoint, stores.state.read(), LINK_FEED_NAME, initial)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sync_links(spark, batch.select(*[f.name for f in LINK_FEED.fields]), stores, watermark=bound)
+        sync_links(spark, batch.select(*[f.name for f in LINK_FEED.fields]), stores, watermark=bound, micro_batch=batch_id)
 
+    stores.table.keep_versions = 2
     return _run(stream, handle, checkpoint, available_now, processing_time)
 
 
@@ -81,21 +83,23 @@ def sync_files_stream(spark: SparkSession, stream: DataFrame, payloads: DataFram
                       processing_time: str | None = None):
     """Start the streaming file sync; returns the ``StreamingQuery``."""
     bound = start_bound(spark, checkpoint, stores.state.read(), VERSION_FEED_NAME, initial)
-    marks = VersionedTable(spark, f"{stores.object_root}_marks", MARK_SCHEMA)
+    progress = FileProgress.under(spark, f"{stores.object_root}_progress")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         sync_files(spark, batch.select(*[f.name for f in VERSION_FEED.fields]), payloads, stores,
-                   watermark=bound, marks=marks)
+                   watermark=bound, progress=progress, micro_batch=batch_id)
 
+    for table in (stores.table, progress.documents, progress.objects):
+        table.keep_versions = 2
     return _run(stream, handle, checkpoint, available_now, processing_time)
 
 
 def stream_outcomes(outcomes: VersionedTable) -> DataFrame:
-    """Every micro-batch's audit rows, tagged with the version that holds them."""
-    frames = [outcomes.read(v).withColumn("micro_batch", F.lit(v)) for v in outcomes.versions()]
-    if not frames:
-        return outcomes.read().withColumn("micro_batch", F.lit(None).cast("int"))
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+    """Every micro-batch's audit rows; of a micro-batch that ran again, only those of its last run."""
+    if not outcomes.versions():
+        return outcomes.read()
+    rows = outcomes.spark.read.schema(outcomes.schema).parquet(f"{outcomes.root}/v*")
+    rows = rows.withColumn("version", F.regexp_extract("_metadata.file_path", r"/v(\d+)/[^/]*$", 1))
+    last = rows.groupBy("micro_batch").agg(F.max("version").alias("version"))
+    # One row per micro-batch.
+    return rows.join(last, ["micro_batch", "version"]).drop("version").select(*outcomes.schema.names)
