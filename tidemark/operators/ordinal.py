@@ -86,11 +86,6 @@ def assign_chunks(numbered: Numbered, max_rows: int = 10000, ordinal: str = "ord
     return numbered.df.withColumn("chunk", group_number(ordinal, max_rows))
 
 
-def order_changes(df: DataFrame, stamp: str, record_id: str) -> DataFrame:
-    """Ascending stamp order, ties broken by id."""
-    return df.orderBy(F.col(stamp).asc(), F.col(record_id).asc())
-
-
 def preview(df: DataFrame, order: list[Column | str], columns: list[str], n: int = 5) -> DataFrame:
     """The first ``n`` rows in order, selected columns (a top-k, not a full sort)."""
     return df.orderBy(*order).limit(n).select(*columns)

@@ -74,7 +74,8 @@ def write_csv_chunks(df: DataFrame, root: str, stem: str, order: list[Column | s
         return manifest
     chunks = last_group(total, max_rows)
     staging = f"{root.rstrip('/')}/.{stem}_chunks-{uuid.uuid4().hex[:12]}"
-    writers = max(1, min(chunks, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    # A task sorts one chunk after the other, so more tasks than a few per core bring nothing.
+    writers = max(1, min(chunks, 4 * spark.sparkContext.defaultParallelism))
     (
         chunked.repartition(writers, "chunk")
         .sortWithinPartitions("chunk", "ordinal")

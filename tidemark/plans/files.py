@@ -38,6 +38,7 @@ from tidemark.schemas import (
 )
 from tidemark.sinks.blobs import UNSAFE_NAME_ERROR, filesystem_of, read_blobs, store_one, write_blobs
 from tidemark.sinks.storage import KeyedTable, VersionedTable, make_dirs, qualify
+from tidemark.sources.feeds import incremental_scan
 from tidemark.sources.payloads import Fetcher, fetch_one, fetch_recorded
 from tidemark.sources.tables import read_table
 from tidemark.session import materialize, run_folder
@@ -70,7 +71,7 @@ def version_read_rows(feed: DataFrame, watermark: Watermark) -> DataFrame:
 
 def version_changes(feed: DataFrame, watermark: Watermark) -> DataFrame:
     """Feed rows strictly after the watermark (NULL stamps excluded), repeats kept."""
-    return feed.where(F.col("SystemModstamp") > F.lit(watermark.millis_floor))
+    return incremental_scan(feed, "SystemModstamp", F.lit(watermark.millis_floor))
 
 
 def with_blob_names(df: DataFrame, account: str = ACCOUNT, container: str = CONTAINER) -> DataFrame:

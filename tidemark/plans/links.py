@@ -30,7 +30,7 @@ from tidemark.functions.stamps import (
     to_iso_millis,
 )
 from tidemark.operators.merge import latest_per_key, merge_newer
-from tidemark.operators.ordinal import Numbered, assign_batches, with_ordinal
+from tidemark.operators.ordinal import Numbered, assign_batches, preview, with_ordinal
 from tidemark.operators.validate import require_fields
 from tidemark.operators.watermark import (
     Watermark,
@@ -318,7 +318,7 @@ def link_sync_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_outcomes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit trail: status, batch and batch watermark of every row the sync reads."""
     stores, _ = run_link_sync(spark, tables_dir)
-    return stores.outcomes.read().drop("ordinal")
+    return stores.outcomes.read().drop("ordinal", "micro_batch")
 
 
 def link_sync_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -337,9 +337,7 @@ def outcome_preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First five eligible outcome rows in consumption order."""
     stores, _ = run_link_sync(spark, tables_dir)
     outcomes = stores.outcomes.read().where(F.col("SqlUpdateStatus").isin(SUCCESS, SUCCESS_FINAL))
-    return outcomes.orderBy("ordinal").limit(5).select(
-        "ordinal", "Id", "SqlUpdateStatus", "LastSystemModstampInBatch"
-    )
+    return preview(outcomes, ["ordinal"], ["ordinal", "Id", "SqlUpdateStatus", "LastSystemModstampInBatch"])
 
 
 def link_merge_replay_job(spark: SparkSession, tables_dir: str) -> DataFrame:

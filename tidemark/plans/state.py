@@ -123,7 +123,9 @@ def sync_tables_setup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     if again.exceptAll(state).limit(1).count():
         raise RuntimeError("a repeated registration changed the state")
     state.write.insertInto(f"{database}.SyncState")
-    return spark.table(f"{database}.SyncState").select(*STATE_COLUMNS)
+    registered = spark.table(f"{database}.SyncState").select(*STATE_COLUMNS).transform(materialize)
+    spark.sql(f"DROP DATABASE {database} CASCADE")
+    return registered
 
 
 def sync_backlog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
