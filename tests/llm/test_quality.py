@@ -52,3 +52,8 @@ def test_noise_is_dropped_and_prose_kept(spark):
     # The prose repeats itself, so only the distances are looked at.
     got = {r.doc_id: r.character_distance for r in quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
     assert max(got[i] for i in range(9)) < 0.2 < got[9]
+
+
+def test_histogram_of_common_words(spark):
+    row = quality.text_features(spark.createDataFrame([(1, "The of the x", "en")], "doc_id long, text string, lang string")).first()
+    assert row.common == [0.5, 0.25] + [0.0] * 13 + [0.25]

@@ -77,12 +77,15 @@ def text_features(docs: DataFrame) -> DataFrame:
         F.sort_array(windows).alias("windows"))
     rows = rows.withColumn("starts", _starts_of_repeats("windows"))
     size = max(map(len, COMMON_WORDS.values()))
-    counts = [F.size(F.filter("found", lambda p, k=k: p == k)) / F.col("n_words") for k in range(1, size + 1)]
+
+    def share(number: int) -> Column:
+        return F.size(F.filter("found", lambda position: position == number)) / F.col("n_words")
+
     return rows.select(
         "doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines",
         _words_covered("starts").alias("n_repeat_words"), "characters",
         F.when((F.col("n_words") > 0) & F.col("found").isNotNull(),
-               F.array(*counts, 1 - F.size("found") / F.col("n_words"))).alias("common"))
+               F.array(*map(share, range(1, size + 1)), 1 - F.size("found") / F.col("n_words"))).alias("common"))
 
 
 def distance(one: str, other: str) -> Column:
@@ -102,7 +105,7 @@ def language_references(features: DataFrame, min_words: int = 50) -> DataFrame:
         F.array(*(F.avg(F.col(name)[k]) for k in range(size))).alias(f"{name}_reference") for name, size in sizes.items()))
 
 
-def judge(docs: DataFrame, max_character_distance: float = 0.2, max_word_distance: float = 0.5,
+def judge(docs: DataFrame, max_character_distance: float = 0.2, max_word_distance: float = 0.25,
           min_words: int = 100) -> DataFrame:
     """Every document with its counts, its distances from its language, and whether it is ``kept``.
 
