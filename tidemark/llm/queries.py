@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import bpe, credentials, exact, mixing, personal, quality, simhash, toxicity, wavelet
@@ -20,10 +20,13 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def _span_digests(found: DataFrame, names: dict[str, str]) -> DataFrame:
     """Counts of the known kinds of spans, by column name, a digest of those spans, and all spans."""
-    known = F.filter("spans", lambda s: s["kind"].isin(*names.values()))
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
     return found.select(
-        "doc_id", *(F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(name) for name, kind in names.items()),
-        F.sha2(joined_spans(known), 256).alias("base_sha256"), joined_spans(F.col("spans")).alias("spans"))
+        "doc_id", *(F.size(of(kind)).cast("long").alias(name) for name, kind in names.items()),
+        F.sha2(joined_spans(of(*names.values())), 256).alias("base_sha256"), joined_spans(F.col("spans")).alias("spans"))
 
 
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
