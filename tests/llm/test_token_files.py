@@ -31,7 +31,7 @@ def test_files_hold_what_the_tokenizers_library_gives(spark, tmp_path):
     texts = [None, "", " \n", "word " * 20_000] + ["".join(rng.choices(PARTS, k=rng.randint(1, 25))) for _ in range(600)]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, name string").repartition(5)
     files = wavelet.write_token_files(docs, PATH, str(tmp_path), "files", file_tokens=1000).collect()
-    assert len(files) > 3 and all(f.WriteError is None for f in files)
+    assert len(files) > 3 and sum(f.tokens for f in files) > 20_000
     library = Tokenizer.from_file(PATH)
     rows = sorted(wavelet.read_token_files(spark, str(tmp_path), "files").collect(), key=lambda r: (r.name, r.start))
     assert [r.doc_id for r in rows] == list(range(len(texts)))
@@ -39,5 +39,5 @@ def test_files_hold_what_the_tokenizers_library_gives(spark, tmp_path):
 
 
 def test_starts_run_over_all_files(spark):
-    files = spark.createDataFrame([("b", 5), ("a", 3), ("c", 1)], "blob_name string, tokens long")
+    files = spark.createDataFrame([("b", 5), ("a", 3), ("c", 1)], "name string, tokens long")
     assert {r.name: r.before for r in wavelet.corpus_starts(files).collect()} == {"a": 0, "b": 3, "c": 8}

@@ -67,7 +67,7 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     root = run_folder(spark, "tokens")
     files = stored(wavelet.write_token_files(read_table(spark, folder, "documents"), vocabulary, root, "shards"), "manifest")
-    found = wavelet.checksums(wavelet.read_token_files(spark, root, "shards"))
+    found = wavelet.checksums(spark, root, "shards")
     return found.join(wavelet.corpus_starts(files), "name").select(
         "doc_id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", "ids_crc32")
 

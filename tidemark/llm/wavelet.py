@@ -14,24 +14,31 @@ from __future__ import annotations
 
 import io
 import zlib
+from collections.abc import Callable
+from functools import cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidemark.llm.text import PIECE_BYTES, map_pieces, pieces, ragged, utf8, whole_texts
-from tidemark.sinks.blobs import read_blobs, write_blobs
+from tidemark.llm.text import PIECE_BYTES, Numbers, map_pieces, pieces, ragged, whole_texts
+from tidemark.sinks.blobs import filesystem_of, put_object, read_blobs
+from tidemark.sinks.storage import make_dirs, qualify
 
 #: Bits between two stored counts.
 BLOCK = 512
 #: Tokens after which a task begins a new file.
-FILE_TOKENS = 1 << 22
-#: Distinct words that a task remembers.
-REMEMBERED = 1 << 20
+FILE_TOKENS = 1 << 21
+#: Distinct words that a worker remembers.
+REMEMBERED = 1 << 19
+#: New words encoded at a time.
+TOGETHER = 1 << 13
 
 
 class WaveletMatrix:
@@ -47,14 +54,14 @@ class WaveletMatrix:
         rest = numbers.astype(np.uint16 if bits <= 16 else np.uint32)
         planes, counts = [], []
         for bit in reversed(range(bits)):
-            ones = (rest >> bit & 1).astype(bool)
+            ones = (rest & (1 << bit)) != 0
             plane = np.zeros((len(rest) // BLOCK + 1) * BLOCK // 8, dtype=np.uint8)
             packed = np.packbits(ones)
             plane[:len(packed)] = packed
             held = np.bitwise_count(plane.view(np.uint64)).reshape(-1, BLOCK // 64).sum(axis=1, dtype=np.uint32)
             planes.append(plane)
             counts.append(np.concatenate([[0], np.cumsum(held)]).astype(np.uint32))
-            rest = np.concatenate([rest[~ones], rest[ones]])
+            rest = np.concatenate([np.compress(~ones, rest), np.compress(ones, rest)])
         return cls(len(numbers), planes, counts)
 
     def ones_before(self, level: int, at: np.ndarray) -> np.ndarray:
@@ -146,107 +153,124 @@ class WordEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.numbers, self.ids, self.lengths = {}, np.empty(0, np.int32), np.empty(0, np.int64)
+        self.numbers, self.ids, self.lengths = Numbers(), np.empty(0, np.int32), np.empty(0, np.int64)
 
     def learn(self, words: list[bytes]) -> None:
-        # A word of ASCII letters passes the steps before the model unchanged but for its case.
-        found: list = [None] * len(words)
-        others = []
-        for number, word in enumerate(words):
-            if word.isalpha():
-                found[number] = [token.id for token in self.tokenizer.model.tokenize(word.lower().decode())]
-            else:
-                others.append(number)
-        encoded = self.tokenizer.encode_batch_fast([words[n].decode() for n in others], add_special_tokens=False)
-        for number, encoding in zip(others, encoded):
-            found[number] = encoding.ids
-        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words))))
-        self.ids = np.concatenate([self.ids, np.array([i for ids in found for i in ids], dtype=np.int32)])
-        self.lengths = np.concatenate([self.lengths, np.array([len(ids) for ids in found], dtype=np.int64)])
-
-    def __call__(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode new words, in the order of their numbers."""
+        tokenize = self.tokenizer.model.tokenize
+        ids, lengths = [self.ids], [self.lengths]
+        for at in range(0, len(words), TOGETHER):
+            found: list = [None] * min(TOGETHER, len(words) - at)
+            others = []
+            for number, word in enumerate(words[at:at + TOGETHER]):
+                # A word of ASCII letters passes the steps before the model unchanged but for its case.
+                if word.isalpha():
+                    found[number] = [token.id for token in tokenize(word.lower().decode())]
+                else:
+                    others.append(number)
+            encoded = self.tokenizer.encode_batch_fast([words[at + n].decode() for n in others], add_special_tokens=False)
+            for number, encoding in zip(others, encoded):
+                found[number] = encoding.ids
+            lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.int32, lengths[-1].sum()))
+        self.ids, self.lengths = np.concatenate(ids), np.concatenate(lengths)
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
         if len(self.numbers) > REMEMBERED:
             self.forget()
-        words = [text.split() for text in texts]
-        self.learn(list({word: None for text in words for word in text if word not in self.numbers}))
-        used = np.array([self.numbers[word] for text in words for word in text], dtype=np.int64)
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.flatten().dictionary_encode()
+        numbers = self.numbers.of(coded.dictionary.cast(pa.binary()).to_pylist())
+        self.learn(list(islice(self.numbers, len(self.lengths), None)))
+        used = numbers[coded.indices.to_numpy()]
         lengths = self.lengths[used]
         totals = np.concatenate([[0], np.cumsum(lengths)])
-        ends = np.cumsum([0, *map(len, words)])
+        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(words).to_numpy())])
         return self.ids[ragged((np.cumsum(self.lengths) - self.lengths)[used], lengths)], np.diff(totals[ends])
 
 
+@cache
+def word_encoder(tokenizer: str) -> WordEncoder:
+    """The encoder of a Python worker: it stays from task to task with the words it knows."""
+    return WordEncoder(tokenizer)
+
+
 def write_token_files(docs: DataFrame, tokenizer_path: str, root: str, folder: str, end_id: int = 1,
                       file_tokens: int = FILE_TOKENS) -> DataFrame:
     """Encode every text, close it with ``end_id`` and write token files under ``root``/``folder``.
 
-    Returns a row per file with its name, size and number of tokens.  A task
-    begins a new file after ``file_tokens`` tokens, and no document is cut.
-    Missing texts are empty; rows that repeat a ``doc_id`` follow each other.
+    Returns a row per file with its ``name`` and number of ``tokens``; the files
+    are written when it is computed.  A task begins a new file after
+    ``file_tokens`` tokens, and no document is cut.  Missing texts are empty;
+    rows that repeat a ``doc_id`` follow each other.
     """
+    spark = docs.sparkSession
     with open(tokenizer_path, encoding="utf-8") as file:
-        tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())
+        tokenizer = spark.sparkContext.broadcast(file.read())
+    target = f"{qualify(spark, root).rstrip('/')}/{folder}"
+    make_dirs(spark, target)
 
     def run(batches):
-        encoder, ids, tokens, lengths, held, files = WordEncoder(tokenizer.value), [], [], [], 0, 0
+        encoder, parts, held, files = word_encoder(tokenizer.value), [], 0, 0
+        store, path = filesystem_of(target)
 
-        def file():
-            content = to_file(*(np.concatenate(x) for x in (ids, lengths, tokens)))
-            return pa.RecordBatch.from_pydict({
-                "name": [f"{TaskContext.get().partitionId():08d}-{files:08d}.tokens"], "content": [content],
-                "tokens": [held]})
+        def write():
+            name = f"{TaskContext.get().partitionId():08d}-{files:08d}.tokens"
+            put_object(store, path, name, to_file(*map(np.concatenate, zip(*parts))))
+            return pa.RecordBatch.from_pydict({"name": [name], "tokens": [held]})
 
         for piece in pieces(batches, limit=min(PIECE_BYTES, file_tokens)):
-            found, counts = encoder(utf8(piece.column("text")))
-            tokens.append(np.insert(found, np.cumsum(counts), end_id))
-            lengths.append(counts + 1)
-            ids.append(piece.column("doc_id").to_numpy())
-            held += len(tokens[-1])
+            found, counts = encoder(piece.column("text"))
+            parts.append((piece.column("doc_id").to_numpy(), counts + 1, np.insert(found, np.cumsum(counts), end_id)))
+            held += len(parts[-1][2])
             if held >= file_tokens:
-                yield file()
-                ids, tokens, lengths, held, files = [], [], [], 0, files + 1
+                yield write()
+                parts, held, files = [], 0, files + 1
         if held:
-            yield file()
+            yield write()
 
     ordered = whole_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    files = ordered.mapInArrow(run, "name string, content binary, tokens long")
-    return write_blobs(files, "name", "content", root, folder, keep=["tokens"])
+    return ordered.mapInArrow(run, "name string, tokens long")
+
+
+def map_documents(spark: SparkSession, root: str, folder: str, work: Callable, kind: str) -> DataFrame:
+    """``doc_id``, ``start`` (tokens before it in its file), file ``name``, and what ``work`` makes of each document's tokens.
+
+    ``work`` gets the tokens of a file and the end of each document in them,
+    and returns columns of the types in ``kind``.
+    """
+
+    def read(piece):
+        (name,), (content,) = piece.column("blob_name").to_pylist(), piece.column("content").to_pylist()
+        doc_ids, lengths, matrix = from_file(content)
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        return {"doc_id": doc_ids, "start": ends[:-1], "name": [name] * len(doc_ids)} | work(matrix.numbers(), ends)
+
+    return map_pieces(read_blobs(spark, root, folder).select("blob_name", "content"), read,
+                      f"doc_id long, start long, name string, {kind}", "content", limit=1)
 
 
 def read_token_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """Every document of the token files: ``doc_id``, ``start`` (tokens before it in its file), ``ids`` and file ``name``."""
+    """Every document of the token files with its ``ids``."""
 
-    def work(piece):
-        rows = {"doc_id": [], "start": [], "ids": [], "name": []}
-        for name, content in zip(piece.column("blob_name").to_pylist(), piece.column("content").to_pylist()):
-            doc_ids, lengths, matrix = from_file(content)
-            offsets = np.concatenate([[0], np.cumsum(lengths)])
-            rows["doc_id"].append(doc_ids)
-            rows["start"].append(offsets[:-1])
-            rows["ids"].append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(matrix.numbers(), pa.int32())))
-            rows["name"] += [name] * len(doc_ids)
-        return {"doc_id": np.concatenate(rows["doc_id"]), "start": np.concatenate(rows["start"]),
-                "ids": pa.concat_arrays(rows["ids"]), "name": rows["name"]}
+    def ids(tokens, ends):
+        return {"ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens, pa.int32()))}
 
-    return map_pieces(read_blobs(spark, root, folder).select("blob_name", "content"), work,
-                      "doc_id long, start long, ids array<int>, name string", "content")
+    return map_documents(spark, root, folder, ids, "ids array<int>")
 
 
-def checksums(documents: DataFrame) -> DataFrame:
-    """The rows with the number of their ``ids`` and the CRC-32 of those as little-endian 32-bit integers."""
+def checksums(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Every document of the token files with its number of tokens and the CRC-32 of those as little-endian 32-bit integers."""
 
-    def work(piece):
-        lists = piece.column("ids")
-        values = lists.values.to_numpy().astype("<u4", copy=False)
-        ends = lists.offsets.to_numpy()
-        sums = [zlib.crc32(values[a:b]) for a, b in zip(ends, ends[1:])]
-        return {c: piece.column(c) for c in ("doc_id", "start", "name")} | {"n_tokens": np.diff(ends).astype(np.int64), "ids_crc32": sums}
+    def sums(tokens, ends):
+        tokens = tokens.astype("<u4")
+        return {"n_tokens": np.diff(ends), "ids_crc32": [zlib.crc32(tokens[a:b]) for a, b in zip(ends, ends[1:])]}
 
-    return map_pieces(documents, work, "doc_id long, start long, name string, n_tokens long, ids_crc32 long", "ids")
+    return map_documents(spark, root, folder, sums, "n_tokens long, ids_crc32 long")
 
 
 def corpus_starts(files: DataFrame) -> DataFrame:
     """Per token file the number of tokens in all files before it; there is one row for millions of tokens."""
-    before = Window.orderBy("blob_name").rowsBetween(Window.unboundedPreceding, -1)
-    return files.select(F.col("blob_name").alias("name"), F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("before"))
+    before = Window.orderBy("name").rowsBetween(Window.unboundedPreceding, -1)
+    return files.select("name", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("before"))
