@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected
 from tidemark.llm.text import map_pieces, utf8, whole_texts
+from tidemark.session import shared_root
 
 BITS = 64
 #: Shingles whose bits are counted at a time.
@@ -112,6 +113,7 @@ def near_copies(docs: DataFrame, words: int = 3, distance: int = 2, seed: int =
     linked.  Missing and empty texts share the fingerprint zero; repeated rows
     are linked like any others, and an empty table gives no rows.
     """
+    shared_root(docs.sparkSession)  # names the folder for checkpoints
     marked = fingerprints(docs, words, seed).checkpoint()
     nodes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
     roots = connected(near_links(nodes, distance))
