@@ -1,7 +1,8 @@
 """From raw documents to token ids: the steps that make a training corpus.
 
-Each step takes the documents that the one before it kept and returns the same
-columns, but for the last, which returns token ids.
+Each step takes the documents that the one before it returned and returns the same
+columns, but for the last, which returns token ids.  Up to the mixing, which
+repeats documents to reach its weights, each document comes once at most.
 """
 
 from __future__ import annotations
@@ -33,9 +34,12 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def with_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Nine tenths of the tokens, taken so that domains, languages and sources come near their target weights."""
+    """As many tokens as there are, taken so that domains, languages and sources get their target weights.
+
+    Where a target needs more tokens than there are, documents come again, up to four times.
+    """
     domain = mixing.by_number("source")
-    plan = mixing.plan(docs, domain, mixing.TARGETS, share=0.9, most_epochs=1, seed=42)
+    plan = mixing.plan(docs, domain, mixing.TARGETS, share=1.0, most_epochs=4, seed=42)
     return mixing.take(docs, plan, domain, seed=42).select(*docs.columns)
 
 
