@@ -2,6 +2,7 @@ import itertools
 import math
 import random
 import re
+import string
 
 import numpy as np
 import pytest
@@ -70,6 +71,16 @@ def test_hard_values_are_secrets_and_placeholders_are_not():
     assert guesses("password = Passw0rd1987 secret=qwertyuiop token:aaaaaaaaaaaa") == []
 
 
+def test_short_random_values_are_secrets_and_words_are_not():
+    # Made-up credentials for the test.
+    rng = random.Random(5)
+    values = ["k7Qz9fLm", *("".join(rng.choices(string.ascii_letters + string.digits, k=8)) for _ in range(500))]
+    found = [credentials.secret_spans(f"password: {value}".encode()) for value in values]
+    assert found[0] == [("guess", 10, 18)] and sum(map(bool, found)) > 0.99 * len(values)
+    for text in ("the token is generated", "The secret is required.", "password is incorrect", "api_key = your_api_key_here"):
+        assert [s for s in credentials.secret_spans(text.encode()) if s[0] == "guess"] == [], text
+
+
 def test_guesses_are_the_cheapest_of_all_cuts():
     assert guessing.guess_bits("") == 0
     for value in ("master19", "abcqwe", "x4monkey", "aaaab1"):

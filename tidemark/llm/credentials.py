@@ -27,10 +27,11 @@ NAMED = re.compile(
 KNOWN = ("assign", "access", "hex")
 
 
-def secret_spans(text: bytes, least_bits: float = 40.0) -> list[tuple[str, int, int]]:
+def secret_spans(text: bytes, least_bits: float = 29.0) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of the secrets of a text, by start and then kind.
 
-    ``guess`` spans are values that take ``least_bits`` or more to guess.
+    ``guess`` spans are values that take ``least_bits`` or more to guess.  Nearly
+    all random values of eight letters and digits do; common words don't.
     """
     lower = text.lower()
     found = [(m.start(), 0, m.end()) for m in ASSIGNED.finditer(lower) if m.end(1) - m.start(1) >= 12]
@@ -44,7 +45,7 @@ def secret_spans(text: bytes, least_bits: float = 40.0) -> list[tuple[str, int,
     return [((*KNOWN, "guess")[kind], start, end) for start, kind, end in sorted(found)]
 
 
-def find_secrets(docs: DataFrame, least_bits: float = 40.0) -> DataFrame:
+def find_secrets(docs: DataFrame, least_bits: float = 29.0) -> DataFrame:
     """``doc_id`` and the ``spans`` ``(kind, start, end)`` of the secrets in each whole text.
 
     Offsets count characters and ends are exclusive.  A missing or empty text has no spans.

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from math import log2
+from pkgutil import get_data
 
 #: Common passwords and words of credentials, most common first.
 COMMON = """password admin welcome login letmein monkey dragon master secret test changeme default example user root guest
@@ -25,12 +26,17 @@ ALPHABET = "abcdefghijklmnopqrstuvwxyz"
 #: A year, or a day with a year, in digits.
 DATE = re.compile(r"(?:19|20)\d\d(?:([-/._]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01]))?"
                   r"|(?:0[1-9]|[12]\d|3[01])([-/._]?)(?:0[1-9]|1[0-2])\2(?:19|20)?\d\d")
+#: Signs between the words of a value.
+SEPARATORS = "_-. "
 #: The longest part considered; a longer one counts as several.
 LONGEST = 32
 #: Bits for a part that isn't a single character: its kind and where it goes.
 PART_BITS = 2.0
 
-RANKS = {word: log2(rank + 2) for rank, word in enumerate(COMMON)}
+#: Words of prose, most common first; lines that begin with # are the notice of their licence.
+PROSE = [line for line in get_data(__package__, "common_words.txt").decode().splitlines() if not line.startswith("#")]
+RANKS = {word: log2(rank + 2) for rank, word in enumerate(dict.fromkeys(COMMON + PROSE))}
+LONGEST_WORD = max(map(len, RANKS))
 PLACES = {key: (row, column + row / 2) for row, keys in enumerate(ROWS) for column, key in enumerate(keys)}
 
 
@@ -45,23 +51,32 @@ def _step(one: str, other: str) -> tuple | None:
     return None
 
 
-def _single(character: str) -> float:
-    """Bits of one character by brute force."""
-    if character in "_-. ":
-        return 2.0
+def _mixed(value: str) -> bool:
+    """Whether capitals stand elsewhere than at the start of a value, or of all its letters."""
+    return value[1:] != value[1:].lower() and value != value.upper()
+
+
+def _single(character: str, mixed: bool) -> float:
+    """Bits of one character by brute force; a letter of either case takes more if the value mixes them."""
+    if character in SEPARATORS:
+        return 1.0
     if character.isdigit():
         return log2(10)
-    return log2(26) if character.isascii() and character.isalpha() else log2(33) if character.isascii() else log2(1000)
+    return log2(52 if mixed else 26) if character.isascii() and character.isalpha() else log2(33) if character.isascii() else log2(1000)
 
 
 def _words(value: str, plain: str, start: int):
-    """Common words at a position, with bits for unusual capitals and swapped letters."""
+    """Common words at a position, with bits for unusual capitals and swapped letters.
+
+    Where a word follows a separator, its place needs no guess.
+    """
     lower = value.lower()
-    for end in range(start + 3, min(len(value), start + 12) + 1):
+    placed = PART_BITS if start and value[start - 1] in SEPARATORS else 0.0
+    for end in range(start + 3, min(len(value), start + LONGEST_WORD) + 1):
         bits = RANKS.get(plain[start:end])
         if bits is not None:
             part = value[start:end]
-            yield end, bits + (lower[start:end] != plain[start:end]) * 2 + (not part.islower()) * (1 if part.istitle() or part.isupper() else 3)
+            yield end, bits - placed + (lower[start:end] != plain[start:end]) * 2 + (not part.islower()) * (1 if part.istitle() or part.isupper() else 3)
 
 
 def _walks(lower: str, start: int):
@@ -85,12 +100,13 @@ def guess_bits(value: str, enough: float = float("inf")) -> float:
     """
     lower = value.lower()
     plain = lower.translate(SWAPPED)
+    mixed = _mixed(value)
     best = [0.0] + [float("inf")] * len(value)
     for start in range(len(value)):
         so_far = best[start]
         if start >= LONGEST and (least := min(best[start - LONGEST + 1:start + 1])) >= enough:
             return least
-        ends = [(start + 1, _single(value[start]) - PART_BITS)]
+        ends = [(start + 1, _single(value[start], mixed) - PART_BITS)]
         ends += _words(value, plain, start)
         ends += _walks(lower, start)
         date = DATE.match(value, start)
@@ -100,7 +116,7 @@ def guess_bits(value: str, enough: float = float("inf")) -> float:
             unit, end = value[start:start + size], start + size
             while value.startswith(unit, end) and end + size <= start + LONGEST and len(unit) == size:
                 end += size
-                ends.append((end, sum(map(_single, unit)) + log2((end - start) // size)))
+                ends.append((end, sum(_single(c, mixed) for c in unit) + log2((end - start) // size)))
         for end, bits in ends:
             best[end] = min(best[end], so_far + bits + PART_BITS)
     return best[-1]
