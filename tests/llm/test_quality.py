@@ -57,3 +57,17 @@ def test_noise_is_dropped_and_prose_kept(spark):
 def test_histogram_of_common_words(spark):
     row = quality.text_features(spark.createDataFrame([(1, "The of the x", "en")], "doc_id long, text string, lang string")).first()
     assert row.common == [0.5, 0.25] + [0.0] * 13 + [0.25]
+
+
+def test_short_noise_is_dropped_and_short_prose_kept(spark):
+    rng = random.Random(4)
+    names = ["".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(500)]
+
+    def prose(size):
+        return " ".join(rng.choice(quality.COMMON_WORDS["en"] if k % 2 else names) for k in range(size))
+
+    # Made-up noise of the length of a short text.
+    noise = " ".join(f"{rng.randint(0, 10**6)}#%{rng.choice('XYZ')}|" for _ in range(60))
+    rows = [(i, prose(300), "en") for i in range(20)] + [(20, prose(90), "en"), (21, noise, "en"), (22, " ".join(names[:70]), "en")]
+    got = {r.doc_id: r.kept for r in quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert got == {i: i < 21 for i in range(23)}

@@ -106,13 +106,15 @@ def language_references(features: DataFrame, min_words: int = 50) -> DataFrame:
 
 
 def judge(docs: DataFrame, max_character_distance: float = 0.2, max_word_distance: float = 0.25,
-          min_words: int = 100) -> DataFrame:
+          short_word_distance: float = 0.3) -> DataFrame:
     """Every document with its counts, its distances from its language, and whether it is ``kept``.
 
     A text fails outright (``base_failed``) below 50 words or when more than
     half of its words lie in repeated three-word windows.  Otherwise it is kept
-    unless a distance is over its limit; texts under ``min_words`` and
-    languages without a word list are not compared.  A missing text has no words.
+    unless a distance is over its limit.  Few words fit their language's shares
+    less closely, so the limit for words widens from ``max_word_distance`` at 100
+    words to ``short_word_distance`` at 50.  Languages without a word list are
+    not compared.  A missing text has no words.
     """
     features = stored(text_features(docs), "quality")
     # At most one row for each language of COMMON_WORDS.
@@ -121,8 +123,10 @@ def judge(docs: DataFrame, max_character_distance: float = 0.2, max_word_distanc
         "word_distance": distance("common", "common_reference"),
         "base_failed": (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")),
     })
-    far = (F.col("character_distance") > max_character_distance) | (F.col("word_distance") > max_word_distance)
+    shortness = F.greatest(F.lit(0.0), (100 - F.col("n_words")) / 50)
+    word_limit = max_word_distance + (short_word_distance - max_word_distance) * shortness
+    far = (F.col("character_distance") > max_character_distance) | (F.col("word_distance") > word_limit)
     return compared.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & ((F.col("n_words") < min_words) | ~F.coalesce(far, F.lit(False)))).alias("kept"),
+        (~F.col("base_failed") & ~F.coalesce(far, F.lit(False))).alias("kept"),
         "character_distance", "word_distance")
