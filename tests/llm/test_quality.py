@@ -71,3 +71,16 @@ def test_short_noise_is_dropped_and_short_prose_kept(spark):
     rows = [(i, prose(300), "en") for i in range(20)] + [(20, prose(90), "en"), (21, noise, "en"), (22, " ".join(names[:70]), "en")]
     got = {r.doc_id: r.kept for r in quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
     assert got == {i: i < 21 for i in range(23)}
+
+
+def test_noise_in_other_and_missing_languages_is_dropped(spark):
+    rng = random.Random(6)
+
+    def prose():
+        return " ".join("".join(rng.choices("aeinorst", k=5)) for _ in range(120))
+
+    # Made-up noise for the test.
+    noise = " ".join(f"{rng.randint(0, 10**6)}#%{rng.choice('XYZ')}|" for _ in range(120))
+    rows = [(i, prose(), ("it", None)[i % 2]) for i in range(40)] + [(40, noise, "it"), (41, noise, None)]
+    got = {r.doc_id: r.kept for r in quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert got == {i: i < 40 for i in range(42)}

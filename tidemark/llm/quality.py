@@ -99,10 +99,15 @@ def distance(one: str, other: str) -> Column:
 
 
 def language_references(features: DataFrame, min_words: int = 50) -> DataFrame:
-    """The average histograms of each language with a word list, over its documents of ``min_words`` or more."""
+    """The average histograms of each language, and of all texts for a missing one, over documents of ``min_words`` or more.
+
+    A language without a word list has no average of common words.
+    """
     sizes = {"characters": len(CHARACTER_CLASSES) + 1, "common": max(map(len, COMMON_WORDS.values())) + 1}
-    return features.where(F.col("lang").isin(*COMMON_WORDS) & (F.col("n_words") >= min_words)).groupBy("lang").agg(*(
+    averages = features.where(F.col("n_words") >= min_words).rollup("lang").agg(F.grouping_id().alias("all_texts"), *(
         F.array(*(F.avg(F.col(name)[k]) for k in range(size))).alias(f"{name}_reference") for name, size in sizes.items()))
+    return averages.where(F.col("lang").isNotNull() | (F.col("all_texts") == 1)).select(
+        F.col("lang").alias("reference_lang"), *(f"{name}_reference" for name in sizes))
 
 
 def judge(docs: DataFrame, max_character_distance: float = 0.2, max_word_distance: float = 0.25,
@@ -113,12 +118,14 @@ def judge(docs: DataFrame, max_character_distance: float = 0.2, max_word_distanc
     half of its words lie in repeated three-word windows.  Otherwise it is kept
     unless a distance is over its limit.  Few words fit their language's shares
     less closely, so the limit for words widens from ``max_word_distance`` at 100
-    words to ``short_word_distance`` at 50.  Languages without a word list are
-    not compared.  A missing text has no words.
+    words to ``short_word_distance`` at 50.  Texts in a language without a word
+    list are compared by their characters alone, and those of a missing language
+    with the characters of all texts.  A missing text has no words.
     """
     features = stored(text_features(docs), "quality")
-    # At most one row for each language of COMMON_WORDS.
-    compared = features.join(F.broadcast(language_references(features)), "lang", "left").withColumns({
+    # Stored, so that Spark knows the size and broadcasts the few rows that there mostly are.
+    references = stored(language_references(features), "quality")
+    compared = features.join(references, F.col("lang").eqNullSafe(F.col("reference_lang")), "left").withColumns({
         "character_distance": distance("characters", "characters_reference"),
         "word_distance": distance("common", "common_reference"),
         "base_failed": (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")),
