@@ -29,8 +29,8 @@ class Mirror:
         self.stores = bootstrap_file_stores(spark, feed, spark.createDataFrame(list(state), SYNC_STATE), run_folder(spark, "progress-test"))
         self.progress = FileProgress.under(spark, f"{self.stores.object_root}_progress")
 
-    def sync(self, rows, urls):
-        return sync_files(self.spark, versions(self.spark, rows), answers(self.spark, urls), self.stores,
+    def sync(self, rows, urls, fetcher=None):
+        return sync_files(self.spark, versions(self.spark, rows), fetcher or answers(self.spark, urls), self.stores,
                           watermark=files.Watermark(START * 1000, False), progress=self.progress)
 
     def ends(self):
@@ -59,6 +59,13 @@ def test_an_older_change_that_comes_last_changes_nothing(spark, whole):
     assert mirror.ends()[:2] == whole[:2]
 
 
+def test_an_older_download_that_comes_last_changes_nothing(spark, whole):
+    mirror = Mirror(spark, versions(spark, ROWS))
+    for row in reversed(ROWS):
+        mirror.sync([row], URLS, lambda url: (200, url.encode()))
+    assert mirror.ends()[:2] == whole[:2]
+
+
 def test_a_failed_download_is_tried_again_and_holds_the_watermark(spark, whole):
     mirror = Mirror(spark, versions(spark, ROWS))
     mirror.sync(ROWS[:3], ["u1", "u3"])

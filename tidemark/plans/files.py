@@ -122,14 +122,22 @@ def store_files(status: DataFrame, payloads: DataFrame, root: str, container: st
     return manifest
 
 
-def download_files(eligible: DataFrame, fetcher: Fetcher, root: str, container: str = CONTAINER) -> DataFrame:
+def download_files(eligible: DataFrame, fetcher: Fetcher, root: str, container: str = CONTAINER,
+                   marks: KeyedTable | None = None) -> DataFrame:
     """Fetch each change's file and store it in the same task; returns the changes with the outcome of both.
 
     Changes that share an object name meet in one task, newest first, and the
     newest that could be fetched is stored, so no file content leaves its task.
     Adds ``DownloadError``, ``WriteError``, and ``size_bytes`` for the change
-    that an object holds.
+    that was stored.  ``marks`` holds the change that each object was last
+    written from: an older one leaves the object alone.
     """
+    outdated = F.lit(False)
+    if marks is not None:
+        held = marks.read(buckets=marks.buckets_of(eligible)).select("blob_name", F.struct("SystemModstamp", "VersionDataUrl").alias("held"))
+        eligible = eligible.join(held, "blob_name", "left")
+        outdated = F.coalesce(F.struct("SystemModstamp", "VersionDataUrl") < F.col("held"), F.lit(False))
+    eligible = eligible.withColumn("outdated", outdated).drop("held")
     root = qualify(eligible.sparkSession, root)
     make_dirs(eligible.sparkSession, f"{root.rstrip('/')}/{container}")
     outcome = [T.StructField("DownloadError", T.StringType()), T.StructField("WriteError", T.StringType()),
@@ -142,10 +150,10 @@ def download_files(eligible: DataFrame, fetcher: Fetcher, root: str, container:
         stored = None
         for batch in batches:
             rows = []
-            for name, url in zip(batch.column("blob_name").to_pylist(), batch.column("VersionDataUrl").to_pylist()):
+            for name, url, old in zip(*(batch.column(c).to_pylist() for c in ("blob_name", "VersionDataUrl", "outdated"))):
                 _, content, error = fetch_one(fetcher, url)
                 problem, size = None, None
-                if error is None and name != stored:
+                if error is None and name != stored and not old:
                     problem, size = store_one(fs, f"{base.rstrip('/')}/{container}", name, content or b"")
                     stored = name if problem is None else stored
                 rows.append((error, problem, size))
@@ -155,7 +163,10 @@ def download_files(eligible: DataFrame, fetcher: Fetcher, root: str, container:
 
     newest_first = [F.col("blob_name"), F.col("SystemModstamp").desc(), F.col("VersionDataUrl").desc()]
     dealt = eligible.repartition("blob_name").sortWithinPartitions(*newest_first)
-    return dealt.mapInArrow(run, T.StructType([*eligible.schema.fields, *outcome])).transform(materialize)
+    status = dealt.mapInArrow(run, T.StructType([*eligible.schema.fields, *outcome])).drop("outdated").transform(materialize)
+    if marks is not None:
+        write_marks(status.where("size_bytes is not null"), marks)
+    return status
 
 
 def label_version_outcomes(read: DataFrame, fetched: DataFrame, manifest: DataFrame,
@@ -359,7 +370,8 @@ def sync_files(spark: SparkSession, feed: DataFrame, payloads: DataFrame | Fetch
         feed = feed.unionByName(again.join(feed, ["Id", "SystemModstamp"], "left_anti"))
     read = with_blob_names(version_read_rows(feed, watermark), account, container)
     if callable(payloads):
-        status = download_files(read.where(~F.col("missing")), payloads, stores.object_root, container)
+        status = download_files(read.where(~F.col("missing")), payloads, stores.object_root, container,
+                                progress.objects if progress else None)
         manifest = status.where("size_bytes is not null or WriteError is not null").select("blob_name", "size_bytes", "WriteError")
         status = status.drop("size_bytes", "WriteError")
     else:
