@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, credentials, exact, mixing, personal, quality, simhash, toxicity, wavelet
+from tidemark.llm import bpe, credentials, exact, mixing, neighbours, personal, quality, search, simhash, toxicity, wavelet
 from tidemark.llm.text import joined_spans, stored
 from tidemark.session import run_folder
 from tidemark.sources.tables import read_table
@@ -85,3 +85,16 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     plan = mixing.plan(docs, mixing.by_number("source"), mixing.TARGETS, share=1.0, most_epochs=4, seed=42)
     return mixing.take(docs, plan, mixing.by_number("source"), seed=42).select("doc_id", "domain", "lang", "source", "epoch")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that best match each benchmark item."""
+    return search.rank(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), wanted=20)
+
+
+def quality_votes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance of being good, from the nearest documents whose labels aren't held out."""
+    docs = read_table(spark, folder, "documents")
+    voters = neighbours.fit(*neighbours.labelled_features(docs, read_table(spark, folder, "labels")))
+    return neighbours.score(docs, voters).select(
+        "doc_id", neighbours.held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
