@@ -104,14 +104,3 @@ def test_live_downloads_store_the_newest_file_and_keep_errors(spark, whole):
     urls, objects, stamp = mirror.ends()
     assert stamp == 3 and {k: v for k, v in whole[1].items() if "u4" not in v} == objects
     assert {k: v for k, v in urls.items() if k != "v3"} == {k: v for k, v in whole[0].items() if k != "v3"} and urls["v3"] is None
-
-
-def test_a_merge_leaves_untouched_buckets_alone(spark):
-    feed = versions(spark, [(f"v{i}", f"d{i}", 1, f"u{i}", "t") for i in range(40)])
-    mirror = Mirror(spark, feed)
-    table = mirror.stores.table
-    before = table.layout(table.current_version())
-    mirror.sync([("v1", "d1", 2, "u1", "t")], ["u1"])
-    after = table.layout(table.current_version())
-    assert len(before) > 5 and [b for b in before if before[b] != after[b]] == table.buckets_of(table.read().where("Id = 'v1'"))
-    assert table.read().count() == 40

@@ -76,7 +76,7 @@ def test_a_failed_table_write_leaves_failed_outcomes(spark, monkeypatch):
     def broken(*args):
         raise OSError("no space")
 
-    monkeypatch.setattr(held.table, "merge", broken)
+    monkeypatch.setattr(held.table, "apply", broken)
     with pytest.raises(OSError, match="no space"):
         sync_links(spark, changes, held, batch_size=2)
     statuses = {r.SqlUpdateStatus for r in held.outcomes.read().where("ordinal is not null").collect()}

@@ -8,12 +8,13 @@ from tidemark.session import run_folder
 from tidemark.sources.tables import read_table
 
 
-def test_link_sync_rerun_after_stop_before_state(spark, small):
-    stores, first = run_link_sync(spark, small, write_state=False)
+def test_a_stopped_link_sync_leaves_the_old_tables_and_is_repeated_in_full(spark, small):
+    stores, first = run_link_sync(spark, small, commit=False)
     given = read_table(spark, small, "sync_state")
     assert sorted(map(tuple, stores.state.read().collect())) == sorted(map(tuple, given.collect()))
+    assert stores.table.read().count() == first.merged.where("action != 'insert'").count() and stores.outcomes.read().count() == 0
     rerun = sync_links(spark, read_table(spark, small, "document_links"), stores)
-    assert rerun.merged.where(F.col("action") != "keep").count() == 0
+    assert rerun.summary.first() == first.summary.first() and first.summary.first().rows_affected > 0
     _, clean = run_link_sync(spark, small)
     table = sorted(map(tuple, stores.table.read().select(*LINK_COLUMNS).collect()), key=repr)
     assert table == sorted(map(tuple, clean.merged.select(*LINK_COLUMNS).collect()), key=repr)

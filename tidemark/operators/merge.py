@@ -74,6 +74,17 @@ def merge_newer(target: DataFrame, changes: DataFrame, key: str, stamp: str) ->
     return stored.unionByName(inserted.withColumn("action", F.lit("insert")))
 
 
+def newer_changes(stored: DataFrame, changes: DataFrame, key: str, stamp: str) -> DataFrame:
+    """The changes that :func:`merge_newer` would insert or update, with their ``action``.
+
+    Of the stored rows only the key and the stamp are needed.
+    """
+    known = stored.select(apart(F.col(key)).alias("__tm_key"), F.col(stamp).alias("__tm_stamp"), F.lit(True).alias(_T))
+    joined = changes.join(known, F.col(key) == F.col("__tm_key"), "left")
+    return joined.where(F.col(_T).isNull() | (F.col("__tm_stamp") < F.col(stamp))).select(
+        *changes.columns, F.when(F.col(_T).isNull(), "insert").otherwise("update").alias("action"))
+
+
 def update_from(target: DataFrame, source: DataFrame, on: str, columns: list[str],
                 order: list[Column | str]) -> DataFrame:
     """Set ``columns`` on every target row whose ``on`` value has a source row; never insert.

@@ -6,7 +6,8 @@ rows missing a download URL or document, fetches each remaining file, writes
 it under its safe object name, and writes the stored URL back onto every
 version row of the document (the newest stored change of a document wins).
 The watermark advances only to stamps below the earliest failed download, so
-failed rows are read again by the next run; the state is written last.
+failed rows are read again by the next run.  One commit lets the changed rows,
+the audit trail and the state count together.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.names import account_url, blob_name, blob_url
 from tidemark.functions.stamps import legacy_round_millis, millis_to_ntz, to_iso_millis
-from tidemark.operators.merge import latest_per_key, update_from, upsert
+from tidemark.operators.merge import latest_per_key, update_from
 from tidemark.operators.ordinal import assign_batches, with_ordinal
 from tidemark.operators.validate import require_fields
 from tidemark.operators.watermark import (
@@ -36,12 +37,14 @@ from tidemark.schemas import (
     VERSION_FEED,
     VERSION_FEED_NAME,
 )
-from tidemark.sinks.blobs import UNSAFE_NAME_ERROR, filesystem_of, read_blobs, store_one, write_blobs
-from tidemark.sinks.storage import KeyedTable, VersionedTable, make_dirs, qualify
+from tidemark.sinks.blobs import UNSAFE_NAME_ERROR, BrokenDownload, filesystem_of, read_blobs, store_one, write_blobs
+from tidemark.sinks.commits import CommitLog
+from tidemark.sinks.keyed import KeyedTable
+from tidemark.sinks.storage import VersionedTable, make_dirs, qualify
 from tidemark.sources.feeds import incremental_scan
 from tidemark.sources.payloads import Fetcher, fetch_one, fetch_recorded
 from tidemark.sources.tables import read_table
-from tidemark.session import materialize, run_folder
+from tidemark.session import materialize, run_folder, task_count
 
 BATCH_SIZE = 50
 ACCOUNT = "acct"
@@ -49,6 +52,8 @@ CONTAINER = "files"
 
 SUCCESS = "Success (Batched)"
 SUCCESS_FINAL = "Success (Batched - Final)"
+FAILED = "Failed (Batched)"
+FAILED_FINAL = "Failed (Batched - Final)"
 MISSING_DATA = "Not Attempted (Missing Data)"
 DOWNLOAD_FAILED = "Not Attempted (Download Failed)"
 PROCESSING_FAILED = "Not Attempted (Processing Failed)"
@@ -122,12 +127,18 @@ def store_files(status: DataFrame, payloads: DataFrame, root: str, container: st
     return manifest
 
 
+#: Files that a task copies at the same time.
+TRANSFERS = 8
+
+
 def download_files(eligible: DataFrame, fetcher: Fetcher, root: str, container: str = CONTAINER,
-                   marks: KeyedTable | None = None) -> DataFrame:
+                   marks: KeyedTable | None = None, transfers: int = TRANSFERS) -> DataFrame:
     """Fetch each change's file and store it in the same task; returns the changes with the outcome of both.
 
     Changes that share an object name meet in one task, newest first, and the
     newest that could be fetched is stored, so no file content leaves its task.
+    A task copies up to ``transfers`` files at a time, so a slow one doesn't
+    hold up the others; a file that the fetcher opens is copied piece by piece.
     Adds ``DownloadError``, ``WriteError``, and ``size_bytes`` for the change
     that was stored.  ``marks`` holds the change that each object was last
     written from: an older one leaves the object alone.
@@ -144,38 +155,54 @@ def download_files(eligible: DataFrame, fetcher: Fetcher, root: str, container:
                T.StructField("size_bytes", T.LongType())]
 
     def run(batches):
+        from concurrent.futures import ThreadPoolExecutor
+        from itertools import groupby
+
         import pyarrow as pa
 
         fs, base = filesystem_of(root)
-        stored = None
-        for batch in batches:
+        folder = f"{base.rstrip('/')}/{container}"
+        last = (None, False)  # the name that the batch before ended with, and whether it is stored
+
+        def transfer(name, changes, stored):
+            """The outcome of every change of one object, newest first, and whether one is stored now."""
             rows = []
-            for name, url, old in zip(*(batch.column(c).to_pylist() for c in ("blob_name", "VersionDataUrl", "outdated"))):
+            for _, url, old in changes:
                 _, content, error = fetch_one(fetcher, url)
                 problem, size = None, None
-                if error is None and name != stored and not old:
-                    problem, size = store_one(fs, f"{base.rstrip('/')}/{container}", name, content or b"")
-                    stored = name if problem is None else stored
+                try:
+                    if error is None and not stored and not old:
+                        problem, size = store_one(fs, folder, name, content or b"")
+                        stored = problem is None
+                except BrokenDownload as broken:
+                    error = str(broken)
+                finally:
+                    if hasattr(content, "close"):
+                        content.close()
                 rows.append((error, problem, size))
-            columns = list(zip(*rows)) or [(), (), ()]
-            added = [pa.array(values, kind) for values, kind in zip(columns, (pa.string(), pa.string(), pa.int64()))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=[*batch.schema.names, *(f.name for f in outcome)])
+            return rows, stored
+
+        with ThreadPoolExecutor(transfers) as pool:
+            for batch in batches:
+                changes = zip(*(batch.column(c).to_pylist() for c in ("blob_name", "VersionDataUrl", "outdated")))
+                groups = [(name, list(group)) for name, group in groupby(changes, key=lambda change: change[0])]
+                done = list(pool.map(lambda g: transfer(*g, stored=last[1] and g[0] == last[0]), groups))
+                if groups:
+                    last = (groups[-1][0], done[-1][1])
+                columns = list(zip(*(row for rows, _ in done for row in rows))) or [(), (), ()]
+                added = [pa.array(values, kind) for values, kind in zip(columns, (pa.string(), pa.string(), pa.int64()))]
+                yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=[*batch.schema.names, *(f.name for f in outcome)])
 
     newest_first = [F.col("blob_name"), F.col("SystemModstamp").desc(), F.col("VersionDataUrl").desc()]
-    dealt = eligible.repartition("blob_name").sortWithinPartitions(*newest_first)
+    dealt = eligible.repartition(task_count(eligible.sparkSession), "blob_name").sortWithinPartitions(*newest_first)
     status = dealt.mapInArrow(run, T.StructType([*eligible.schema.fields, *outcome])).drop("outdated").transform(materialize)
     if marks is not None:
         write_marks(status.where("size_bytes is not null"), marks)
     return status
 
 
-def label_version_outcomes(read: DataFrame, fetched: DataFrame, manifest: DataFrame,
-                           batch_size: int = BATCH_SIZE) -> tuple[DataFrame, DataFrame, int]:
-    """Audit trail of every read row, and the stored changes with their batches.
-
-    Returns ``(outcomes, stored, stored_count)``; ``stored`` has one row per
-    stored change row (repeats kept) with ``ordinal``, ``batch_id`` and ``is_final``.
-    """
+def batch_stored(fetched: DataFrame, manifest: DataFrame, batch_size: int = BATCH_SIZE) -> tuple[DataFrame, DataFrame]:
+    """The fetched changes with whether each is ``stored``, and the stored ones, repeats kept, in their batches."""
     written = manifest.select("blob_name", "WriteError")
     attempted = fetched.join(written, "blob_name", "left").withColumn(
         "stored", F.col("DownloadError").isNull() & F.col("WriteError").isNull()
@@ -183,15 +210,24 @@ def label_version_outcomes(read: DataFrame, fetched: DataFrame, manifest: DataFr
     stored_rows = attempted.where("stored").select(
         "Id", "ContentDocumentId", "SystemModstamp", "blob_name", "blob_url"
     )
-    numbered = with_ordinal(stored_rows, [F.col("SystemModstamp"), F.col("Id")])
-    stored = assign_batches(numbered, batch_size)
+    return attempted, assign_batches(with_ordinal(stored_rows, [F.col("SystemModstamp"), F.col("Id")]), batch_size)
+
+
+def label_version_outcomes(read: DataFrame, attempted: DataFrame, stored: DataFrame, refused: Column | None = None) -> DataFrame:
+    """Audit trail of every read row.
+
+    Batches that meet the condition ``refused`` have failed and have no
+    watermark; their files are stored all the same.
+    """
+    refused = F.lit(False) if refused is None else refused
     per_batch = Window.partitionBy("batch_id")
     success = stored.select(
         "Id", "SystemModstamp", F.col("blob_url").alias("AzureBlobUrl"),
         F.lit(None).cast("string").alias("DownloadError"),
-        F.when(F.col("is_final"), F.lit(SUCCESS_FINAL)).otherwise(F.lit(SUCCESS)).alias("SqlUpdateStatus"),
+        F.when(refused & F.col("is_final"), F.lit(FAILED_FINAL)).when(refused, F.lit(FAILED))
+        .when(F.col("is_final"), F.lit(SUCCESS_FINAL)).otherwise(F.lit(SUCCESS)).alias("SqlUpdateStatus"),
         "batch_id",
-        to_iso_millis(millis_to_ntz(F.max("SystemModstamp").over(per_batch))).alias("LastSystemModstampInBatch"),
+        F.when(~refused, to_iso_millis(millis_to_ntz(F.max("SystemModstamp").over(per_batch)))).alias("LastSystemModstampInBatch"),
     )
     unstored = attempted.where(~F.col("stored")).select(
         "Id", "SystemModstamp", F.lit(None).cast("string").alias("AzureBlobUrl"),
@@ -207,12 +243,12 @@ def label_version_outcomes(read: DataFrame, fetched: DataFrame, manifest: DataFr
         F.lit(None).cast("int").alias("batch_id"),
         F.lit(None).cast("string").alias("LastSystemModstampInBatch"),
     )
-    return success.unionByName(unstored).unionByName(skipped), stored, numbered.total
+    return success.unionByName(unstored).unionByName(skipped)
 
 
 def retryable() -> Column:
-    """True for an outcome that another run may mend: a failed download or write, but not an unsafe name."""
-    return (F.col("SqlUpdateStatus") == DOWNLOAD_FAILED) | (
+    """True for an outcome that another run may mend: a failed download, write or batch, but not an unsafe name."""
+    return F.col("SqlUpdateStatus").isin(DOWNLOAD_FAILED, FAILED, FAILED_FINAL) | (
         (F.col("SqlUpdateStatus") == PROCESSING_FAILED) & ~F.col("DownloadError").startswith(UNSAFE_NAME_ERROR)
     )
 
@@ -241,7 +277,7 @@ def file_summary(outcomes: DataFrame, affected: int) -> DataFrame:
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(F.col("SqlUpdateStatus") == MISSING_DATA).alias("missing_data"),
         F.count_if(F.col("SqlUpdateStatus").isin(DOWNLOAD_FAILED, PROCESSING_FAILED)).alias("download_failed"),
-        F.count_if(F.col("SqlUpdateStatus").isin(SUCCESS, SUCCESS_FINAL)).alias("files_uploaded"),
+        F.count_if(F.col("SqlUpdateStatus").isin(SUCCESS, SUCCESS_FINAL, FAILED, FAILED_FINAL)).alias("files_uploaded"),
     )
     return counts.withColumn("rows_affected", F.lit(affected).cast("long"))
 
@@ -272,10 +308,8 @@ def newest_marks(rows: DataFrame, marks: KeyedTable, order: list[str]) -> DataFr
 
 
 def write_marks(rows: DataFrame, marks: KeyedTable) -> None:
-    """Set the marks of the keys of ``rows``."""
-    touched = marks.buckets_of(rows)
-    others = marks.read(buckets=touched).join(rows, marks.key, "left_anti").withColumn("action", F.lit("keep"))
-    marks.merge(others.unionByName(rows.select(*marks.schema.names, F.lit("update").alias("action"))), touched)
+    """Set the marks of the keys of ``rows``, which has one row per key."""
+    marks.apply(rows.select(*marks.schema.names, F.lit("update").alias("action")))
 
 
 @dataclass
@@ -283,7 +317,8 @@ class FileProgress:
     """What a stream of file syncs remembers from one micro-batch to the next.
 
     ``documents`` and ``objects`` hold the change that each document's URL and
-    each object's bytes come from, and ``failures`` the changes to try again.
+    each object's bytes come from, and ``failures`` the changes to try again with
+    their last error.
     """
 
     documents: KeyedTable
@@ -295,9 +330,13 @@ class FileProgress:
         return cls(
             KeyedTable(spark, f"{root}_documents", DOCUMENT_MARKS, "ContentDocumentId"),
             KeyedTable(spark, f"{root}_objects", OBJECT_MARKS, "blob_name"),
-            VersionedTable(spark, f"{root}_failures", T.StructType([f for f in VERSION_FEED.fields if f.name in FILE_COLUMNS])),
+            VersionedTable(spark, f"{root}_failures", T.StructType(
+                [*(f for f in VERSION_FEED.fields if f.name in FILE_COLUMNS), T.StructField("DownloadError", T.StringType())])),
         )
 
+    def tables(self) -> dict[str, VersionedTable]:
+        return {"document_marks": self.documents, "object_marks": self.objects, "file_failures": self.failures}
+
 
 OUTCOME_SCHEMA = T.StructType(
     [
@@ -320,16 +359,17 @@ class FileStores:
     table: KeyedTable
     state: VersionedTable
     outcomes: VersionedTable
+    commits: CommitLog
     object_root: str
 
     @classmethod
     def under(cls, spark: SparkSession, root: str) -> FileStores:
-        return cls(
-            KeyedTable(spark, f"{root}/content_version", CONTENT_VERSION, "ContentDocumentId"),
-            VersionedTable(spark, f"{root}/sync_state", SYNC_STATE),
-            VersionedTable(spark, f"{root}/version_outcomes", OUTCOME_SCHEMA),
-            f"{root}/objects",
-        )
+        tables = {
+            "content_version": KeyedTable(spark, f"{root}/content_version", CONTENT_VERSION, "ContentDocumentId", "Id"),
+            "sync_state": VersionedTable(spark, f"{root}/sync_state", SYNC_STATE),
+            "version_outcomes": VersionedTable(spark, f"{root}/version_outcomes", OUTCOME_SCHEMA),
+        }
+        return cls(*tables.values(), CommitLog(spark, f"{root}/file_commits", tables), f"{root}/objects")
 
 
 @dataclass
@@ -348,7 +388,8 @@ def sync_files(spark: SparkSession, feed: DataFrame, payloads: DataFrame | Fetch
                initial: str = DEFAULT_INITIAL_STAMP, batch_size: int = BATCH_SIZE,
                account: str = ACCOUNT, container: str = CONTAINER,
                now: datetime | None = None, watermark: Watermark | None = None,
-               progress: FileProgress | None = None, micro_batch: int | None = None) -> FileSyncResult:
+               progress: FileProgress | None = None, micro_batch: int | None = None,
+               refused: Column | None = None) -> FileSyncResult:
     """Run one file sync of the version ``feed`` (42 columns, stamp in epoch ms).
 
     ``payloads`` are recorded responses, or a function that fetches a URL and
@@ -359,8 +400,22 @@ def sync_files(spark: SparkSession, feed: DataFrame, payloads: DataFrame | Fetch
     failed changes are tried again and hold the watermark back until they
     succeed.  So runs over slices of the feed, in any order and even repeated,
     end as one run over all of it.
+
+    ``refused`` is a condition on ``batch_id`` for batches whose URLs the table
+    can't take: their files are stored, but they set no URL, are labelled as
+    failed and hold the watermark below their stamps.  If the table write itself
+    fails, all batches are labelled so before the error goes on.
     """
-    now = now or run_time()
+    if progress is not None:
+        stores.commits.include(progress.tables())
+    with stores.commits.run():
+        return _sync_files(feed, payloads, stores, initial, batch_size, account, container, now or run_time(),
+                           watermark, progress, micro_batch, refused)
+
+
+def _sync_files(feed: DataFrame, payloads: DataFrame | Fetcher, stores: FileStores, initial: str, batch_size: int,
+                account: str, container: str, now: datetime, watermark: Watermark | None,
+                progress: FileProgress | None, micro_batch: int | None, refused: Column | None) -> FileSyncResult:
     state = stores.state.read()
     if watermark is None:
         watermark = read_watermark(state, VERSION_FEED_NAME, initial)
@@ -377,29 +432,50 @@ def sync_files(spark: SparkSession, feed: DataFrame, payloads: DataFrame | Fetch
     else:
         status = fetch_eligible(read, payloads, with_content=False).transform(materialize)
         manifest = store_files(status, payloads, stores.object_root, container, progress.objects if progress else None)
-    outcomes, stored, _ = label_version_outcomes(read, status, manifest, batch_size)
-
-    source = stored.select("ContentDocumentId", F.col("blob_url").alias("AzureBlobUrl"), "SystemModstamp", "Id")
-    if progress is not None:
-        newest = latest_per_key(source, ["ContentDocumentId"], ["SystemModstamp", "Id"]).transform(materialize)
-        source = newest_marks(newest, progress.documents, ["SystemModstamp", "Id"])
-    touched = stores.table.buckets_of(source)
-    updated, affected = stores.table.merge(update_from(
-        stores.table.read(buckets=touched), source, "ContentDocumentId", ["AzureBlobUrl"], ["SystemModstamp", "Id"]), touched)
-    if progress is not None:
-        write_marks(source, progress.documents)
-    stores.outcomes.write(outcomes.withColumn("micro_batch", F.lit(micro_batch).cast("long")))
-    outcomes = stores.outcomes.read().drop("micro_batch")
-    summary = file_summary(outcomes, affected)
-
-    stamp_ms, record_id, failure = held_back_watermark(outcomes, stored)
+    attempted, stored = batch_stored(status, manifest, batch_size)
+    committed = stored if refused is None else stored.where(~refused)
+
+    def write_outcomes(refused: Column | None) -> DataFrame:
+        labelled = label_version_outcomes(read, attempted, stored, refused)
+        stores.outcomes.write(labelled.withColumn("micro_batch", F.lit(micro_batch).cast("long")))
+        return stores.outcomes.read().drop("micro_batch")
+
+    try:
+        source = committed.select("ContentDocumentId", F.col("blob_url").alias("AzureBlobUrl"), "SystemModstamp", "Id")
+        if progress is not None:
+            newest = latest_per_key(source, ["ContentDocumentId"], ["SystemModstamp", "Id"]).transform(materialize)
+            source = newest_marks(newest, progress.documents, ["SystemModstamp", "Id"])
+        target = stores.table.read(buckets=stores.table.buckets_of(source))
+        affected = stores.table.apply(
+            update_from(target, source, "ContentDocumentId", ["AzureBlobUrl"], ["SystemModstamp", "Id"]).where("action = 'update'"))
+        if progress is not None:
+            write_marks(source, progress.documents)
+    except Exception:
+        stores.commits.reopen()
+        write_outcomes(F.lit(True))
+        stores.commits.commit()
+        raise
+    outcomes = write_outcomes(refused)
+
+    stamp_ms, record_id, failure = held_back_watermark(outcomes, committed)
     if progress is not None:
-        failed = outcomes.where(retryable()).select("Id", "SystemModstamp")
-        progress.failures.write(read.join(failed, ["Id", "SystemModstamp"], "left_semi").select(*FILE_COLUMNS).distinct())
+        failed = outcomes.where(retryable()).groupBy("Id", "SystemModstamp").agg(F.max("DownloadError").alias("DownloadError"))
+        progress.failures.write(read.select(*FILE_COLUMNS).distinct().join(failed, ["Id", "SystemModstamp"]))
     if stamp_ms is not None:
-        state = advance_watermark(state, VERSION_FEED_NAME, stamp_ms * 1000, record_id, now)
-    stores.state.write(state)
-    return FileSyncResult(updated, stores.state.read(), outcomes, summary, manifest, stored, watermark, failure)
+        stores.state.write(advance_watermark(state, VERSION_FEED_NAME, stamp_ms * 1000, record_id, now))
+    return FileSyncResult(stores.table.read_actions(), stores.state.read(), outcomes, file_summary(outcomes, affected),
+                          manifest, committed, watermark, failure)
+
+
+def open_failures(progress: FileProgress) -> DataFrame:
+    """The changes that a stream of file syncs still has to download, each with its last error.
+
+    ``failing_since`` is the earliest change among them that asks for the same file.
+    """
+    rows = progress.failures.read()
+    since = rows.groupBy(F.col("VersionDataUrl").alias("url")).agg(F.min("SystemModstamp").alias("since"))
+    return rows.join(since, F.col("VersionDataUrl") == F.col("url")).select(
+        "Id", "SystemModstamp", "ContentDocumentId", "VersionDataUrl", "DownloadError", F.timestamp_millis("since").alias("failing_since"))
 
 
 # ---------------------------------------------------------------------------
@@ -420,6 +496,7 @@ def bootstrap_file_stores(spark: SparkSession, feed: DataFrame, state: DataFrame
     stores = FileStores.under(spark, root)
     stores.state.write(state)
     stores.table.write(version_table_from_feed(feed))
+    stores.commits.commit()
     return stores
 
 
@@ -613,37 +690,53 @@ def version_payload_sizes_job(spark: SparkSession, tables_dir: str) -> DataFrame
         "Id", "VersionDataUrl", "ContentSize", "stored_bytes", (F.col("stored_bytes") - F.col("ContentSize")).alias("difference"))
 
 
-def merge_versions(table: DataFrame, changes: DataFrame) -> DataFrame:
-    """The version table with the changed metadata of each Id, known URLs kept, and an ``action`` per row.
+def changed_versions(table: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows that changed metadata gives the version table, known URLs kept, each with its ``action``.
 
-    ``changes`` are feed rows; the one with the greatest stamp counts.
+    ``changes`` are feed rows; of each Id the one with the greatest stamp counts.
+    A version that now belongs to another document is also deleted under the old one.
     """
     newest = latest_per_key(changes.select(*FEED_COLUMNS), ["Id"], ["SystemModstamp"]).withColumn(
-        "SystemModstamp", millis_to_ntz("SystemModstamp")).withColumn("AzureBlobUrl", F.lit(None).cast("string"))
-    return upsert(table, newest, "Id", update_columns=FEED_COLUMNS)
+        "SystemModstamp", millis_to_ntz("SystemModstamp"))
+    known = table.select("Id", F.col("ContentDocumentId").alias("__old"), "AzureBlobUrl", F.lit(True).alias("__stored"))
+    joined = newest.join(known, "Id", "left")
+    columns = [*FEED_COLUMNS, "AzureBlobUrl"]
+    moved = joined.where(F.col("__stored") & ~F.col("__old").eqNullSafe(F.col("ContentDocumentId")))
+    return joined.select(*columns, F.when(F.col("__stored"), "update").otherwise("insert").alias("action")).unionByName(
+        moved.withColumn("ContentDocumentId", F.col("__old")).select(*columns, F.lit("delete").alias("action")))
 
 
-def sync_version_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the changed metadata into the version table, then mirror files and write their URLs.
+def sync_versions(spark: SparkSession, feed: DataFrame, payloads: DataFrame | Fetcher, stores: FileStores,
+                  initial: str = DEFAULT_INITIAL_STAMP) -> tuple[DataFrame, FileSyncResult]:
+    """Merge the changed metadata into the version table, then mirror files and write their URLs, in one run.
 
-    The table starts with the versions up to the stored watermark.  Returns the
-    final table with the action that the metadata took.
+    Returns the final table with the ``action`` that the metadata took, and the
+    result of the file sync.
     """
-    feed, payloads, state = _inputs(spark, tables_dir)
+    with stores.commits.run():
+        watermark = read_watermark(stores.state.read(), VERSION_FEED_NAME, initial)
+        stores.table.apply(changed_versions(stores.table.read(), version_changes(feed, watermark)))
+        actions = stores.table.read_actions().select("Id", "action")
+        result = sync_files(spark, feed, payloads, stores, initial)
+        return stores.table.read().join(actions, "Id"), result
+
+
+def version_stores(spark: SparkSession, feed: DataFrame, state: DataFrame, root: str) -> FileStores:
+    """Stores under ``root`` with the given state and the versions up to its watermark, each with an earlier URL."""
     watermark = read_watermark(state, VERSION_FEED_NAME, DEFAULT_INITIAL_STAMP)
-    stores = FileStores.under(spark, run_folder(spark, "version-table"))
+    stores = FileStores.under(spark, root)
     stores.state.write(state)
     stores.table.write(version_table_from_feed(feed.where(F.col("SystemModstamp") <= watermark.millis_floor)).withColumn(
         "AzureBlobUrl", blob_url(account_url(ACCOUNT), CONTAINER, F.col("Id"))))
-    merged = merge_versions(stores.table.read(), version_changes(feed, watermark)).transform(materialize)
-    stores.table.write(merged)
-    sync_files(spark, feed, payloads, stores)
-    return stores.table.read().join(merged.select("Id", "action"), "Id")
+    stores.commits.commit()
+    return stores
 
 
 def version_table_sync_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole version table after a sync: changed metadata merged, known URLs kept, new ones written."""
-    return sync_version_table(spark, tables_dir).select(*FEED_COLUMNS, "AzureBlobUrl", "action")
+    feed, payloads, state = _inputs(spark, tables_dir)
+    stores = version_stores(spark, feed, state, run_folder(spark, "version-table"))
+    return sync_versions(spark, feed, payloads, stores)[0].select(*FEED_COLUMNS, "AzureBlobUrl", "action")
 
 
 def stored_objects(spark: SparkSession, stores: FileStores, changes: DataFrame, container: str = CONTAINER) -> DataFrame:

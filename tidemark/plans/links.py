@@ -4,9 +4,9 @@ One run reads the stored watermark, scans the feed for rows changed after it
 (rows with a missing or unparseable stamp are read too, so they can be
 reported), validates them, numbers the eligible rows in (stamp, Id) order and
 cuts them into batches of 50, merges the newest change per link into the table
-(the newer stamp wins, nothing is removed), writes the table, the audit trail
-and the run summary, and writes the state last, so an interrupted run can be
-repeated without loss: replayed changes are no newer than the stored rows.
+(the newer stamp wins, nothing is removed), and writes the changed rows, the
+audit trail, the run summary and the state.  One commit lets all of them count,
+so a run that stops anywhere leaves the old ones and can be repeated.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from tidemark.functions.stamps import (
     ntz_to_micros,
     to_iso_millis,
 )
-from tidemark.operators.merge import latest_per_key, merge_newer
+from tidemark.operators.merge import latest_per_key, merge_newer, newer_changes
 from tidemark.operators.ordinal import Numbered, assign_batches, preview, with_ordinal
 from tidemark.operators.validate import require_fields
 from tidemark.operators.watermark import (
@@ -46,7 +46,9 @@ from tidemark.schemas import (
     LINK_FEED_NAME,
     SYNC_STATE,
 )
-from tidemark.sinks.storage import KeyedTable, VersionedTable
+from tidemark.sinks.commits import CommitLog
+from tidemark.sinks.keyed import KeyedTable
+from tidemark.sinks.storage import VersionedTable
 from tidemark.sources.tables import read_table
 from tidemark.session import materialize, run_folder
 
@@ -178,8 +180,9 @@ class LinkStores:
 
     table: KeyedTable
     state: VersionedTable
-    outcomes: VersionedTable | None = None
-    summary: VersionedTable | None = None
+    outcomes: VersionedTable
+    summary: VersionedTable
+    commits: CommitLog
 
     @classmethod
     def under(cls, spark: SparkSession, root: str) -> LinkStores:
@@ -199,12 +202,13 @@ class LinkStores:
             [T.StructField(n, T.LongType()) for n in
              ["rows_read", "rows_missing", "rows_failed", "rows_attempted", "rows_affected"]]
         )
-        return cls(
-            KeyedTable(spark, f"{root}/link_table", CONTENT_DOCUMENT_LINK, "Id"),
-            VersionedTable(spark, f"{root}/sync_state", SYNC_STATE),
-            VersionedTable(spark, f"{root}/link_outcomes", outcome_schema),
-            VersionedTable(spark, f"{root}/link_summary", summary_schema),
-        )
+        tables = {
+            "link_table": KeyedTable(spark, f"{root}/link_table", CONTENT_DOCUMENT_LINK, "Id"),
+            "sync_state": VersionedTable(spark, f"{root}/sync_state", SYNC_STATE),
+            "link_outcomes": VersionedTable(spark, f"{root}/link_outcomes", outcome_schema),
+            "link_summary": VersionedTable(spark, f"{root}/link_summary", summary_schema),
+        }
+        return cls(*tables.values(), CommitLog(spark, f"{root}/link_commits", tables))
 
 
 @dataclass
@@ -219,22 +223,29 @@ class LinkSyncResult:
 
 def sync_links(spark: SparkSession, feed: DataFrame, stores: LinkStores,
                initial: str = DEFAULT_INITIAL_STAMP, batch_size: int = BATCH_SIZE,
-               write_state: bool = True, now: datetime | None = None,
+               commit: bool = True, now: datetime | None = None,
                watermark: Watermark | None = None, refused: Column | None = None,
-               micro_batch: int | None = None) -> LinkSyncResult:
+               micro_batch: int | None = None, cursor: tuple[int, str] | None = None) -> LinkSyncResult:
     """Run one link sync of ``feed`` (the seven feed columns, stamp as text) against ``stores``.
 
-    ``write_state=False`` stops after the table and audit writes, as a run
-    interrupted before its last step would.  A given ``watermark`` replaces
-    the stored one as the lower bound of the scan (a stream keeps the bound it
-    started from, so late rows of later micro-batches still count).
+    ``commit=False`` stops before the commit: the result can be read, and the
+    stores stay as they were.  A given ``watermark`` replaces the stored one as
+    the lower bound of the scan (a stream keeps the bound it started from, so
+    late rows of later micro-batches still count).  A given ``cursor``, a stamp in
+    microseconds and an Id, is stored instead of the greatest stamp.
 
     ``refused`` is a condition on ``batch_id`` for batches that the table can't
     take: they change nothing, are labelled as failed, and hold the watermark
     below their stamps.  If the table write itself fails, all batches are
     labelled so before the error goes on.  Outcomes carry the ``micro_batch``.
     """
-    now = now or run_time()
+    with stores.commits.run(commit=commit):
+        return _sync_links(feed, stores, initial, batch_size, now or run_time(), watermark, refused, micro_batch, cursor)
+
+
+def _sync_links(feed: DataFrame, stores: LinkStores, initial: str, batch_size: int, now: datetime,
+                watermark: Watermark | None, refused: Column | None, micro_batch: int | None,
+                cursor: tuple[int, str] | None) -> LinkSyncResult:
     state = stores.state.read()
     if watermark is None:
         watermark = read_watermark(state, LINK_FEED_NAME, initial)
@@ -244,43 +255,38 @@ def sync_links(spark: SparkSession, feed: DataFrame, stores: LinkStores,
         *[F.col("stamp").alias(c) if c == "SystemModstamp" else F.col(c) for c in LINK_COLUMNS],
         F.col("SystemModstamp").alias("raw_stamp"),
     )
-    numbered = number_changes(raw)
-    batched = assign_batches(numbered, batch_size)
-
+    batched = assign_batches(number_changes(raw), batch_size)
     committed = batched if refused is None else batched.where(~refused)
     changes = latest_per_key(committed.select(*LINK_COLUMNS), ["Id"], ["SystemModstamp"])
 
     def write_outcomes(refused: Column | None) -> DataFrame:
         labelled = label_link_outcomes(read, batched, refused).withColumn("micro_batch", F.lit(micro_batch).cast("long"))
-        if stores.outcomes is None:
-            return labelled.drop("micro_batch")
         stores.outcomes.write(labelled)
         return stores.outcomes.read().drop("micro_batch")
 
     try:
-        touched = stores.table.buckets_of(changes)
-        merged, affected = stores.table.merge(
-            merge_newer(stores.table.read(buckets=touched), changes, "Id", "SystemModstamp"), touched)
+        stored = stores.table.read(buckets=stores.table.buckets_of(changes))
+        affected = stores.table.apply(newer_changes(stored, changes, "Id", "SystemModstamp"))
     except Exception:
+        stores.commits.reopen()
         write_outcomes(F.lit(True))
+        stores.commits.commit()
         raise
     outcomes = write_outcomes(refused)
-    summary = link_summary(outcomes, affected)
-    if stores.summary is not None:
-        stores.summary.write(summary)
-
-    below = committed
-    if refused is not None:
-        least = batched.where(refused).agg(F.min(ntz_to_micros("SystemModstamp"))).first()[0]
-        below = committed if least is None else committed.where(ntz_to_micros("SystemModstamp") < least)
-    mark = high_watermark(below, ntz_to_micros("SystemModstamp"), "Id").first()
-    new_state = state
-    if mark is not None and mark["max_micros"] is not None:
-        new_state = advance_watermark(state, LINK_FEED_NAME, int(mark["max_micros"]), mark["last_id"], now)
-    if write_state:
-        stores.state.write(new_state)
-        new_state = stores.state.read()
-    return LinkSyncResult(merged, new_state, outcomes, summary, batch_watermarks(batched), watermark)
+    stores.summary.write(link_summary(outcomes, affected))
+
+    if cursor is not None:
+        stores.state.write(advance_watermark(state, LINK_FEED_NAME, *cursor, now, by_id=True))
+    else:
+        below = committed
+        if refused is not None:
+            least = batched.where(refused).agg(F.min(ntz_to_micros("SystemModstamp"))).first()[0]
+            below = committed if least is None else committed.where(ntz_to_micros("SystemModstamp") < least)
+        mark = high_watermark(below, ntz_to_micros("SystemModstamp"), "Id").first()
+        if mark is not None and mark["max_micros"] is not None:
+            stores.state.write(advance_watermark(state, LINK_FEED_NAME, int(mark["max_micros"]), mark["last_id"], now))
+    return LinkSyncResult(stores.table.read_actions(), stores.state.read(), outcomes, stores.summary.read(),
+                          batch_watermarks(batched), watermark)
 
 
 # ---------------------------------------------------------------------------
@@ -300,13 +306,14 @@ def bootstrap_link_stores(spark: SparkSession, feed: DataFrame, state: DataFrame
     stores.state.write(state)
     watermark = read_watermark(state, LINK_FEED_NAME, initial)
     stores.table.write(link_table_as_of(prepare_link_feed(feed), micros_literal_ntz(watermark.micros)))
+    stores.commits.commit()
     return stores
 
 
-def run_link_sync(spark: SparkSession, tables_dir: str, write_state: bool = True) -> tuple[LinkStores, LinkSyncResult]:
+def run_link_sync(spark: SparkSession, tables_dir: str, commit: bool = True) -> tuple[LinkStores, LinkSyncResult]:
     feed, state = _inputs(spark, tables_dir)
     stores = bootstrap_link_stores(spark, feed, state, run_folder(spark, "link-sync"))
-    return stores, sync_links(spark, feed, stores, write_state=write_state)
+    return stores, sync_links(spark, feed, stores, commit=commit)
 
 
 def link_sync_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -323,8 +330,8 @@ def link_outcomes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def link_sync_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run summary of a link sync."""
-    stores, _ = run_link_sync(spark, tables_dir)
-    return stores.summary.read()
+    _, result = run_link_sync(spark, tables_dir)
+    return result.summary
 
 
 def advance_watermark_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -349,9 +356,9 @@ def link_merge_replay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def link_sync_restart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A sync interrupted before its state write, then run again; the table is as if run once."""
+    """A sync interrupted before its commit, then run again; the table is as if run once."""
     feed, _ = _inputs(spark, tables_dir)
-    stores, first = run_link_sync(spark, tables_dir, write_state=False)
+    stores, first = run_link_sync(spark, tables_dir, commit=False)
     second = sync_links(spark, feed, stores)
     if second.watermark != first.watermark:
         raise RuntimeError("an interrupted run must leave the stored watermark unchanged")
@@ -496,10 +503,11 @@ def sync_links_daily(spark: SparkSession, feed: DataFrame, stores: LinkStores,
     # At most one row per calendar day.
     for day in sizes.join(marks, "__day").orderBy("__day").collect():
         changes = latest_per_key(pending.where(F.col("__day") == F.lit(day["__day"])).select(*LINK_COLUMNS), ["Id"], ["SystemModstamp"])
-        touched = stores.table.buckets_of(changes)
-        stores.table.merge(merge_newer(stores.table.read(buckets=touched), changes, "Id", "SystemModstamp"), touched)
-        stores.state.write(advance_watermark(
-            stores.state.read(), LINK_FEED_NAME, int(day["max_micros"]), day["last_id"], run_time()))
+        with stores.commits.run():
+            stored = stores.table.read(buckets=stores.table.buckets_of(changes))
+            stores.table.apply(newer_changes(stored, changes, "Id", "SystemModstamp"))
+            stores.state.write(advance_watermark(
+                stores.state.read(), LINK_FEED_NAME, int(day["max_micros"]), day["last_id"], run_time()))
         runs.append((day["__day"], int(day["n"]), int(day["max_micros"])))
     return spark.createDataFrame(runs, "run_day date, rows_read long, us long").select(
         "run_day", "rows_read", micros_to_ntz(F.col("us")).alias("watermark_after"))
@@ -545,8 +553,7 @@ def sync_links_by_cursor(spark: SparkSession, feed: DataFrame, stores: LinkStore
             after = after | ((micros == cursor.micros) & (F.col("Id") > cursor.record_id))
         until = (micros < end) | ((micros == end) & (F.col("Id") <= last_id))
         part = prepared.where(F.col("usable") & after & until).select(*LINK_COLUMNS)
-        result = sync_links(spark, part, stores, watermark=Watermark(cursor.micros - 1, cursor.from_state), write_state=False)
-        stores.state.write(advance_watermark(stores.state.read(), LINK_FEED_NAME, end, last_id, run_time(), by_id=True))
+        result = sync_links(spark, part, stores, watermark=Watermark(cursor.micros - 1, cursor.from_state), cursor=(end, last_id))
         changed = changed.union(result.merged.where("action != 'keep'").select("Id", F.lit(run)))
     last = changed.groupBy("Id").agg(F.max("run").alias("run"))
     return stores.table.read().join(last, "Id", "left").withColumn("run", F.coalesce("run", F.lit(0)))

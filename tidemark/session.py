@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -52,15 +51,15 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint, computing it only once.
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
 
-    A checkpoint computes its input once to count it and once more to write
-    it; keeping the rows for the duration lets the write read them back
-    instead.  The checkpoint lives in the shared checkpoint folder, so the
-    result survives the loss of any executor.
+    The checkpoint lives in the shared checkpoint folder, so the result
+    survives the loss of any executor.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return kept.checkpoint(eager=True)
-    finally:
-        kept.unpersist()
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks a shuffle is dealt to; given explicitly, Spark doesn't merge small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

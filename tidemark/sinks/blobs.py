@@ -9,6 +9,8 @@ error that stopped it; names that could leave the folder are refused.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
+from typing import BinaryIO
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -60,25 +62,55 @@ def filesystem_of(root: str):
     return pafs.FileSystem.from_uri(arrow_uri(root))
 
 
-def put_object(fs, folder: str, name: str, data: bytes) -> int:
-    """Store bytes under a temporary name, then move them to their own; returns the stored size."""
+class BrokenDownload(Exception):
+    """The source of an object broke off while it was copied."""
+
+
+#: Bytes copied at a time.
+PIECE = 1 << 20
+
+
+def _pieces(data: bytes | BinaryIO) -> Iterator[bytes]:
+    if isinstance(data, bytes):
+        yield data
+        return
+    while True:
+        try:
+            piece = data.read(PIECE)
+        except Exception as exc:
+            raise BrokenDownload(f"Download failed: {type(exc).__name__}: {exc}") from exc
+        if not piece:
+            return
+        yield piece
+
+
+def put_object(fs, folder: str, name: str, data: bytes | BinaryIO) -> int:
+    """Copy bytes, or an open file piece by piece, to a temporary name, then move them to their own; returns the size."""
     import uuid
 
     temporary = f"{folder}/.{uuid.uuid4().hex}.part"
-    with fs.open_output_stream(temporary) as out:
-        out.write(data)
+    size = 0
+    try:
+        with fs.open_output_stream(temporary) as out:
+            for piece in _pieces(data):
+                size += out.write(piece)
+    except BrokenDownload:
+        fs.delete_file(temporary)
+        raise
     fs.move(temporary, f"{folder}/{name}")
-    return fs.get_file_info(f"{folder}/{name}").size
+    return size
 
 
-def store_one(fs, folder: str, name: str | None, data: bytes | None) -> tuple[str | None, int | None]:
-    """Store an object; returns the error that stopped it, or its stored size."""
+def store_one(fs, folder: str, name: str | None, data: bytes | BinaryIO | None) -> tuple[str | None, int | None]:
+    """Store an object; returns the error that stopped it, or its stored size.  A broken download is raised."""
     if unsafe_name(name):
         return f"{UNSAFE_NAME_ERROR} {name!r}", None
     if data is None:
         return "Processing failed: no content to store", None
     try:
         return None, put_object(fs, folder, name, data)
+    except BrokenDownload:
+        raise
     except Exception as exc:
         return f"Processing failed: {type(exc).__name__}: {exc}", None
 

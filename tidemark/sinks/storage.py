@@ -9,11 +9,10 @@ highest committed one, so a job that dies mid-write leaves the table as it was.
 
 from __future__ import annotations
 
-import json
 import re
+import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
@@ -65,6 +64,27 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, under another name first, so that it is never seen half written; fails if it exists."""
+    if exists(spark, path):
+        raise FileExistsError(path)
+    folder, _, name = path.rpartition("/")
+    partial = f"{folder}/.{name}-{uuid.uuid4().hex}"
+    fs, jpath = _fs(spark, partial)
+    stream = fs.create(jpath, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    rename(spark, partial, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, jpath = _fs(spark, path)
+    stream = fs.open(jpath)
+    data = stream.readAllBytes()
+    stream.close()
+    return bytes(data).decode()
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder that the calling job created itself in this run."""
     fs, jpath = _fs(spark, path)
@@ -92,6 +112,7 @@ class VersionedTable:
         self.schema = schema
         self._latest: int | None = None
         self._highest_taken: int | None = None
+        self._settled = False
 
     def _path(self, version: int) -> str:
         return f"{self.root}/v{version:08d}"
@@ -111,11 +132,23 @@ class VersionedTable:
         A table has one writer, so after this object has listed or written the
         folder once it keeps the answer instead of listing again.
         """
-        if self._latest is None:
+        if self._latest is None and not self._settled:
             versions = self.versions()
             self._latest = versions[-1] if versions else None
         return self._latest
 
+    def settle(self, version: int | None) -> None:
+        """From now on ``version`` is the current one, whatever else has been written."""
+        self._latest, self._settled = version, True
+
+    def next_version(self) -> int:
+        """A number past every existing version folder, committed or left behind by a failed write."""
+        if self._highest_taken is None:
+            taken = [int(m.group(1)) for m in map(_VERSION.match, list_names(self.spark, self.root)) if m]
+            self._highest_taken = max(taken, default=0)
+        self._highest_taken += 1
+        return self._highest_taken
+
     def read(self, version: int | None = None) -> DataFrame:
         """The given or current version; an empty table if nothing is committed."""
         version = self.current_version() if version is None else version
@@ -124,124 +157,10 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(self._path(version))
 
     def write(self, df: DataFrame) -> int:
-        """Commit ``df`` as a new version and return its number.
-
-        The number is past every existing version folder, committed or left
-        behind by a failed write, so no earlier output is ever overwritten.
-        """
-        if self._highest_taken is None:
-            taken = [int(m.group(1)) for m in map(_VERSION.match, list_names(self.spark, self.root)) if m]
-            self._highest_taken = max(taken, default=0)
-        version = self._highest_taken + 1
-        self._highest_taken = version
+        """Commit ``df`` as a new version and return its number; no earlier output is ever overwritten."""
+        version = self.next_version()
         df.select([f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(
             self._path(version)
         )
         self._latest = version
         return version
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file; fails if it exists."""
-    fs, jpath = _fs(spark, path)
-    stream = fs.create(jpath, False)
-    stream.write(bytearray(text.encode()))
-    stream.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    fs, jpath = _fs(spark, path)
-    stream = fs.open(jpath)
-    data = stream.readAllBytes()
-    stream.close()
-    return bytes(data).decode()
-
-
-class KeyedTable(VersionedTable):
-    """A table whose rows lie in buckets by a hash of a key, so that a merge rewrites only the buckets it touches.
-
-    A version folder holds the buckets written in it, and the file ``_layout``
-    with the version that holds each bucket; that file commits the version.
-    With ``keep_versions`` set, buckets that this object wrote and that none of
-    so many latest versions use are removed.
-    """
-
-    MARKER = "_layout"
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str, buckets: int = 16):
-        super().__init__(spark, root, schema)
-        self.key, self.buckets = key, buckets
-        self.keep_versions: int | None = None
-        self._own: dict[int, dict[int, int]] = {}
-
-    def bucket(self, key: Column) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
-
-    def buckets_of(self, rows: DataFrame) -> list[int]:
-        """The buckets that hold the keys of the rows: at most the number of buckets."""
-        return sorted(r[0] for r in rows.select(self.bucket(F.col(self.key))).distinct().collect())
-
-    def layout(self, version: int | None) -> dict[int, int]:
-        """The version that holds each bucket."""
-        if version is None:
-            return {}
-        if version not in self._own:
-            text = read_text(self.spark, f"{self._path(version)}/{self.MARKER}")
-            return {int(b): int(v) for b, v in json.loads(text).items()}
-        return self._own[version]
-
-    def _read(self, layout: dict[int, int], schema: T.StructType) -> DataFrame:
-        paths = [f"{self._path(version)}/bucket={bucket}" for bucket, version in sorted(layout.items())]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def read(self, version: int | None = None, buckets: list[int] | None = None) -> DataFrame:
-        """The given or current version, or only some buckets of it."""
-        layout = self.layout(self.current_version() if version is None else version)
-        return self._read({b: v for b, v in layout.items() if buckets is None or b in buckets}, self.schema)
-
-    def _stage(self, df: DataFrame) -> tuple[int, dict[int, int]]:
-        """Write rows as the buckets of a version that isn't committed yet."""
-        if self._highest_taken is None:
-            taken = [int(m.group(1)) for m in map(_VERSION.match, list_names(self.spark, self.root)) if m]
-            self._highest_taken = max(taken, default=0)
-        self._highest_taken = version = self._highest_taken + 1
-        df.withColumn("bucket", self.bucket(F.col(self.key))).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(self._path(version))
-        names = [n for n in list_names(self.spark, self._path(version)) if n.startswith("bucket=")]
-        return version, {int(n.partition("=")[2]): version for n in names}
-
-    def _commit(self, version: int, layout: dict[int, int]) -> None:
-        write_text(self.spark, f"{self._path(version)}/{self.MARKER}", json.dumps(layout))
-        self._own[version] = layout
-        self._latest = version
-        if self.keep_versions:
-            latest = sorted(self._own)[-self.keep_versions:]
-            used = {(b, v) for kept in latest for b, v in self._own[kept].items()}
-            for old in [v for v in self._own if v not in latest]:
-                for bucket, holder in self._own.pop(old).items():
-                    if holder == old and (bucket, holder) not in used:
-                        delete_own(self.spark, f"{self._path(holder)}/bucket={bucket}")
-
-    def write(self, df: DataFrame) -> int:
-        """Commit ``df`` as the whole table."""
-        version, layout = self._stage(df.select([f.name for f in self.schema.fields]))
-        self._commit(version, layout)
-        return version
-
-    def merge(self, merged: DataFrame, buckets: list[int]) -> tuple[DataFrame, int]:
-        """Replace some buckets by ``merged``, rows with an ``action``, unless every action is ``keep``.
-
-        Returns all rows of the table with their action, and how many changed.
-        """
-        before = self.layout(self.current_version())
-        schema = T.StructType([*self.schema.fields, T.StructField("action", T.StringType())])
-        rest = self._read({b: v for b, v in before.items() if b not in buckets}, self.schema).withColumn("action", F.lit("keep"))
-        if not buckets:
-            return rest, 0
-        version, written = self._stage(merged.select([f.name for f in schema.fields]))
-        rows = self._read(written, schema)
-        changed = rows.where("action != 'keep'").count()
-        if changed:
-            self._commit(version, {b: v for b, v in before.items() if b not in buckets} | written)
-        return rows.unionByName(rest), changed

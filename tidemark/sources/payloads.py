@@ -9,8 +9,8 @@ endpoints.  A failed fetch fails only its own row.
 from __future__ import annotations
 
 import sys
-
 from collections.abc import Callable
+from typing import BinaryIO
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -51,10 +51,11 @@ def fetch_recorded(df: DataFrame, url: str, responses: DataFrame, with_content:
     return out.drop("__tm_answered")
 
 
-Fetcher = Callable[[str], tuple[int | None, bytes | None]]
+#: Gives the status of a URL and its content, as bytes or as an open file that is read piece by piece.
+Fetcher = Callable[[str], tuple[int | None, bytes | BinaryIO | None]]
 
 
-def fetch_one(fetcher: Fetcher, address: str | None) -> tuple[int | None, bytes | None, str | None]:
+def fetch_one(fetcher: Fetcher, address: str | None) -> tuple[int | None, bytes | BinaryIO | None, str | None]:
     """Status, content and error of fetching a URL; a fetcher that raises or gives no status is an error."""
     status, content, error = None, None, None
     try:
@@ -90,6 +91,9 @@ def fetch_with(df: DataFrame, url: str, fetcher: Fetcher) -> DataFrame:
             statuses, contents, errors = [], [], []
             for address in batch.column(url).to_pylist():
                 status, content, error = fetch_one(fetcher, address)
+                if hasattr(content, "read"):
+                    with content:
+                        content = content.read()
                 statuses.append(status)
                 contents.append(content)
                 errors.append(error)
