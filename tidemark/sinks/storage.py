@@ -52,6 +52,13 @@ def glob_names(spark: SparkSession, pattern: str) -> list[str]:
     return [] if statuses is None else [str(status.getPath().toString()) for status in statuses]
 
 
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """The qualified path and size of a file, or of the files of a folder but for hidden ones and markers."""
+    fs, jpath = _fs(spark, path)
+    found = [(status.getPath(), status.getLen()) for status in fs.listStatus(jpath) if status.isFile()]
+    return sorted((str(p.toString()), int(size)) for p, size in found if p.getName()[0] not in "._" or len(found) == 1)
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, jpath = _fs(spark, path)
     fs.mkdirs(jpath)
