@@ -474,7 +474,8 @@ def open_failures(progress: FileProgress) -> DataFrame:
     """
     rows = progress.failures.read()
     since = rows.groupBy(F.col("VersionDataUrl").alias("url")).agg(F.min("SystemModstamp").alias("since"))
-    return rows.join(since, F.col("VersionDataUrl") == F.col("url")).select(
+    failed = rows.where(F.col("DownloadError").startswith("Download failed"))
+    return failed.join(since, F.col("VersionDataUrl") == F.col("url")).select(
         "Id", "SystemModstamp", "ContentDocumentId", "VersionDataUrl", "DownloadError", F.timestamp_millis("since").alias("failing_since"))
 
 
@@ -721,22 +722,26 @@ def sync_versions(spark: SparkSession, feed: DataFrame, payloads: DataFrame | Fe
         return stores.table.read().join(actions, "Id"), result
 
 
-def version_stores(spark: SparkSession, feed: DataFrame, state: DataFrame, root: str) -> FileStores:
-    """Stores under ``root`` with the given state and the versions up to its watermark, each with an earlier URL."""
+def begin_versions(stores: FileStores, feed: DataFrame, state: DataFrame) -> None:
+    """Fill new stores with the given state and the versions up to its watermark, each with an earlier URL."""
     watermark = read_watermark(state, VERSION_FEED_NAME, DEFAULT_INITIAL_STAMP)
-    stores = FileStores.under(spark, root)
     stores.state.write(state)
     stores.table.write(version_table_from_feed(feed.where(F.col("SystemModstamp") <= watermark.millis_floor)).withColumn(
         "AzureBlobUrl", blob_url(account_url(ACCOUNT), CONTAINER, F.col("Id"))))
+
+
+def sync_version_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The version table after a sync of metadata and files, with the action that the metadata took."""
+    feed, payloads, state = _inputs(spark, tables_dir)
+    stores = FileStores.under(spark, run_folder(spark, "version-table"))
+    begin_versions(stores, feed, state)
     stores.commits.commit()
-    return stores
+    return sync_versions(spark, feed, payloads, stores)[0]
 
 
 def version_table_sync_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole version table after a sync: changed metadata merged, known URLs kept, new ones written."""
-    feed, payloads, state = _inputs(spark, tables_dir)
-    stores = version_stores(spark, feed, state, run_folder(spark, "version-table"))
-    return sync_versions(spark, feed, payloads, stores)[0].select(*FEED_COLUMNS, "AzureBlobUrl", "action")
+    return sync_version_table(spark, tables_dir).select(*FEED_COLUMNS, "AzureBlobUrl", "action")
 
 
 def stored_objects(spark: SparkSession, stores: FileStores, changes: DataFrame, container: str = CONTAINER) -> DataFrame:
@@ -748,3 +753,35 @@ def stored_objects(spark: SparkSession, stores: FileStores, changes: DataFrame,
     objects = read_blobs(spark, stores.object_root, container).select("blob_name", "size_bytes", F.md5("content").alias("md5"))
     return objects.join(holds, "blob_name").select(
         "blob_name", "Id", "SystemModstamp", "size_bytes", "md5", (F.col("md5") == F.lower("Checksum")).alias("intact"))
+
+
+def file_sync_failed_batches(spark: SparkSession, feed: DataFrame, payloads: DataFrame, state: DataFrame, refused: Column) -> DataFrame:
+    """Sync files while some batches of URLs can't be committed, then sync again without failures.
+
+    Returns the outcomes of the first run, and whether the second run reads each row again.
+    """
+    stores = bootstrap_file_stores(spark, feed, state, run_folder(spark, "file-failures"))
+    first = sync_files(spark, feed, payloads, stores, refused=refused)
+    held = read_watermark(first.state, VERSION_FEED_NAME, DEFAULT_INITIAL_STAMP)
+    sync_files(spark, feed, payloads, stores)
+    return first.outcomes.withColumn("reread", F.col("SystemModstamp") > held.millis_floor)
+
+
+def leftover_files(table: DataFrame, objects: DataFrame, changes: DataFrame, account: str = ACCOUNT, container: str = CONTAINER) -> DataFrame:
+    """Stored objects (``blob_name``, ``size_bytes``) that no row of the version table leads to.
+
+    ``last_change`` is the newest of the stored ``changes`` with that name.
+    """
+    url = blob_url(account_url(account), container, F.col("blob_name"))
+    used = table.select(F.col("AzureBlobUrl").alias("__url")).where("__url is not null").distinct()
+    last = changes.groupBy("blob_name").agg(F.timestamp_millis(F.max("SystemModstamp")).alias("last_change"))
+    return objects.join(used, url == F.col("__url"), "left_anti").join(last, "blob_name").select("blob_name", "size_bytes", "last_change")
+
+
+def file_store_leftovers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored files of a file sync that no version row leads to, and the space they take."""
+    feed, payloads, _ = _inputs(spark, tables_dir)
+    stores, result = run_file_sync(spark, tables_dir)
+    stored = with_blob_names(feed.select(*FILE_COLUMNS)).join(result.stored.select("Id", "SystemModstamp"), ["Id", "SystemModstamp"], "left_semi")
+    full = stored.join(payloads.where("Content is not null").select("VersionDataUrl"), "VersionDataUrl", "left_semi")
+    return leftover_files(stores.table.read(), result.manifest.where("WriteError is null"), full)

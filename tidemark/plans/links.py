@@ -48,7 +48,7 @@ from tidemark.schemas import (
 )
 from tidemark.sinks.commits import CommitLog
 from tidemark.sinks.keyed import KeyedTable
-from tidemark.sinks.storage import VersionedTable
+from tidemark.sinks.storage import VersionedTable, glob_names
 from tidemark.sources.tables import read_table
 from tidemark.session import materialize, run_folder
 
@@ -303,11 +303,16 @@ def bootstrap_link_stores(spark: SparkSession, feed: DataFrame, state: DataFrame
                           initial: str = DEFAULT_INITIAL_STAMP) -> LinkStores:
     """Stores under ``root`` holding the given state and the link table as of its watermark."""
     stores = LinkStores.under(spark, root)
+    begin_links(stores, feed, state, initial)
+    stores.commits.commit()
+    return stores
+
+
+def begin_links(stores: LinkStores, feed: DataFrame, state: DataFrame, initial: str = DEFAULT_INITIAL_STAMP) -> None:
+    """Fill new stores with the given state and the link table as of its watermark."""
     stores.state.write(state)
     watermark = read_watermark(state, LINK_FEED_NAME, initial)
     stores.table.write(link_table_as_of(prepare_link_feed(feed), micros_literal_ntz(watermark.micros)))
-    stores.commits.commit()
-    return stores
 
 
 def run_link_sync(spark: SparkSession, tables_dir: str, commit: bool = True) -> tuple[LinkStores, LinkSyncResult]:
@@ -573,3 +578,54 @@ def link_sync_cursor_runs_job(spark: SparkSession, tables_dir: str) -> DataFrame
     ends = {r["batch_id"]: (r["end"]["micros"], r["end"]["Id"]) for r in rows}
     stores = bootstrap_link_stores(spark, feed, state, run_folder(spark, "link-cursor"))
     return sync_links_by_cursor(spark, feed, stores, [ends[n] for n in last if n])
+
+
+def sync_by_buckets(spark: SparkSession, feed: DataFrame, stores: LinkStores, last: Column) -> DataFrame:
+    """Sync all batches but those that meet the condition ``last``, then these, and see which buckets that wrote.
+
+    Returns the final table with the ``action`` of the second run, each row's
+    ``bucket``, and whether the second run left files in it.
+    """
+    def folders() -> set[str]:
+        return set(glob_names(spark, f"{stores.table.root}/v*/bucket=*"))
+
+    sync_links(spark, feed, stores, refused=last)
+    before = folders()
+    merged = sync_links(spark, feed, stores).merged
+    written = {int(folder.rpartition("=")[2]) for folder in folders() - before}  # at most the number of buckets
+    bucket = stores.table.bucket(F.col("Id"))
+    return merged.select("Id", "action", bucket.cast("string").alias("bucket"), bucket.isin(written).alias("rewritten"))
+
+
+def link_sync_buckets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which buckets of the link table the last batch of changes writes."""
+    feed, state = _inputs(spark, tables_dir)
+    last = _batched(spark, tables_dir).agg(F.max("batch_id")).first()[0] or 0
+    stores = bootstrap_link_stores(spark, feed, state, run_folder(spark, "link-buckets"))
+    return sync_by_buckets(spark, feed, stores, F.col("batch_id") == last)
+
+
+def access_periods(prepared: DataFrame) -> DataFrame:
+    """From when to when each record had access to each document, by the history of all links between them.
+
+    A link gives access from a change that doesn't delete it to its next change.
+    Periods that overlap or touch are one; ``access_to`` is NULL while it lasts.
+    """
+    # Copies of a change, and links of many records to one document, are reduced before any window.
+    changes = latest_per_key(usable_links(prepared), ["Id", "SystemModstamp"], ["LinkedEntityId"])
+    until = F.lead("SystemModstamp").over(Window.partitionBy("Id").orderBy("SystemModstamp"))
+    periods = changes.withColumn("until", until).where(~F.col("IsDeleted"))
+    pair = Window.partitionBy("LinkedEntityId", "ContentDocumentId").orderBy("SystemModstamp", "until")
+    before = pair.rowsBetween(Window.unboundedPreceding, -1)
+    forever = F.lit("9999-12-31 23:59:59.999999").cast("timestamp_ntz")
+    ends = periods.withColumn("until", F.coalesce("until", forever))
+    begins = F.coalesce(F.col("SystemModstamp") > F.max("until").over(before), F.lit(True))
+    numbered = ends.withColumn("begins", begins).withColumn("period", F.count_if(F.col("begins")).over(pair.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("LinkedEntityId", "ContentDocumentId", "period").agg(
+        F.min("SystemModstamp").alias("access_from"), F.max("until").alias("until")).select(
+        "LinkedEntityId", "ContentDocumentId", "access_from", F.nullif(F.col("until"), forever).alias("access_to"))
+
+
+def document_access_periods_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From when to when every record had access to every document."""
+    return access_periods(prepare_link_feed(read_table(spark, tables_dir, "document_links")))

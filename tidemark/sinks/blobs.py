@@ -160,3 +160,29 @@ def read_blobs(spark, root: str, container: str) -> DataFrame:
         F.col("length").alias("size_bytes"),
         F.col("content"),
     )
+
+
+def object_digests(spark, root: str, container: str) -> DataFrame:
+    """Stored objects as ``blob_name, size_bytes, md5``, read piece by piece."""
+    root = qualify(spark, root)
+    names = spark.read.format("binaryFile").load(f"{root.rstrip('/')}/{container}").select(F.element_at(F.split("path", "/"), -1).alias("blob_name"))
+
+    def run(batches):
+        import hashlib
+
+        import pyarrow as pa
+
+        fs, base = filesystem_of(root)
+        for batch in batches:
+            sizes, digests = [], []
+            for name in batch.column("blob_name").to_pylist():
+                digest, size = hashlib.md5(), 0
+                with fs.open_input_stream(f"{base.rstrip('/')}/{container}/{name}") as file:
+                    for piece in _pieces(file):
+                        digest.update(piece)
+                        size += len(piece)
+                sizes.append(size)
+                digests.append(digest.hexdigest())
+            yield pa.RecordBatch.from_pydict({"blob_name": batch.column("blob_name"), "size_bytes": pa.array(sizes, pa.int64()), "md5": pa.array(digests, pa.string())})
+
+    return names.mapInArrow(run, "blob_name string, size_bytes long, md5 string")

@@ -78,12 +78,19 @@ def sync_links_stream(spark: SparkSession, stream: DataFrame, stores: LinkStores
     return _run(stream, handle, checkpoint, available_now, processing_time)
 
 
+def stream_progress(spark: SparkSession, stores: FileStores) -> FileProgress:
+    """What the stream of file syncs over these stores remembers."""
+    progress = FileProgress.under(spark, f"{stores.object_root}_progress")
+    stores.commits.include(progress.tables())
+    return progress
+
+
 def sync_files_stream(spark: SparkSession, stream: DataFrame, payloads: DataFrame, stores: FileStores,
                       checkpoint: str, initial: str = DEFAULT_INITIAL_STAMP, available_now: bool = True,
                       processing_time: str | None = None):
     """Start the streaming file sync; returns the ``StreamingQuery``."""
     bound = start_bound(spark, checkpoint, stores.state.read(), VERSION_FEED_NAME, initial)
-    progress = FileProgress.under(spark, f"{stores.object_root}_progress")
+    progress = stream_progress(spark, stores)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         sync_files(spark, batch.select(*[f.name for f in VERSION_FEED.fields]), payloads, stores,
