@@ -114,9 +114,11 @@ def take(docs: DataFrame, planned: DataFrame, domain: Column, seed: int = 0) ->
     is a name of its own, and rows that repeat a ``doc_id`` are taken together.
     """
     leaf = _leaf(docs, domain)
-    chosen = docs.withColumns(leaf).join(planned.select(*leaf, "last_epoch", "cut"), list(leaf))
+    kept = [c for c in docs.columns if c not in ("domain", "epoch")]
+    # The document's own columns stay together, whatever their names.
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row"), "doc_id", *(c.alias(n) for n, c in leaf.items()))
+    chosen = rows.join(planned.select(*leaf, "last_epoch", "cut"), list(leaf))
     last = F.col("last_epoch") - F.when(_place(seed) <= F.col("cut"), 0).otherwise(1)
     epochs = F.when(last >= 0, F.sequence(F.lit(0).cast("long"), last.cast("long")))
-    kept = [c for c in docs.columns if c not in ("domain", "epoch")]
-    return chosen.withColumn("mixed_epochs", epochs).select(
-        *kept, F.col("leaf_domain").alias("domain"), F.explode("mixed_epochs").alias("epoch"))
+    return chosen.select("row", "leaf_domain", F.explode(epochs).alias("epoch")).select(
+        *(F.col("row")[c].alias(c) for c in kept), F.col("leaf_domain").alias("domain"), "epoch")

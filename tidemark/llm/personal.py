@@ -10,6 +10,8 @@ such as phone numbers without a country code.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -138,7 +140,9 @@ def personal_spans(text: bytes, field: SemiMarkov) -> list[tuple[str, int, int]]
     What only the random field finds has a kind that begins with ``likely_``.
     """
     found = known_spans(text)
-    taken = [(start, end) for start, _, end in found]
+    # The starts of the known spans in order, and the furthest end up to each.
+    starts_taken = sorted(start for start, _, _ in found)
+    ends_taken = list(accumulate((end for _, _, end in sorted(found)), max))
     for match in RUN.finditer(text):
         if b"@" not in match[0] and len(digits(match[0])) < 7:
             continue
@@ -150,7 +154,8 @@ def personal_spans(text: bytes, field: SemiMarkov) -> list[tuple[str, int, int]]
             start, end = int(starts[first]), int(starts[last]) - 1
             span = text[start:end]
             start, end = start + len(span) - len(span.lstrip(b".,;:!?\"'|")), end - len(span) + len(span.rstrip(b".,;:!?\"'|"))
-            if start < end and not any(a < end and start < b for a, b in taken):
+            before_end = bisect_left(starts_taken, end)
+            if start < end and not (before_end and ends_taken[before_end - 1] > start):
                 found.append((start, 3 + kind, end))
     names = [*KINDS, *(f"likely_{kind}" for kind in KINDS)]
     return [(names[kind], start, end) for start, kind, end in sorted(found)]

@@ -15,7 +15,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected
@@ -23,6 +23,8 @@ from tidemark.llm.text import map_pieces, utf8, whole_texts
 from tidemark.session import shared_root
 
 BITS = 64
+#: Names a row by its id and its text while near copies are dropped.
+KEPT = "__kept_key"
 #: Shingles whose bits are counted at a time.
 COUNTED = 1 << 16
 
@@ -45,14 +47,19 @@ def fingerprint(text: bytes, words: int, seed: int) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
 
 
+def _text_mark() -> Column:
+    """A checksum that tells texts under one id apart."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
 def fingerprints(docs: DataFrame, words: int = 3, seed: int = 42) -> DataFrame:
-    """``doc_id`` and its 64-bit ``fingerprint``; a text without words has zero."""
+    """``doc_id``, its 64-bit ``fingerprint`` and a checksum of its text, ``mark``; a text without words has zero."""
 
     def work(piece):
         found = np.array([fingerprint(text, words, seed) for text in utf8(piece.column("text"))], dtype="<u8")
-        return {"doc_id": piece.column("doc_id"), "fingerprint": pa.array(found.view("<i8"))}
+        return {"doc_id": piece.column("doc_id"), "fingerprint": pa.array(found.view("<i8")), "mark": piece.column("mark")}
 
-    return map_pieces(whole_texts(docs), work, "doc_id long, fingerprint long")
+    return map_pieces(whole_texts(docs.select("doc_id", "text", _text_mark().alias("mark")), "mark"), work, "doc_id long, fingerprint long, mark long")
 
 
 def _block_keys(distance: int) -> list:
@@ -106,23 +113,41 @@ def _consecutive(members: str, distance: int):
         lambda y: F.struct(x["id"].alias("a"), y["id"].alias("b")))))
 
 
+def _grouped(docs: DataFrame, words: int, distance: int, seed: int) -> DataFrame:
+    """Every document's fingerprint and mark, with the smallest fingerprint, ``root``, and the smallest id of its component."""
+    shared_root(docs.sparkSession)  # names the folder for checkpoints
+    marked = fingerprints(docs, words, seed).checkpoint()
+    nodes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
+    roots = connected(near_links(nodes.select(F.col("fingerprint").alias("id"), "fingerprint"), distance))
+    nodes = nodes.join(roots, nodes.fingerprint == roots.node, "left").select(
+        "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
+    # The sums give the small sides exchanges of their own, so that Spark can split a large component in the joins.
+    least = nodes.groupBy("root").agg(F.min("least").alias("component_id")).select((F.col("root") + F.lit(0)).alias("own"), "component_id")
+    found = nodes.join(least, nodes.root == least.own).select((F.col("fingerprint") + F.lit(0)).alias("print"), "root", "component_id")
+    return marked.join(found, marked.fingerprint == found.print).drop("print")
+
+
 def near_copies(docs: DataFrame, words: int = 3, distance: int = 2, seed: int = 42) -> DataFrame:
     """Every document with its ``fingerprint`` and the smallest ``doc_id`` reachable over links, ``component_id``.
 
     Documents whose fingerprints differ in at most ``distance`` bits are
     linked.  Missing and empty texts share the fingerprint zero; repeated rows
-    are linked like any others, and an empty table gives no rows.
+    and rows without an id are linked like any others, and an empty table gives no rows.
     """
-    shared_root(docs.sparkSession)  # names the folder for checkpoints
-    marked = fingerprints(docs, words, seed).checkpoint()
-    nodes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
-    roots = connected(near_links(nodes, distance))
-    found = nodes.join(roots, nodes.id == roots.node, "left").select(
-        (F.col("fingerprint") + F.lit(0)).alias("mark"), F.coalesce("root", "id").alias("component_id"))
-    return marked.join(found, marked.fingerprint == found.mark).select("doc_id", "fingerprint", "component_id")
+    return _grouped(docs, words, distance, seed).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, words: int = 3, distance: int = 2, seed: int = 42) -> DataFrame:
-    """The documents that have the smallest id of their component, one row each, with all their columns."""
-    kept = near_copies(docs, words, distance, seed).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One row of each component, that with the smallest id, with all its columns.
+
+    A row without an id stays only if its component has no other.  Unrelated
+    texts under one ``doc_id`` all stay.
+    """
+    grouped = _grouped(docs, words, distance, seed)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "fingerprint", "mark"))
+
+    def key(doc_id: Column, mark: Column) -> Column:
+        return F.concat_ws(":", F.coalesce(doc_id.cast("string"), F.lit("none")), mark)
+
+    kept = grouped.groupBy("root").agg(first.alias("first")).select(key(F.col("first.doc_id"), F.col("first.mark")).alias(KEPT))
+    return docs.withColumn(KEPT, key(F.col("doc_id"), _text_mark())).join(kept, KEPT, "left_semi").dropDuplicates([KEPT]).drop(KEPT)
