@@ -1,11 +1,13 @@
 import os
 import random
+import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tidemark.llm import wavelet
+from tidemark.llm import queries, wavelet
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 PARTS = ["a", "The", " ", "\n", "\t", "'s", "é", "É", "é", "日本", "😀", "12", "!?", "<|endoftext|>", "\x1f", "\x85", " ", "ΑΣ", "İ", "́"]
@@ -38,6 +40,29 @@ def test_files_hold_what_the_tokenizers_library_gives(spark, tmp_path):
     assert [r.ids for r in rows] == [library.encode(t or "", add_special_tokens=False).ids + [1] for t in texts]
 
 
+def test_the_query_reports_starts_and_checksums_of_the_library(spark, tmp_path):
+    texts = {None: "no id", 3: "Words, wörds", 1: None, 7: "x 12"}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    library, start, wanted = Tokenizer.from_file(PATH), 0, []
+    for doc_id in (None, 1, 3, 7):
+        ids = library.encode(texts[doc_id] or "", add_special_tokens=False).ids + [1]
+        wanted.append((doc_id, start, len(ids), zlib.crc32(np.array(ids, dtype="<u4").tobytes())))
+        start += len(ids)
+    assert sorted(map(tuple, queries.token_files(spark, str(tmp_path)).collect()), key=lambda r: r[1]) == wanted
+
+
+def test_remembered_words_stay_right_when_others_are_forgotten(monkeypatch):
+    monkeypatch.setattr(wavelet, "REMEMBERED", 40)
+    rng, library = random.Random(2), Tokenizer.from_file(PATH)
+    with open(PATH, encoding="utf-8") as file:
+        encoder = wavelet.WordEncoder(file.read())
+    assert encoder.simple
+    for _ in range(30):
+        texts = [" ".join("".join(rng.choices("aBé7,-'ß", k=rng.randint(1, 3))) for _ in range(20)) for _ in range(3)]
+        ids, counts = encoder(pa.array(texts))
+        assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_starts_run_over_all_files(spark):
     files = spark.createDataFrame([("b", 5), ("a", 3), ("c", 1)], "name string, tokens long")
     assert {r.name: r.before for r in wavelet.corpus_starts(files).collect()} == {"a": 0, "b": 3, "c": 8}

@@ -13,6 +13,7 @@ sort in the same order.
 from __future__ import annotations
 
 import io
+import re
 import zlib
 from collections.abc import Callable
 from functools import cache
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tidemark.llm.bpe import byte_letters
 from tidemark.llm.text import PIECE_BYTES, Numbers, map_pieces, pieces, ragged, whole_texts
 from tidemark.sinks.blobs import filesystem_of, put_object, read_blobs
 from tidemark.sinks.storage import make_dirs, qualify
@@ -37,6 +39,8 @@ BLOCK = 512
 FILE_TOKENS = 1 << 21
 #: Distinct words that a worker remembers.
 REMEMBERED = 1 << 19
+#: Stands for a missing id in a token file.
+NO_ID = -(1 << 63)
 #: New words encoded at a time.
 TOGETHER = 1 << 13
 
@@ -143,32 +147,58 @@ def from_file(content: bytes) -> tuple[np.ndarray, np.ndarray, WaveletMatrix]:
         return parts["doc_ids"], lengths, WaveletMatrix(int(lengths.sum()), list(parts["planes"]), list(parts["counts"]))
 
 
+#: Words whose pieces are encoded on their own: ASCII without ``'`` and ``<``, and the letters of Latin-1.
+SIMPLE = re.compile("[!-&(-;=-~À-ÖØ-öø-ÿ]+")
+#: Their pieces once in lower case: runs of letters, single digits, and runs of signs.
+PIECES = re.compile("[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+#: The characters that stand for the bytes of other letters in the vocabulary.
+LETTERS = byte_letters()
+#: Words that show whether a tokenizer cuts and encodes words in this way.
+PROBES = ["Word", "WORD,", "Straße-12", "a_b!?", "ÉTÉ...", "x1y22", "(The)", "über", "--", "7"]
+
+
 class WordEncoder:
-    """Token ids of texts by a tokenizer that treats words between white space on their own; each word is encoded once."""
+    """Token ids of texts by a tokenizer that treats words between white space on their own.
+
+    Each word is encoded once, and so is each piece of the words.
+    """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.forget()
+        self.pieces: dict[str, list[int]] = {}
+        self.simple = all(self.by_pieces(word) == self.tokenizer.encode(word, add_special_tokens=False).ids for word in PROBES)
+        self.numbers, self.ids, self.lengths, self.uses = Numbers(), np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def by_pieces(self, word: str) -> list[int]:
+        """The ids of a simple word."""
+        ids = []
+        for piece in PIECES.findall(word.lower()):
+            known = self.pieces.get(piece)
+            if known is None:
+                text = piece if piece.isascii() else "".join(LETTERS[b] for b in piece.encode())
+                known = self.pieces[piece] = [token.id for token in self.tokenizer.model.tokenize(text)]
+            ids += known
+        return ids
 
     def forget(self) -> None:
-        self.numbers, self.ids, self.lengths = Numbers(), np.empty(0, np.int32), np.empty(0, np.int64)
+        """Keep only the words that were used most, a quarter of those remembered."""
+        kept = np.sort(np.argsort(-self.uses, kind="stable")[:REMEMBERED // 4])
+        words = list(self.numbers)
+        begin, lengths = np.cumsum(self.lengths) - self.lengths, self.lengths[kept]
+        self.ids, self.lengths, self.uses = self.ids[ragged(begin[kept], lengths)], lengths, np.zeros(len(kept), dtype=np.int64)
+        self.numbers = Numbers((words[old], new) for new, old in enumerate(kept.tolist()))
+        self.pieces.clear()
 
     def learn(self, words: list[bytes]) -> None:
         """Encode new words, in the order of their numbers."""
-        tokenize = self.tokenizer.model.tokenize
         ids, lengths = [self.ids], [self.lengths]
         for at in range(0, len(words), TOGETHER):
-            found: list = [None] * min(TOGETHER, len(words) - at)
-            others = []
-            for number, word in enumerate(words[at:at + TOGETHER]):
-                # A word of ASCII letters passes the steps before the model unchanged but for its case.
-                if word.isalpha():
-                    found[number] = [token.id for token in tokenize(word.lower().decode())]
-                else:
-                    others.append(number)
-            encoded = self.tokenizer.encode_batch_fast([words[at + n].decode() for n in others], add_special_tokens=False)
+            texts = [word.decode() for word in words[at:at + TOGETHER]]
+            found = [self.by_pieces(text) if self.simple and SIMPLE.fullmatch(text) else None for text in texts]
+            others = [number for number, known in enumerate(found) if known is None]
+            encoded = self.tokenizer.encode_batch_fast([texts[n] for n in others], add_special_tokens=False)
             for number, encoding in zip(others, encoded):
                 found[number] = encoding.ids
             lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
@@ -183,6 +213,8 @@ class WordEncoder:
         coded = words.flatten().dictionary_encode()
         numbers = self.numbers.of(coded.dictionary.cast(pa.binary()).to_pylist())
         self.learn(list(islice(self.numbers, len(self.lengths), None)))
+        self.uses = np.concatenate([self.uses, np.zeros(len(self.lengths) - len(self.uses), dtype=np.int64)])
+        self.uses[numbers] += 1
         used = numbers[coded.indices.to_numpy()]
         lengths = self.lengths[used]
         totals = np.concatenate([[0], np.cumsum(lengths)])
@@ -203,7 +235,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, root: str, folder: s
     Returns a row per file with its ``name`` and number of ``tokens``; the files
     are written when it is computed.  A task begins a new file after
     ``file_tokens`` tokens, and no document is cut.  Missing texts are empty;
-    rows that repeat a ``doc_id`` follow each other.
+    rows that repeat a ``doc_id`` follow each other, and those without one come first.
     """
     spark = docs.sparkSession
     with open(tokenizer_path, encoding="utf-8") as file:
@@ -222,7 +254,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, root: str, folder: s
 
         for piece in pieces(batches, limit=min(PIECE_BYTES, file_tokens)):
             found, counts = encoder(piece.column("text"))
-            parts.append((piece.column("doc_id").to_numpy(), counts + 1, np.insert(found, np.cumsum(counts), end_id)))
+            parts.append((piece.column("doc_id").fill_null(NO_ID).to_numpy(), counts + 1, np.insert(found, np.cumsum(counts), end_id)))
             held += len(parts[-1][2])
             if held >= file_tokens:
                 yield write()
@@ -245,7 +277,7 @@ def map_documents(spark: SparkSession, root: str, folder: str, work: Callable, k
         (name,), (content,) = piece.column("blob_name").to_pylist(), piece.column("content").to_pylist()
         doc_ids, lengths, matrix = from_file(content)
         ends = np.concatenate([[0], np.cumsum(lengths)])
-        return {"doc_id": doc_ids, "start": ends[:-1], "name": [name] * len(doc_ids)} | work(matrix.numbers(), ends)
+        return {"doc_id": pa.array(doc_ids, mask=doc_ids == NO_ID), "start": ends[:-1], "name": [name] * len(doc_ids)} | work(matrix.numbers(), ends)
 
     return map_pieces(read_blobs(spark, root, folder).select("blob_name", "content"), read,
                       f"doc_id long, start long, name string, {kind}", "content", limit=1)
