@@ -111,7 +111,7 @@ def test_open_files_are_copied_piece_by_piece_and_broken_ones_leave_nothing(spar
 
     result = sync_files(spark, inputs[1], fetch, held)
     assert {r.Id: r.DownloadError for r in result.outcomes.where("DownloadError is not null").collect()} == {"v1": "Download failed: ConnectionError: gone"}
-    assert {r.blob_name: r.size_bytes for r in object_digests(spark, held.object_root, files.CONTAINER).collect()} == {
+    assert {r.blob_name: r.size_bytes for r in object_digests(result.manifest.where("size_bytes is not null"), held.object_root, files.CONTAINER).collect()} == {
         "v1_a.bin": 5 << 20, "v2_b.bin": 2, "v3_c.bin": 2}
 
 

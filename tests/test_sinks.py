@@ -1,3 +1,4 @@
+import hashlib
 import os
 import tempfile
 
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.plans.exports import read_chunks, write_csv_chunks
 from tidemark.session import run_folder
-from tidemark.sinks.blobs import arrow_uri, filesystem_of, read_blobs, write_blobs
+from tidemark.sinks.blobs import arrow_uri, filesystem_of, object_digests, read_blobs, write_blobs
 
 
 def test_blobs_round_trip_and_refuse_unsafe_names(spark):
@@ -25,6 +26,14 @@ def test_blobs_round_trip_and_refuse_unsafe_names(spark):
     assert read_blobs(spark, root, "files").count() == 2
 
 
+def test_digests_are_of_the_stored_bytes(spark):
+    root = tempfile.mkdtemp(prefix="tidemark-blobs-")
+    files = {"a.tar.gz": b"not really compressed", "b.bin": b""}
+    stored = write_blobs(spark.createDataFrame(list(files.items()), "name string, content binary"), "name", "content", root, "files")
+    found = {r.blob_name: (r.size_bytes, r.md5) for r in object_digests(stored, root, "files").collect()}
+    assert found == {name: (len(data), hashlib.md5(data).hexdigest()) for name, data in files.items()}
+
+
 def test_roots_name_the_store_that_spark_means(spark):
     assert arrow_uri("s3a://bucket/files") == "s3://bucket/files"
     assert arrow_uri("hdfs://name:8020/files") == "hdfs://name:8020/files"

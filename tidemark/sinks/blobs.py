@@ -162,10 +162,9 @@ def read_blobs(spark, root: str, container: str) -> DataFrame:
     )
 
 
-def object_digests(spark, root: str, container: str) -> DataFrame:
-    """Stored objects as ``blob_name, size_bytes, md5``, read piece by piece."""
-    root = qualify(spark, root)
-    names = spark.read.format("binaryFile").load(f"{root.rstrip('/')}/{container}").select(F.element_at(F.split("path", "/"), -1).alias("blob_name"))
+def object_digests(names: DataFrame, root: str, container: str) -> DataFrame:
+    """The stored objects of the given ``blob_name`` as ``blob_name, size_bytes, md5``, read piece by piece."""
+    root = qualify(names.sparkSession, root)
 
     def run(batches):
         import hashlib
@@ -177,7 +176,8 @@ def object_digests(spark, root: str, container: str) -> DataFrame:
             sizes, digests = [], []
             for name in batch.column("blob_name").to_pylist():
                 digest, size = hashlib.md5(), 0
-                with fs.open_input_stream(f"{base.rstrip('/')}/{container}/{name}") as file:
+                # The stored bytes count, also those of a compressed file.
+                with fs.open_input_stream(f"{base.rstrip('/')}/{container}/{name}", compression=None) as file:
                     for piece in _pieces(file):
                         digest.update(piece)
                         size += len(piece)
@@ -185,4 +185,4 @@ def object_digests(spark, root: str, container: str) -> DataFrame:
                 digests.append(digest.hexdigest())
             yield pa.RecordBatch.from_pydict({"blob_name": batch.column("blob_name"), "size_bytes": pa.array(sizes, pa.int64()), "md5": pa.array(digests, pa.string())})
 
-    return names.mapInArrow(run, "blob_name string, size_bytes long, md5 string")
+    return names.select("blob_name").mapInArrow(run, "blob_name string, size_bytes long, md5 string")
