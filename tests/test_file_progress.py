@@ -1,8 +1,10 @@
+from datetime import datetime, timedelta, timezone
+
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.plans import files
-from tidemark.plans.files import FileProgress, bootstrap_file_stores, sync_files
+from tidemark.plans.files import FileProgress, Waits, bootstrap_file_stores, retry_schedule, sync_files
 from tidemark.schemas import SYNC_STATE, VERSION_FEED
 from tidemark.session import run_folder
 from tidemark.sinks.blobs import read_blobs
@@ -24,14 +26,14 @@ def answers(spark, urls):
 class Mirror:
     """One set of stores, synced slice by slice."""
 
-    def __init__(self, spark, feed, state=()):
+    def __init__(self, spark, feed, state=(), waits=None):
         self.spark = spark
         self.stores = bootstrap_file_stores(spark, feed, spark.createDataFrame(list(state), SYNC_STATE), run_folder(spark, "progress-test"))
-        self.progress = FileProgress.under(spark, f"{self.stores.object_root}_progress")
+        self.progress = FileProgress.under(spark, f"{self.stores.object_root}_progress", waits)
 
-    def sync(self, rows, urls, fetcher=None):
+    def sync(self, rows, urls, fetcher=None, now=None):
         return sync_files(self.spark, versions(self.spark, rows), fetcher or answers(self.spark, urls), self.stores,
-                          watermark=files.Watermark(START * 1000, False), progress=self.progress)
+                          watermark=files.Watermark(START * 1000, False), progress=self.progress, now=now)
 
     def ends(self):
         """URL per version, bytes per object, and the stored stamp in seconds after the start."""
@@ -76,6 +78,23 @@ def test_a_failed_download_is_tried_again_and_holds_the_watermark(spark, whole):
     assert mirror.ends()[:2] == whole[:2] and mirror.progress.failures.read().count() == 0
 
 
+def test_a_failed_download_waits_longer_each_time_and_is_never_lost(spark, whole):
+    mirror = Mirror(spark, versions(spark, ROWS), waits=Waits(timedelta(hours=1), timedelta(hours=3)))
+    asked, begin = [], datetime(2025, 1, 1, tzinfo=timezone.utc)
+
+    def fetch(url):
+        # Made-up endpoint: one URL is down.
+        return (503, None) if url == "u2" else (200, url.encode())
+
+    for hour in (0, 1, 2, 3, 5):
+        mirror.sync(ROWS if hour == 0 else [], [], fetch, begin + timedelta(hours=hour))
+        [row] = retry_schedule(mirror.progress).withColumn("due", F.unix_seconds("next_try")).collect()
+        asked.append((row.Id, row.tries, (row.due - begin.timestamp()) / 3600))
+    assert asked == [("v2", 1, 1), ("v2", 2, 3), ("v2", 2, 3), ("v2", 3, 6), ("v2", 3, 6)] and mirror.ends()[2] == 1
+    mirror.sync([], URLS, now=begin + timedelta(hours=6))
+    assert mirror.ends()[:2] == whole[:2] and retry_schedule(mirror.progress).count() == 0
+
+
 @pytest.mark.parametrize("step", ["write_marks", "update_from", "held_back_watermark"])
 def test_a_run_that_stops_anywhere_can_be_repeated(spark, whole, monkeypatch, step):
     mirror = Mirror(spark, versions(spark, ROWS))

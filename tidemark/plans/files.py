@@ -13,7 +13,7 @@ the audit trail and the state count together.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -253,17 +253,22 @@ def retryable() -> Column:
     )
 
 
-def held_back_watermark(fetched_outcomes: DataFrame, stored: DataFrame) -> tuple[int | None, str | None, int | None]:
+def held_back_watermark(fetched_outcomes: DataFrame, stored: DataFrame,
+                        waiting: DataFrame | None = None) -> tuple[int | None, str | None, int | None]:
     """The stamp to store: greatest stored stamp below the earliest retryable failure.
 
     Failed downloads and failed writes are retried by the next run, so the
     watermark stays below them; a name that can never be stored is reported
-    but does not hold the feed back.
+    but does not hold the feed back.  ``waiting`` are earlier failures that this
+    run left for later.
 
     Returns ``(stamp_ms, record_id, earliest_failure_ms)``; the stamp is None
     when nothing qualifies.
     """
-    failure = fetched_outcomes.where(retryable()).agg(F.min("SystemModstamp").alias("f")).first()["f"]
+    failures = fetched_outcomes.where(retryable()).select("SystemModstamp")
+    if waiting is not None:
+        failures = failures.unionByName(waiting.select("SystemModstamp"))
+    failure = failures.agg(F.min("SystemModstamp").alias("f")).first()["f"]
     candidates = stored if failure is None else stored.where(F.col("SystemModstamp") < F.lit(failure))
     best = candidates.agg(F.min(F.struct((-F.col("SystemModstamp")).alias("neg"), F.col("Id").alias("rid"))).alias("b")).first()["b"]
     if best is None:
@@ -299,6 +304,8 @@ OBJECT_MARKS = T.StructType(
 )
 #: What a file sync needs of a feed row, and keeps of a row to try again.
 FILE_COLUMNS = ["Id", "ContentDocumentId", "Title", "FileExtension", "VersionDataUrl", "SystemModstamp"]
+#: What tells one change from another.
+CHANGE = ["Id", "SystemModstamp"]
 
 
 def newest_marks(rows: DataFrame, marks: KeyedTable, order: list[str]) -> DataFrame:
@@ -312,31 +319,64 @@ def write_marks(rows: DataFrame, marks: KeyedTable) -> None:
     marks.apply(rows.select(*marks.schema.names, F.lit("update").alias("action")))
 
 
+@dataclass(frozen=True)
+class Waits:
+    """How long a failed change waits for its next try: ``first``, then twice as long each time, up to ``most``."""
+
+    first: timedelta = timedelta(minutes=5)
+    most: timedelta = timedelta(days=1)
+
+    def after(self, tries: Column, now: datetime) -> Column:
+        """When a change that failed ``tries`` times, last at ``now``, is due again."""
+        seconds = F.least(self.first.total_seconds() * F.pow(F.lit(2.0), tries - 1), F.lit(self.most.total_seconds()))
+        return F.timestamp_seconds(F.lit(now.timestamp()) + seconds)
+
+
 @dataclass
 class FileProgress:
     """What a stream of file syncs remembers from one micro-batch to the next.
 
     ``documents`` and ``objects`` hold the change that each document's URL and
     each object's bytes come from, and ``failures`` the changes to try again with
-    their last error.
+    their last error, how often they were tried and when they are due.  Without
+    ``waits`` every run tries all of them.
     """
 
     documents: KeyedTable
     objects: KeyedTable
     failures: VersionedTable
+    waits: Waits | None = None
 
     @classmethod
-    def under(cls, spark: SparkSession, root: str) -> FileProgress:
+    def under(cls, spark: SparkSession, root: str, waits: Waits | None = None) -> FileProgress:
         return cls(
             KeyedTable(spark, f"{root}_documents", DOCUMENT_MARKS, "ContentDocumentId"),
             KeyedTable(spark, f"{root}_objects", OBJECT_MARKS, "blob_name"),
             VersionedTable(spark, f"{root}_failures", T.StructType(
-                [*(f for f in VERSION_FEED.fields if f.name in FILE_COLUMNS), T.StructField("DownloadError", T.StringType())])),
+                [*(f for f in VERSION_FEED.fields if f.name in FILE_COLUMNS), T.StructField("DownloadError", T.StringType()),
+                 T.StructField("tries", T.IntegerType()), T.StructField("next_try", T.TimestampType())])),
+            waits,
         )
 
     def tables(self) -> dict[str, VersionedTable]:
         return {"document_marks": self.documents, "object_marks": self.objects, "file_failures": self.failures}
 
+    def open_changes(self, feed: DataFrame, now: datetime) -> tuple[DataFrame, DataFrame]:
+        """The failures to try now and those that wait; a change that ``feed`` brings again is in neither."""
+        rows = self.failures.read().join(feed, CHANGE, "left_anti")
+        due = F.lit(True) if self.waits is None else F.coalesce(F.col("next_try") <= F.timestamp_seconds(F.lit(now.timestamp())), F.lit(True))
+        return rows.where(due), rows.where(~due)
+
+    def remember(self, tried: DataFrame, outcomes: DataFrame, waiting: DataFrame, now: datetime) -> None:
+        """Keep the changes that failed in this run, and those that still wait."""
+        failed = outcomes.where(retryable()).groupBy(*CHANGE).agg(F.max("DownloadError").alias("DownloadError"))
+        before = self.failures.read().groupBy(*CHANGE).agg(F.max("tries").alias("before"))
+        tries = (F.coalesce("before", F.lit(0)) + 1).cast("int")
+        again = F.lit(None).cast("timestamp") if self.waits is None else self.waits.after(F.col("tries"), now)
+        rows = tried.select(*FILE_COLUMNS).distinct().join(failed, CHANGE).join(before, CHANGE, "left")
+        rows = rows.withColumn("tries", tries).withColumn("next_try", again).drop("before")
+        self.failures.write(rows.unionByName(waiting))
+
 
 OUTCOME_SCHEMA = T.StructType(
     [
@@ -397,8 +437,8 @@ def sync_files(spark: SparkSession, feed: DataFrame, payloads: DataFrame | Fetch
     scan's lower bound.
 
     With ``progress``, URLs and objects only ever move to a newer change, and
-    failed changes are tried again and hold the watermark back until they
-    succeed.  So runs over slices of the feed, in any order and even repeated,
+    failed changes are tried again, once they are due, and hold the watermark back
+    until they succeed.  So runs over slices of the feed, in any order and even repeated,
     end as one run over all of it.
 
     ``refused`` is a condition on ``batch_id`` for batches whose URLs the table
@@ -419,10 +459,10 @@ def _sync_files(feed: DataFrame, payloads: DataFrame | Fetcher, stores: FileStor
     state = stores.state.read()
     if watermark is None:
         watermark = read_watermark(state, VERSION_FEED_NAME, initial)
-    feed = feed.select(*FILE_COLUMNS)
+    feed, waiting = feed.select(*FILE_COLUMNS), None
     if progress is not None:
-        again = progress.failures.read().select(*FILE_COLUMNS)
-        feed = feed.unionByName(again.join(feed, ["Id", "SystemModstamp"], "left_anti"))
+        due, waiting = progress.open_changes(feed, now)
+        feed = feed.unionByName(due.select(*FILE_COLUMNS))
     read = with_blob_names(version_read_rows(feed, watermark), account, container)
     if callable(payloads):
         status = download_files(read.where(~F.col("missing")), payloads, stores.object_root, container,
@@ -457,10 +497,9 @@ def _sync_files(feed: DataFrame, payloads: DataFrame | Fetcher, stores: FileStor
         raise
     outcomes = write_outcomes(refused)
 
-    stamp_ms, record_id, failure = held_back_watermark(outcomes, committed)
+    stamp_ms, record_id, failure = held_back_watermark(outcomes, committed, waiting)
     if progress is not None:
-        failed = outcomes.where(retryable()).groupBy("Id", "SystemModstamp").agg(F.max("DownloadError").alias("DownloadError"))
-        progress.failures.write(read.select(*FILE_COLUMNS).distinct().join(failed, ["Id", "SystemModstamp"]))
+        progress.remember(read, outcomes, waiting, now)
     if stamp_ms is not None:
         stores.state.write(advance_watermark(state, VERSION_FEED_NAME, stamp_ms * 1000, record_id, now))
     return FileSyncResult(stores.table.read_actions(), stores.state.read(), outcomes, file_summary(outcomes, affected),
@@ -479,6 +518,11 @@ def open_failures(progress: FileProgress) -> DataFrame:
         "Id", "SystemModstamp", "ContentDocumentId", "VersionDataUrl", "DownloadError", F.timestamp_millis("since").alias("failing_since"))
 
 
+def retry_schedule(progress: FileProgress) -> DataFrame:
+    """Every change that failed at its last try, how often it was tried, and when it is due again."""
+    return progress.failures.read().select("Id", "SystemModstamp", "VersionDataUrl", "DownloadError", "tries", "next_try")
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of tables.
 # ---------------------------------------------------------------------------

@@ -17,15 +17,19 @@ absorbs late and repeated rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators.watermark import Watermark, read_watermark
-from tidemark.plans.files import FileProgress, FileStores, sync_files
+from tidemark.operators.watermark import Watermark, read_watermark, run_time
+from tidemark.plans.files import FileProgress, FileStores, FileSyncResult, Waits, sync_files
 from tidemark.plans.links import LinkStores, sync_links
 from tidemark.schemas import DEFAULT_INITIAL_STAMP, LINK_FEED, LINK_FEED_NAME, VERSION_FEED, VERSION_FEED_NAME
 from tidemark.sinks.storage import VersionedTable
+from tidemark.sources.payloads import Fetcher
 
 _BASE_SCHEMA = T.StructType(
     [T.StructField("feed", T.StringType()), T.StructField("micros", T.LongType()),
@@ -78,22 +82,27 @@ def sync_links_stream(spark: SparkSession, stream: DataFrame, stores: LinkStores
     return _run(stream, handle, checkpoint, available_now, processing_time)
 
 
-def stream_progress(spark: SparkSession, stores: FileStores) -> FileProgress:
+def stream_progress(spark: SparkSession, stores: FileStores, waits: Waits | None = None) -> FileProgress:
     """What the stream of file syncs over these stores remembers."""
-    progress = FileProgress.under(spark, f"{stores.object_root}_progress")
+    progress = FileProgress.under(spark, f"{stores.object_root}_progress", waits)
     stores.commits.include(progress.tables())
     return progress
 
 
-def sync_files_stream(spark: SparkSession, stream: DataFrame, payloads: DataFrame, stores: FileStores,
+def sync_files_stream(spark: SparkSession, stream: DataFrame, payloads: DataFrame | Fetcher, stores: FileStores,
                       checkpoint: str, initial: str = DEFAULT_INITIAL_STAMP, available_now: bool = True,
-                      processing_time: str | None = None):
-    """Start the streaming file sync; returns the ``StreamingQuery``."""
+                      processing_time: str | None = None, waits: Waits | None = None,
+                      clock: Callable[[], datetime] = run_time):
+    """Start the streaming file sync; returns the ``StreamingQuery``.
+
+    A failed change is tried again in every micro-batch or, with ``waits``, in
+    the first one after it is due by the ``clock``.
+    """
     bound = start_bound(spark, checkpoint, stores.state.read(), VERSION_FEED_NAME, initial)
-    progress = stream_progress(spark, stores)
+    progress = stream_progress(spark, stores, waits)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sync_files(spark, batch.select(*[f.name for f in VERSION_FEED.fields]), payloads, stores,
+        sync_files(spark, batch.select(*[f.name for f in VERSION_FEED.fields]), payloads, stores, now=clock(),
                    watermark=bound, progress=progress, micro_batch=batch_id)
 
     for table in (stores.table, progress.documents, progress.objects):
@@ -101,6 +110,18 @@ def sync_files_stream(spark: SparkSession, stream: DataFrame, payloads: DataFram
     return _run(stream, handle, checkpoint, available_now, processing_time)
 
 
+def retry_files(spark: SparkSession, payloads: DataFrame | Fetcher, stores: FileStores, checkpoint: str,
+                initial: str = DEFAULT_INITIAL_STAMP, waits: Waits | None = None, now: datetime | None = None) -> FileSyncResult:
+    """Try the failed changes of a stopped stream that are due, though no new ones have arrived.
+
+    A stream has no micro-batch without new files.  The stores have one writer,
+    so call this between two starts of the stream.
+    """
+    bound = start_bound(spark, checkpoint, stores.state.read(), VERSION_FEED_NAME, initial)
+    return sync_files(spark, spark.createDataFrame([], VERSION_FEED), payloads, stores, now=now, watermark=bound,
+                      progress=stream_progress(spark, stores, waits))
+
+
 def stream_outcomes(outcomes: VersionedTable) -> DataFrame:
     """Every micro-batch's audit rows; of a micro-batch that ran again, only those of its last run."""
     if not outcomes.versions():
