@@ -8,6 +8,7 @@ from tidemark.plans.files import FileProgress, Waits, bootstrap_file_stores, ret
 from tidemark.schemas import SYNC_STATE, VERSION_FEED
 from tidemark.session import run_folder
 from tidemark.sinks.blobs import read_blobs
+from tidemark.streaming.syncs import retry_files, start_bound
 
 START = 1_735_700_000_000
 
@@ -95,6 +96,16 @@ def test_a_failed_download_waits_longer_each_time_and_is_never_lost(spark, whole
     assert mirror.ends()[:2] == whole[:2] and retry_schedule(mirror.progress).count() == 0
 
 
+def test_a_late_change_that_failed_is_tried_without_new_ones(spark, whole):
+    mirror = Mirror(spark, versions(spark, ROWS))
+    checkpoint = f"{mirror.stores.object_root}_checkpoint"
+    start_bound(spark, checkpoint, mirror.stores.state.read(), files.VERSION_FEED_NAME, files.DEFAULT_INITIAL_STAMP)
+    mirror.sync(ROWS[3:], URLS)
+    mirror.sync(ROWS[:3], ["u1", "u3"])
+    retry_files(spark, answers(spark, URLS), mirror.stores, checkpoint)
+    assert mirror.ends()[:2] == whole[:2]
+
+
 @pytest.mark.parametrize("step", ["write_marks", "update_from", "held_back_watermark"])
 def test_a_run_that_stops_anywhere_can_be_repeated(spark, whole, monkeypatch, step):
     mirror = Mirror(spark, versions(spark, ROWS))
