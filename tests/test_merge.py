@@ -4,7 +4,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators.merge import insert_missing, latest_per_key, merge_newer, update_from, upsert
+from tidemark.operators.merge import insert_missing, latest_per_key, merge_newer, newer_changes, possible_matches, update_from, upsert
 from tidemark.operators.validate import constraint_flags
 
 SCHEMA = "Id string, stamp int, value string, deleted boolean"
@@ -123,3 +123,38 @@ def test_upsert_and_insert_missing(spark):
 def test_latest_per_key_puts_null_order_lowest(spark):
     df = spark.createDataFrame([("a", None, "n"), ("a", 1, "one")], "k string, s int, v string")
     assert latest_per_key(df, ["k"], ["s"]).first()["v"] == "one"
+
+
+def test_possible_matches_keeps_all_matches_and_few_others(spark):
+    stored = spark.range(20_000).selectExpr("concat('k', id) Id", "id n").union(spark.createDataFrame([(None, 1)], "Id string, n long"))
+    changes = spark.createDataFrame([(f"k{i}",) for i in range(0, 40_000, 100)] * 2 + [(None,)], "Id string")
+    wanted = {f"k{i}" for i in range(0, 20_000, 100)}
+    for bits, most in ((1 << 26, 5), (1 << 12, 4_000), (64, 20_000)):
+        got = {r.Id for r in possible_matches(stored, changes, "Id", bits).collect()}
+        assert wanted <= got and len(got - wanted) <= most and None not in got
+    assert possible_matches(stored, changes.limit(0), "Id").count() == 0
+
+
+def test_possible_matches_leaves_keys_of_other_types_alone(spark):
+    stored, source = spark.createDataFrame([(5, 1)], "k int, s int"), spark.createDataFrame([(5, 2), (6, 2)], "k long, s int")
+    assert possible_matches(stored, source, "k").count() == 1
+    assert sorted((r.k, r.s, r.action) for r in insert_missing(stored, source, "k").collect()) == [(5, 1, "keep"), (6, 2, "insert")]
+
+
+def test_few_changes_shuffle_few_stored_rows(spark, skew_settings):
+    stored = spark.range(0, 50_000, 1, 4).selectExpr("concat('k', id) Id", "1 stamp").checkpoint()
+    changes = spark.createDataFrame([("k7", 2), ("k8", 1), ("new", 1)], "Id string, stamp int").checkpoint()
+    found = newer_changes(stored, changes, "Id", "stamp")
+    assert {(r.Id, r.action) for r in found.collect()} == {("k7", "update"), ("new", "insert")}
+    plan = found._jdf.queryExecution().executedPlan()
+    written, nodes = [], [plan]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif "QueryStage" in node.nodeName():
+            nodes.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            written.append(node.metrics().apply("shuffleRecordsWritten").value())
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    assert written and max(written) < 20

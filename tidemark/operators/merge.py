@@ -4,8 +4,9 @@ Each returns the new table plus an ``action`` column (``insert``, ``update`` or
 ``keep``).  A match is decided by a marker column, never by coalescing values,
 because a NULL in the source must overwrite a target value.
 
-Joins carry no hints: Spark broadcasts a side that its sizes show to be small,
-and otherwise shuffles both sides and splits skewed keys.
+Joins of whole rows carry no hints: Spark broadcasts a side that its sizes show
+to be small, and otherwise shuffles both sides and splits skewed keys.  Stored
+rows that no change can match are set aside first, by :func:`possible_matches`.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 _T = "__tm_in_target"
 _S = "__tm_in_source"
 
+#: Bits of a key filter.  It is broadcast as at most a 64th as many rows of two numbers.
+FILTER_BITS = 1 << 26
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -31,6 +35,24 @@ def apart(key: Column) -> Column:
     return F.concat(key, F.lit(""))
 
 
+def possible_matches(rows: DataFrame, others: DataFrame, key: str, bits: int = FILTER_BITS) -> DataFrame:
+    """The ``rows`` whose ``key`` may be among those of ``others``, found without a shuffle of ``rows``.
+
+    The keys of ``others`` set one of ``bits`` bits each, and a row stays if its
+    key's bit is set: all that match do, and of the rest about one in ``bits`` for
+    every key of ``others``.  Rows without a key go.  Keys of two different types
+    can be equal with different hashes, so then all rows stay.
+    """
+    if rows.schema[key].dataType != others.schema[key].dataType:
+        return rows
+    place = F.pmod(F.xxhash64(F.col(key)), F.lit(bits))
+    word, bit = F.shiftright(place, 6), F.pmod(place, F.lit(64)).cast("int")
+    marks = others.where(F.col(key).isNotNull()).select(word.alias("__tm_word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("__tm_bits"))
+    marks = marks.groupBy("__tm_word").agg(F.bit_or("__tm_bits").alias("__tm_bits"))
+    is_set = F.call_function("getbit", F.col("__tm_bits"), bit) == 1
+    return rows.where(F.col(key).isNotNull()).join(F.broadcast(marks), (word == F.col("__tm_word")) & is_set, "left_semi")
+
+
 def latest_per_key(df: DataFrame, key: list[str], order: list[Column | str],
                    count_as: str | None = None) -> DataFrame:
     """One row per key: the row with the greatest ``order`` (NULLs lowest).
@@ -77,9 +99,9 @@ def merge_newer(target: DataFrame, changes: DataFrame, key: str, stamp: str) ->
 def newer_changes(stored: DataFrame, changes: DataFrame, key: str, stamp: str) -> DataFrame:
     """The changes that :func:`merge_newer` would insert or update, with their ``action``.
 
-    Of the stored rows only the key and the stamp are needed.
+    Of the stored rows only the key and the stamp are needed, and only of those that a change may match.
     """
-    known = stored.select(apart(F.col(key)).alias("__tm_key"), F.col(stamp).alias("__tm_stamp"), F.lit(True).alias(_T))
+    known = possible_matches(stored.select(key, stamp), changes, key).select(apart(F.col(key)).alias("__tm_key"), F.col(stamp).alias("__tm_stamp"), F.lit(True).alias(_T))
     joined = changes.join(known, F.col(key) == F.col("__tm_key"), "left")
     return joined.where(F.col(_T).isNull() | (F.col("__tm_stamp") < F.col(stamp))).select(
         *changes.columns, F.when(F.col(_T).isNull(), "insert").otherwise("update").alias("action"))
@@ -130,7 +152,7 @@ def upsert(target: DataFrame, source: DataFrame, key: str,
 
 def insert_missing(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Insert source rows whose key is absent from the target; stored rows stay."""
-    new = source.select(*target.columns).join(target.select(key), key, "left_anti")
+    new = source.select(*target.columns).join(possible_matches(target.select(key), source, key), key, "left_anti")
     return target.withColumn("action", F.lit("keep")).unionByName(
         new.withColumn("action", F.lit("insert"))
     )

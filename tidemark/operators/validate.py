@@ -14,7 +14,7 @@ from tidemark.functions.parsing import (
     failed,
     parser_for,
 )
-from tidemark.operators.merge import apart
+from tidemark.operators.merge import apart, possible_matches
 from tidemark.schemas import max_length
 
 ERROR_TYPE = T.ArrayType(
@@ -124,8 +124,8 @@ def constraint_flags(df: DataFrame, schema: T.StructType, key: str,
     """
     keys = df.select(F.col(key).alias("__tm_key"), F.lit(1).alias("__tm_copies"), F.lit(False).alias("__tm_present"))
     if existing_keys is not None:
-        # Of the stored keys only those among the rows matter; Spark broadcasts the rows' keys if they are few.
-        existing_keys = existing_keys.join(df.select(key), key, "left_semi")
+        # Of the stored keys only those among the rows matter.
+        existing_keys = possible_matches(existing_keys.select(key), df, key)
         keys = keys.unionByName(existing_keys.select(
             F.col(key).alias("__tm_key"), F.lit(0).alias("__tm_copies"), F.lit(True).alias("__tm_present")))
     broken = (
