@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.ordinal import preview
+from tidemark.operators.watermark import Watermark
 from tidemark.operators.validate import check_constraints, constraint_flags, require_fields
 from tidemark.plans import contacts, links
 from tidemark.plans.links import bootstrap_link_stores, sync_links
@@ -118,3 +119,15 @@ def test_constraints_and_load_summary_of_made_up_contacts(spark):
     assert tuple(contacts.load_summary(checked).first()) == (7, 1, 6, 1, 5)
     broken = {(r.Id, r.kind, r.column, r.n_rows) for r in check_constraints(constraint_flags(checked.select(*CONTACT_COLUMNS), CONTACT, "Id", known), "Id").collect()}
     assert broken == {("2", "duplicate_in_input", None, 2), ("3", "exists_in_target", None, 1), (None, "null_key", None, 1), ("4", "too_long", "LastName", 1)}
+
+
+def test_a_stamp_is_parsed_once_for_all_filters_and_columns(spark, capsys):
+    texts = ["1735689600000", " 1735689600000 ", "1735689600000.5", "1.7356896e12", "253402300800000", "-1000", "12\n", "n/a", None]
+    changes = feed(spark, [(f"{i}", "d", text, "1") for i, text in enumerate(texts)])
+    prepared = links.prepare_link_feed(changes)
+    half = dt.timedelta(microseconds=500)
+    assert {int(r.Id): r.stamp for r in prepared.collect()} == {
+        0: START, 1: START, 2: START + half, 3: START, 4: None, 5: dt.datetime(1969, 12, 31, 23, 59, 59), 6: None, 7: None, 8: None}
+    capsys.readouterr()
+    links.read_rows(prepared, Watermark(0, True)).where("usable").select("Id", "stamp").explain()
+    assert capsys.readouterr().out.count("timestampadd") == 1
