@@ -114,3 +114,13 @@ def test_old_folders_of_a_stream_are_removed(spark, table):
     root = table.root.removeprefix("file:")
     held = [v for v in os.listdir(root) if bucket in os.listdir(f"{root}/{v}")]
     assert len(held) <= table.MOST_CHANGES + 3
+
+
+def test_the_last_changes_are_read_without_the_other_rows(spark, table):
+    assert table.last_changes().count() == 0
+    change(spark, table, ("d1", "r1", "1", "update"), ("d99", "new", "1", "insert"), ("d2", "r2", None, "delete"))
+    got = table.last_changes()
+    assert {(r.id, r.action) for r in got.collect()} == {("r1", "update"), ("new", "insert")}
+    assert all(f"/v{table.current_version():08d}/" in file for file in got.inputFiles())
+    change(spark, table)
+    assert table.last_changes().count() == 0
