@@ -158,3 +158,11 @@ def test_few_changes_shuffle_few_stored_rows(spark, skew_settings):
             written.append(node.metrics().apply("shuffleRecordsWritten").value())
         nodes += [node.children().apply(i) for i in range(node.children().size())]
     assert written and max(written) < 20
+
+
+def test_newer_changes_take_their_keys_from_other_rows(spark):
+    stored = spark.createDataFrame([("a", 1), ("b", 5), ("z", 1)], "Id string, at int")
+    feed = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), ("c", 1), ("d", 1)], "Id string, at int")
+    changes = latest_per_key(feed.where("Id != 'd'"), ["Id"], ["at"])
+    found = newer_changes(stored, changes, "Id", "at", feed)
+    assert {tuple(r) for r in found.collect()} == {("a", 2, "update"), ("c", 1, "insert")}
