@@ -9,7 +9,7 @@ from tidemark.functions.stamps import to_utc
 from tidemark.schemas import CONTACT, CONTENT_DOCUMENT_LINK, SYNC_STATE
 from tidemark.sinks.tables import ensure_table
 from tidemark.sources.feeds import read_csv_text
-from tidemark.sources.payloads import fetch_with
+from tidemark.sources.payloads import fetch_recorded, fetch_with
 
 
 def test_csv_text_keeps_quoted_newlines_doubled_quotes_and_padding(spark):
@@ -101,3 +101,13 @@ def test_json_feed_reads_loosely_and_fails_on_malformed_lines(spark):
         f.write('{"Id": "l3", "SystemModstamp": \n')
     with pytest.raises(Exception):
         read_json_feed(spark, folder, LINK_FEED).collect()
+
+
+def test_recorded_responses_are_joined_without_the_driver(spark, capsys):
+    rows = spark.createDataFrame([("a", "u"), ("b", "x")], "Id string, url string")
+    answers = spark.createDataFrame([("u", 200, b"1")], "url string, HttpStatus int, Content binary")
+    fetched = fetch_recorded(rows, "url", answers)
+    assert {r.Id: r.DownloadError is None for r in fetched.collect()} == {"a": True, "b": False}
+    capsys.readouterr()
+    fetched.explain()
+    assert "Broadcast" not in capsys.readouterr().out
