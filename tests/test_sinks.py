@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.plans.exports import read_chunks, write_csv_chunks
-from tidemark.session import run_folder
+from tidemark.session import run_folder, task_count
 from tidemark.sinks.blobs import arrow_uri, filesystem_of, object_digests, read_blobs, write_blobs
 
 
@@ -70,3 +70,13 @@ def test_empty_input_writes_no_chunk(spark):
     root = run_folder(spark, "chunk-empty")
     assert write_csv_chunks(df, root, "e", [F.col("Id")], "Id", 10).count() == 0
     assert not os.path.exists(os.path.join(root.replace("file:", ""), "e_chunks"))
+
+
+def test_digests_of_stored_objects_are_dealt_to_all_tasks(spark):
+    root = run_folder(spark, "digest-test")
+    write_blobs(spark.createDataFrame([("a", b"1"), ("b", b"")], "name string, body binary"), "name", "body", root, "files").count()
+    names = spark.createDataFrame([("a",), ("b",), ("gone",)], "blob_name string").coalesce(1)
+    digests = object_digests(names, root, "files")
+    assert {(r.blob_name, r.size_bytes, r.md5) for r in digests.collect()} == {
+        ("a", 1, hashlib.md5(b"1").hexdigest()), ("b", 0, hashlib.md5(b"").hexdigest())}
+    assert digests.rdd.getNumPartitions() == task_count(spark)
