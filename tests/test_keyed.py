@@ -55,6 +55,18 @@ def test_the_newest_change_counts_and_full_buckets_are_written_anew(spark, table
     assert max(len(parts) for parts in table.layout(table.current_version()).values()) <= table.MOST_CHANGES + 1
 
 
+def test_rows_of_some_keys_are_found_without_the_driver(spark, table, capsys):
+    change(spark, table, ("d1", "r1", "1", "update"), ("d2", "r2", "1", "update"), ("d1", "r21", None, "delete"))
+    change(spark, table, ("d1", "r1", "2", "update"), ("d99", "new", "2", "insert"))
+    keys = spark.createDataFrame([("d1",), ("d1",), ("d99",), ("none",), (None,)], "doc string")
+    rows = table.rows_of(keys)
+    assert rows.columns == ["doc", "id", "note"]
+    assert notes(rows) == {"r1": ("d1", "2"), "r41": ("d1", "0"), "new": ("d99", "2")}
+    capsys.readouterr()
+    rows.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_a_row_can_move_to_another_key_or_go(spark, table):
     wanted = notes(table.read())
     assert change(spark, table, ("d1", "r1", None, "delete"), ("d7", "r1", "moved", "insert"), ("d2", "r2", None, "delete")) == 1
