@@ -131,3 +131,12 @@ def test_a_stamp_is_parsed_once_for_all_filters_and_columns(spark, capsys):
     capsys.readouterr()
     links.read_rows(prepared, Watermark(0, True)).where("usable").select("Id", "stamp").explain()
     assert capsys.readouterr().out.count("timestampadd") == 1
+
+
+def test_the_last_batch_is_found_without_putting_the_changes_in_order(spark, small, monkeypatch):
+    number, numbered = links.number_changes, []
+    monkeypatch.setattr(links, "number_changes", lambda changes: numbered.append(changes) or number(changes))
+    rows = links.link_sync_buckets_job(spark, small).collect()
+    assert len(numbered) == 2  # once in each of the two syncs
+    assert 1 <= sum(r.action != "keep" for r in rows) <= links.BATCH_SIZE
+    assert {r.bucket for r in rows if r.rewritten} == {r.bucket for r in rows if r.action != "keep"}
