@@ -136,3 +136,23 @@ def test_the_last_changes_are_read_without_the_other_rows(spark, table):
     assert all(f"/v{table.current_version():08d}/" in file for file in got.inputFiles())
     change(spark, table)
     assert table.last_changes().count() == 0
+
+
+def test_stamps_of_a_table_with_many_changes_are_read_without_a_shuffle(spark, table, capsys):
+    change(spark, table, ("d1", "r1", "1", "update"), ("d2", "r2", "1", "update"))
+    change(spark, table, ("d1", "r1", "2", "update"), ("d99", "new", "2", "insert"))
+    found = table.read_with_past(["id", "note"], table.buckets_of(table.read()))
+    assert {r.id: r.note for r in found.groupBy("id").agg(F.max("note").alias("note")).collect()} == {
+        key: note for key, (_, note) in notes(table.read()).items()}
+    assert sorted(r.note for r in found.where("id = 'r1'").collect()) == ["0", "1", "2"]
+    capsys.readouterr()
+    found.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_buckets_are_found_however_many_rows_share_one(spark, table):
+    rows = spark.range(0, 3_000, 1, 4).select(F.when(F.col("id") < 2_990, "d1").otherwise(F.concat(F.lit("d"), "id")).alias("doc"))
+    wanted = sorted({r[0] for r in rows.select(table.bucket(F.col("doc"))).collect()})
+    assert 1 < len(wanted) and table.buckets_of(rows) == wanted
+    assert table.buckets_of(rows.limit(5)) == [rows.limit(1).select(table.bucket(F.col("doc"))).first()[0]]
+    assert table.buckets_of(rows.limit(0)) == []

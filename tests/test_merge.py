@@ -4,7 +4,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators.merge import insert_missing, latest_per_key, merge_newer, newer_changes, possible_matches, update_from, upsert
+from tidemark.operators.merge import insert_missing, latest_per_key, merge_newer, newer_changes, newest_changes, possible_matches, update_from, upsert
 from tidemark.operators.validate import constraint_flags
 
 SCHEMA = "Id string, stamp int, value string, deleted boolean"
@@ -166,3 +166,15 @@ def test_newer_changes_take_their_keys_from_other_rows(spark):
     changes = latest_per_key(feed.where("Id != 'd'"), ["Id"], ["at"])
     found = newer_changes(stored, changes, "Id", "at", feed)
     assert {tuple(r) for r in found.collect()} == {("a", 2, "update"), ("c", 1, "insert")}
+
+
+def test_newest_changes_agree_with_a_merge(spark):
+    stored = [("a", 1, "old", False), ("b", 5, "old", False), ("c", 3, "old", False), ("d", None, "old", False), ("z", 1, "old", False)]
+    feed = [("a", 2, "x", False), ("a", 4, "y", True), ("b", 4, "x", False), ("c", 3, "x", False), ("d", 9, "x", False),
+            ("e", None, "x", False), ("f", 1, "x", False), ("f", 2, None, False), (None, 1, "x", False)]
+    found = newest_changes(table(spark, stored), table(spark, feed), "Id", "stamp")
+    assert as_dict(found) == {k: v for k, v in run_merge(spark, stored, feed).items() if v[3] != "keep"}
+    assert as_dict(found) == {"a": (4, "y", True, "update"), "e": (None, "x", False, "insert"), "f": (2, None, False, "insert"), None: (1, "x", False, "insert")}
+    # Earlier stamps of a stored row change nothing.
+    past = table(spark, stored + [("b", 2, "older", False)])
+    assert as_dict(newest_changes(past, table(spark, feed), "Id", "stamp")) == as_dict(found)

@@ -28,7 +28,7 @@ from tidemark.operators.watermark import Watermark, read_watermark, run_time
 from tidemark.plans.files import FileProgress, FileStores, FileSyncResult, Waits, sync_files
 from tidemark.plans.links import LinkStores, sync_links
 from tidemark.schemas import DEFAULT_INITIAL_STAMP, LINK_FEED, LINK_FEED_NAME, VERSION_FEED, VERSION_FEED_NAME
-from tidemark.sinks.storage import VersionedTable
+from tidemark.sinks.storage import VersionedTable, version_of_file
 from tidemark.sources.payloads import Fetcher
 
 _BASE_SCHEMA = T.StructType(
@@ -127,7 +127,7 @@ def stream_outcomes(outcomes: VersionedTable) -> DataFrame:
     if not outcomes.versions():
         return outcomes.read()
     rows = outcomes.spark.read.schema(outcomes.schema).parquet(f"{outcomes.root}/v*")
-    rows = rows.withColumn("version", F.regexp_extract("_metadata.file_path", r"/v(\d+)/[^/]*$", 1))
+    rows = rows.withColumn("version", version_of_file(2))
     last = rows.groupBy("micro_batch").agg(F.max("version").alias("version"))
     # One row per micro-batch.
     return rows.join(last, ["micro_batch", "version"]).drop("version").select(*outcomes.schema.names)
