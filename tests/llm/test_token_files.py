@@ -63,6 +63,25 @@ def test_remembered_words_stay_right_when_others_are_forgotten(monkeypatch):
         assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [library.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_only_new_pieces_of_new_words_are_encoded(monkeypatch):
+    with open(PATH, encoding="utf-8") as file:
+        encoder = wavelet.WordEncoder(file.read())
+    encoder(pa.array(["alpha beta"]))
+    asked, encode = [], encoder.pieces.encode
+    monkeypatch.setattr(encoder.pieces, "encode", lambda pieces: asked.append(pieces.to_pylist()) or encode(pieces))
+    encoder(pa.array(["Beta-alpha, GAMMA alpha", "gamma!?"]))
+    assert asked == [["gamma"]]
+
+
+def test_long_words_are_forgotten_sooner(monkeypatch):
+    monkeypatch.setattr(wavelet, "REMEMBERED", 100)
+    with open(PATH, encoding="utf-8") as file:
+        encoder = wavelet.WordEncoder(file.read())
+    for n in range(20):
+        encoder(pa.array([f"{n}" * 5000]))
+    assert encoder.words.strings.nbytes < 30_000
+
+
 def test_starts_run_over_all_files(spark):
     files = spark.createDataFrame([("b", 5), ("a", 3), ("c", 1)], "name string, tokens long")
     assert {r.name: r.before for r in wavelet.corpus_starts(files).collect()} == {"a": 0, "b": 3, "c": 8}

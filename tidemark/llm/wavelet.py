@@ -13,11 +13,10 @@ sort in the same order.
 from __future__ import annotations
 
 import io
-import re
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import cache
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidemark.llm.bpe import byte_letters
-from tidemark.llm.text import PIECE_BYTES, Numbers, map_pieces, pieces, ragged, whole_texts
+from tidemark.llm.text import PIECE_BYTES, map_pieces, pieces, ragged, whole_texts
 from tidemark.sinks.blobs import filesystem_of, put_object, read_blobs
 from tidemark.sinks.storage import make_dirs, qualify
 
@@ -37,8 +36,10 @@ from tidemark.sinks.storage import make_dirs, qualify
 BLOCK = 512
 #: Tokens after which a task begins a new file.
 FILE_TOKENS = 1 << 21
-#: Distinct words that a worker remembers.
+#: Distinct words, and pieces of words, that a worker remembers.
 REMEMBERED = 1 << 19
+#: Bytes that a remembered string may take on average.
+STRING_BYTES = 64
 #: Stands for a missing id in a token file.
 NO_ID = -(1 << 63)
 #: New words encoded at a time.
@@ -123,10 +124,11 @@ class WaveletMatrix:
         """The whole sequence, restored from the last plane up."""
         rest = np.zeros(self.length, dtype=np.uint16 if len(self.planes) <= 16 else np.uint32)
         for level in reversed(range(len(self.planes))):
-            ones = np.unpackbits(self.planes[level], count=self.length).astype(bool)
+            ones = np.unpackbits(self.planes[level], count=self.length).view(bool)
+            rest[self.zeros[level]:] |= rest.dtype.type(1 << (len(self.planes) - 1 - level))
             above = np.empty_like(rest)
-            above[~ones] = rest[:self.zeros[level]]
-            above[ones] = rest[self.zeros[level]:] | rest.dtype.type(1 << (len(self.planes) - 1 - level))
+            above[np.flatnonzero(~ones)] = rest[:self.zeros[level]]
+            above[np.flatnonzero(ones)] = rest[self.zeros[level]:]
             rest = above
         return rest
 
@@ -148,80 +150,103 @@ def from_file(content: bytes) -> tuple[np.ndarray, np.ndarray, WaveletMatrix]:
 
 
 #: Words whose pieces are encoded on their own: ASCII without ``'`` and ``<``, and the letters of Latin-1.
-SIMPLE = re.compile("[!-&(-;=-~À-ÖØ-öø-ÿ]+")
+SIMPLE = "^[!-&(-;=-~À-ÖØ-öø-ÿ]+$"
 #: Their pieces once in lower case: runs of letters, single digits, and runs of signs.
-PIECES = re.compile("[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+PIECES = "([a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+)"
 #: The characters that stand for the bytes of other letters in the vocabulary.
 LETTERS = byte_letters()
 #: Words that show whether a tokenizer cuts and encodes words in this way.
 PROBES = ["Word", "WORD,", "Straße-12", "a_b!?", "ÉTÉ...", "x1y22", "(The)", "über", "--", "7"]
 
+#: The ids of some strings in a row, and how many each has.
+Encoded = tuple[np.ndarray, np.ndarray]
 
-class WordEncoder:
-    """Token ids of texts by a tokenizer that treats words between white space on their own.
 
-    Each word is encoded once, and so is each piece of the words.
-    """
+def joined(found: Iterable[list[int]]) -> Encoded:
+    found = list(found)
+    lengths = np.fromiter(map(len, found), np.int64, len(found))
+    return np.fromiter(chain.from_iterable(found), np.int32, lengths.sum()), lengths
 
-    def __init__(self, tokenizer: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.pieces: dict[str, list[int]] = {}
-        self.simple = all(self.by_pieces(word) == self.tokenizer.encode(word, add_special_tokens=False).ids for word in PROBES)
-        self.numbers, self.ids, self.lengths, self.uses = Numbers(), np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
-
-    def by_pieces(self, word: str) -> list[int]:
-        """The ids of a simple word."""
-        ids = []
-        for piece in PIECES.findall(word.lower()):
-            known = self.pieces.get(piece)
-            if known is None:
-                text = piece if piece.isascii() else "".join(LETTERS[b] for b in piece.encode())
-                known = self.pieces[piece] = [token.id for token in self.tokenizer.model.tokenize(text)]
-            ids += known
-        return ids
+
+class Remembered:
+    """Strings with their token ids, which ``encode`` finds when a string is new."""
+
+    def __init__(self, encode: Callable[[pa.Array], Encoded]):
+        self.encode, self.strings = encode, pa.array([], pa.large_string())
+        self.ids, self.lengths, self.uses = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
 
     def forget(self) -> None:
-        """Keep only the words that were used most, a quarter of those remembered."""
-        kept = np.sort(np.argsort(-self.uses, kind="stable")[:REMEMBERED // 4])
-        words = list(self.numbers)
+        """Keep only the quarter of the strings that was used most."""
+        kept = np.sort(np.argsort(-self.uses, kind="stable")[:len(self.uses) // 4])
         begin, lengths = np.cumsum(self.lengths) - self.lengths, self.lengths[kept]
         self.ids, self.lengths, self.uses = self.ids[ragged(begin[kept], lengths)], lengths, np.zeros(len(kept), dtype=np.int64)
-        self.numbers = Numbers((words[old], new) for new, old in enumerate(kept.tolist()))
-        self.pieces.clear()
-
-    def learn(self, words: list[bytes]) -> None:
-        """Encode new words, in the order of their numbers."""
-        ids, lengths = [self.ids], [self.lengths]
-        for at in range(0, len(words), TOGETHER):
-            texts = [word.decode() for word in words[at:at + TOGETHER]]
-            found = [self.by_pieces(text) if self.simple and SIMPLE.fullmatch(text) else None for text in texts]
-            others = [number for number, known in enumerate(found) if known is None]
-            encoded = self.tokenizer.encode_batch_fast([texts[n] for n in others], add_special_tokens=False)
-            for number, encoding in zip(others, encoded):
-                found[number] = encoding.ids
-            lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
-            ids.append(np.fromiter(chain.from_iterable(found), np.int32, lengths[-1].sum()))
-        self.ids, self.lengths = np.concatenate(ids), np.concatenate(lengths)
-
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and how many each text has."""
-        if len(self.numbers) > REMEMBERED:
+        self.strings = self.strings.take(pa.array(kept))
+
+    def __call__(self, lists: pa.Array) -> Encoded:
+        """The ids of all strings in a row, and how many each list of strings has."""
+        if max(len(self.strings), self.strings.nbytes // STRING_BYTES) > REMEMBERED:
             self.forget()
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        numbers = self.numbers.of(coded.dictionary.cast(pa.binary()).to_pylist())
-        self.learn(list(islice(self.numbers, len(self.lengths), None)))
-        self.uses = np.concatenate([self.uses, np.zeros(len(self.lengths) - len(self.uses), dtype=np.int64)])
+        coded = lists.flatten().dictionary_encode()
+        strings = coded.dictionary.cast(pa.large_string())
+        numbers = pc.index_in(strings, self.strings).fill_null(-1).to_numpy().astype(np.int64)
+        new = numbers < 0
+        numbers[new] = len(self.strings) + np.arange(new.sum())
+        unknown = strings.filter(pa.array(new))
+        ids, lengths = self.encode(unknown)
+        self.strings = pa.concat_arrays([self.strings, unknown])
+        self.ids, self.lengths = np.concatenate([self.ids, ids]), np.concatenate([self.lengths, lengths])
+        self.uses = np.concatenate([self.uses, np.zeros(len(lengths), dtype=np.int64)])
         self.uses[numbers] += 1
         used = numbers[coded.indices.to_numpy()]
         lengths = self.lengths[used]
         totals = np.concatenate([[0], np.cumsum(lengths)])
-        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(words).to_numpy())])
+        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])
         return self.ids[ragged((np.cumsum(self.lengths) - self.lengths)[used], lengths)], np.diff(totals[ends])
 
 
+class WordEncoder:
+    """Token ids of texts by a tokenizer that treats words between white space on their own.
+
+    Each word is encoded once, and so is each piece of the words.
+    """
+
+    def __init__(self, tokenizer: str):
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.words, self.pieces = Remembered(self.by_word), Remembered(self.by_piece)
+        ids, lengths = self.by_pieces(pa.array(PROBES))
+        whole, wanted = self.by_library(PROBES)
+        self.simple = np.array_equal(lengths, wanted) and np.array_equal(ids, whole)
+
+    def by_library(self, words: list[str]) -> Encoded:
+        batches = (words[at:at + TOGETHER] for at in range(0, len(words), TOGETHER))
+        return joined(word.ids for batch in batches for word in self.tokenizer.encode_batch_fast(batch, add_special_tokens=False))
+
+    def by_piece(self, pieces: pa.Array) -> Encoded:
+        """The ids of pieces of simple words."""
+        texts = (piece if piece.isascii() else "".join(LETTERS[b] for b in piece.encode()) for piece in pieces.to_pylist())
+        return joined([token.id for token in self.tokenizer.model.tokenize(text)] for text in texts)
+
+    def by_pieces(self, words: pa.Array) -> Encoded:
+        """The ids of simple words."""
+        return self.pieces(pc.ascii_split_whitespace(pc.replace_substring_regex(pc.utf8_lower(words), PIECES, r"\1 ")))
+
+    def by_word(self, words: pa.Array) -> Encoded:
+        """The ids of any words."""
+        if not self.simple:
+            return self.by_library(words.to_pylist())
+        simple = pc.match_substring_regex(words, SIMPLE)
+        ids, lengths = map(np.concatenate, zip(self.by_pieces(words.filter(simple)), self.by_library(words.filter(pc.invert(simple)).to_pylist())))
+        # Simple words come first here; each word's ids go back to its place.
+        place = np.argsort(np.argsort(~simple.to_numpy(zero_copy_only=False), kind="stable"))
+        return ids[ragged((np.cumsum(lengths) - lengths)[place], lengths[place])], lengths[place]
+
+    def __call__(self, texts: pa.Array) -> Encoded:
+        """The ids of all texts in a row, and how many each text has."""
+        return self.words(pc.ascii_split_whitespace(texts))
+
+
 @cache
 def word_encoder(tokenizer: str) -> WordEncoder:
     """The encoder of a Python worker: it stays from task to task with the words it knows."""
