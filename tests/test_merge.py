@@ -178,3 +178,13 @@ def test_newest_changes_agree_with_a_merge(spark):
     # Earlier stamps of a stored row change nothing.
     past = table(spark, stored + [("b", 2, "older", False)])
     assert as_dict(newest_changes(past, table(spark, feed), "Id", "stamp")) == as_dict(found)
+
+
+def test_stored_keys_are_filtered_only_if_they_outnumber_the_changes(spark):
+    stored = [(f"k{i}", 1, "old", False) for i in range(5)] + [(None, 1, "old", False)]
+    feed = [("k1", 2, "x", False), ("k2", 1, "x", False), ("n", 1, "x", False), (None, 1, "x", False)]
+    few = newest_changes(table(spark, stored), table(spark, feed), "Id", "stamp", rows=4)
+    many = newest_changes(table(spark, stored), table(spark, feed * 2), "Id", "stamp", rows=8)
+    assert "Join" in few._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in many._jdf.queryExecution().optimizedPlan().toString()
+    assert as_dict(few) == as_dict(many) == {"k1": (2, "x", False, "update"), "n": (1, "x", False, "insert"), None: (1, "x", False, "insert")}
